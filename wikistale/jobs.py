@@ -1,22 +1,36 @@
-"""Runnable jobs: each takes a session and the folder holding the wiki tables.
+"""Runnable jobs: each takes a session and the folder holding the tables.
 
-Every function here reads the Parquet tables under ``location`` (named
-``page``, ``pagelinks``, ``categorylinks``, ``category``, ``dump_lines`` and
-``api_requests``), runs one job with its default parameters and returns the
-result as a lazy DataFrame.  Jobs that store tables write them under the
-session's shared checkpoint folder (see :func:`wikistale.session.work_root`).
+Every function here reads the Parquet tables under ``location`` (``page``,
+``pagelinks``, ``categorylinks``, ``category``, ``dump_lines`` and
+``api_requests``, each stored as ``{name}.parquet``), runs one job with its
+default parameters and returns the result as a DataFrame.  Jobs that store
+tables or run streams keep them under the session's shared checkpoint folder
+(:func:`wikistale.session.work_root`).
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import categories, staleness
+from .operators import categories, checks, graph, links, pages, requests, staleness
+from .plans import refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
 from .schema import OUTDATED_TABLE
 from .session import apply_scale_defaults, new_run_id, work_root
-from .sources.tables import WikiTables
+from .sources import dumps
+from .sources.tables import WikiTables, read_table
+from .streaming import requests as request_streams
+
+K = categories.DEFAULT_K
+EXAMPLE_PREFIX = "List_of_"
+EXAMPLE_SQL = (
+    "select cat_title, count(*) as outdated_rows, min(page_touched_diff) as worst_score "
+    "from outdated_pages_in_top_category group by cat_title order by worst_score, cat_title"
+)
 
 
 def _tables(spark: SparkSession, location: str) -> WikiTables:
@@ -24,23 +38,44 @@ def _tables(spark: SparkSession, location: str) -> WikiTables:
     return WikiTables.load(spark, location)
 
 
+def _requests(spark: SparkSession, location: str) -> DataFrame:
+    apply_scale_defaults(spark)
+    return read_table(spark, location, "api_requests")
+
+
+def _dump_lines(spark: SparkSession, location: str) -> DataFrame:
+    apply_scale_defaults(spark)
+    return read_table(spark, location, "dump_lines")
+
+
 def store_for(spark: SparkSession) -> TableStore:
     return TableStore(spark, f"{work_root(spark)}/tables")
 
 
-def _outdated(t: WikiTables, k: int = categories.DEFAULT_K, metric: str = "digits") -> DataFrame:
+def _stream_dir(spark: SparkSession, name: str, location: str) -> str:
+    """A stable folder per (stream, input): re-running resumes from its checkpoint."""
+    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/streams/{name}/{key}"
+
+
+def _outdated(t: WikiTables, k: int = K, metric: str = "digits") -> DataFrame:
     return staleness.outdated_pages(t.page, t.pagelinks, t.categorylinks, t.category, k, metric)
 
 
+def _most_outdated(t: WikiTables, k: int = K) -> DataFrame:
+    return staleness.most_outdated_pages(_outdated(t, k), k)
+
+
+# Staleness ---------------------------------------------------------------
+
 def top_categories(spark: SparkSession, location: str) -> DataFrame:
     return categories.top_categories(_tables(spark, location).category)
 
 
 def outdated_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Outdated rows of the top-10 categories; also stored and published as a table."""
+    """Outdated rows of the top-10 categories; stored and published as a table."""
     t = _tables(spark, location)
-    store = store_for(spark)
-    paths = store.write_tables({OUTDATED_TABLE: _outdated(t)})
+    paths = store_for(spark).write_tables({OUTDATED_TABLE: _outdated(t)})
     return spark.read.parquet(paths[OUTDATED_TABLE])
 
 
@@ -51,3 +86,297 @@ def most_outdated_pages(spark: SparkSession, location: str) -> DataFrame:
 
 def rebuild_outdated_tables(spark: SparkSession, location: str) -> DataFrame:
     return _rebuild(_tables(spark, location), store_for(spark))
+
+
+def most_outdated_pages_seconds(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.most_outdated_pages(_outdated(t, metric="seconds"), K)
+
+
+def most_outdated_all_categories(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.most_outdated_all_categories(t.page, t.pagelinks, t.categorylinks, t.category)
+
+
+def category_min_score(spark: SparkSession, location: str) -> DataFrame:
+    return staleness.category_min_score(_outdated(_tables(spark, location)))
+
+
+def category_staleness_summary(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.category_staleness_summary(t.page, t.categorylinks, t.category, _outdated(t))
+
+
+def outdated_page_listing(spark: SparkSession, location: str) -> DataFrame:
+    return staleness.outdated_page_listing(_outdated(_tables(spark, location)), n=50, offset=100)
+
+
+def stale_target_hubs(spark: SparkSession, location: str) -> DataFrame:
+    return staleness.stale_target_hubs(_outdated(_tables(spark, location)), n=20)
+
+
+def approx_staleness_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return staleness.approx_staleness_quantiles(_outdated(_tables(spark, location)))
+
+
+def approx_distinct_linked_targets(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.approx_distinct_linked_targets(t.page, t.pagelinks, t.categorylinks, t.category, K)
+
+
+def most_outdated_in_category_tree(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.most_outdated_in_category_tree(t.page, t.pagelinks, t.categorylinks, t.category, K)
+
+
+# Categories --------------------------------------------------------------
+
+def top_category_members(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.top_category_members(t.page, t.categorylinks, t.category)
+
+
+def uncategorized_pages(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.uncategorized_pages(t.page, t.categorylinks)
+
+
+def wanted_categories(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.wanted_categories(t.categorylinks, t.category)
+
+
+def category_count_drift(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.category_count_drift(t.categorylinks, t.category)
+
+
+def category_member_overlap(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.category_member_overlap(t.categorylinks, t.category)
+
+
+def membership_additions_by_month(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.membership_additions_by_month(t.categorylinks, t.category)
+
+
+def category_tree_edges(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return categories.category_tree_edges(t.page, t.categorylinks)
+
+
+def category_descendants(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return staleness.top_category_descendants(t.page, t.categorylinks, t.category, K)
+
+
+# Links -------------------------------------------------------------------
+
+def resolve_links(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.resolve_links(t.page, t.pagelinks)
+
+
+def outdated_links(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.outdated_links(t.page, t.pagelinks)
+
+
+def wanted_pages(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.wanted_pages(t.page, t.pagelinks)
+
+
+def orphan_pages(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.orphan_pages(t.page, t.pagelinks)
+
+
+def misdirected_links(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.misdirected_links(t.page, t.pagelinks)
+
+
+def link_degree(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.link_degree(t.page, t.pagelinks)
+
+
+def most_linked_titles(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.most_linked_titles(t.page, t.pagelinks, n=100)
+
+
+def namespace_link_matrix(spark: SparkSession, location: str) -> DataFrame:
+    return links.namespace_link_matrix(_tables(spark, location).pagelinks)
+
+
+def repeated_link_rows(spark: SparkSession, location: str) -> DataFrame:
+    return links.repeated_link_rows(_tables(spark, location).pagelinks)
+
+
+def referenced_titles(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return links.referenced_titles(t.page, t.pagelinks)
+
+
+def approx_heavy_link_targets(spark: SparkSession, location: str) -> DataFrame:
+    return links.approx_heavy_link_targets(_tables(spark, location).pagelinks)
+
+
+def page_link_rank(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    edges = (
+        links.resolve_links(t.page, t.pagelinks)
+        .where(F.col("pl_from") != F.col("dst_page_id"))
+        .select(F.col("pl_from").alias("src"), F.col("dst_page_id").alias("dst"))
+        .distinct()
+    )
+    return graph.page_rank(t.page.select("page_id"), edges)
+
+
+# Pages -------------------------------------------------------------------
+
+def namespace_summary(spark: SparkSession, location: str) -> DataFrame:
+    return pages.namespace_summary(_tables(spark, location).page)
+
+
+def touched_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return pages.touched_rollup(_tables(spark, location).page)
+
+
+def touched_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return pages.touched_by_month(_tables(spark, location).page)
+
+
+def page_age_days(spark: SparkSession, location: str) -> DataFrame:
+    return pages.page_age_days(_tables(spark, location).page)
+
+
+def page_stamp_validation(spark: SparkSession, location: str) -> DataFrame:
+    return pages.page_stamp_validation(_tables(spark, location).page)
+
+
+def case_collision_titles(spark: SparkSession, location: str) -> DataFrame:
+    return pages.case_collision_titles(_tables(spark, location).page)
+
+
+def title_prefix_search(spark: SparkSession, location: str) -> DataFrame:
+    return pages.title_prefix_search(_tables(spark, location).page, EXAMPLE_PREFIX, 0)
+
+
+def base_table_checks(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return checks.base_table_checks(t.page, t.pagelinks, t.categorylinks, t.category)
+
+
+# Service -----------------------------------------------------------------
+
+def category_preview(spark: SparkSession, location: str) -> DataFrame:
+    return service.preview(_tables(spark, location).category, 3)
+
+
+def adhoc_select(spark: SparkSession, location: str) -> DataFrame:
+    """Register the base and derived tables as views and run an example query."""
+    t = _tables(spark, location)
+    t.register_views()
+    outdated = _outdated(t)
+    outdated.createOrReplaceTempView(OUTDATED_TABLE)
+    staleness.most_outdated_pages(outdated, K).createOrReplaceTempView("most_outdated_page_in_top_category")
+    return service.select(spark, EXAMPLE_SQL)
+
+
+def outdated_by_category(spark: SparkSession, location: str) -> DataFrame:
+    """Lookup of the title with the largest stored counter (the documented example)."""
+    t = _tables(spark, location)
+    first = categories.top_categories(t.category, 1).first()
+    return service.outdated_by_category(_most_outdated(t), first["cat_title"] if first else None)
+
+
+def export_json_records(spark: SparkSession, location: str) -> DataFrame:
+    """Write the most-outdated rows as JSON Lines and return the written records."""
+    out = f"{work_root(spark)}/exports/most_outdated_page_in_top_category/{new_run_id()}"
+    service.export_json_records(_most_outdated(_tables(spark, location)), out)
+    return spark.read.text(out).select(F.col("value").alias("json"))
+
+
+# Request log -------------------------------------------------------------
+
+def dedupe_request_log(spark: SparkSession, location: str) -> DataFrame:
+    """Write the cleaned request table and return it."""
+    paths = store_for(spark).write_tables({"api_requests_clean": requests.dedupe_requests(_requests(spark, location))})
+    return spark.read.parquet(paths["api_requests_clean"])
+
+
+def screen_query_requests(spark: SparkSession, location: str) -> DataFrame:
+    return requests.screen_query_requests(_requests(spark, location))
+
+
+def batch_category_lookups(spark: SparkSession, location: str) -> DataFrame:
+    return requests.batch_category_lookups(_requests(spark, location), _most_outdated(_tables(spark, location)))
+
+
+def lookup_hit_rate(spark: SparkSession, location: str) -> DataFrame:
+    return requests.lookup_hit_rate(batch_category_lookups(spark, location))
+
+
+def request_latency_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return requests.request_latency_quantiles(_requests(spark, location))
+
+
+def stream_category_lookups(spark: SparkSession, location: str) -> DataFrame:
+    schema = _requests(spark, location).schema
+    log = request_streams.read_log_stream(spark, location, schema, glob="api_requests.parquet")
+    folder = _stream_dir(spark, "category_lookups", location)
+    return request_streams.stream_category_lookups(
+        log, _most_outdated(_tables(spark, location)), f"{folder}/out", f"{folder}/checkpoint"
+    )
+
+
+def stream_request_counts(spark: SparkSession, location: str) -> DataFrame:
+    schema = _requests(spark, location).schema
+    log = request_streams.read_log_stream(spark, location, schema, glob="api_requests.parquet")
+    folder = _stream_dir(spark, "request_counts", location)
+    return request_streams.stream_request_counts(log, f"{folder}/out", f"{folder}/checkpoint")
+
+
+# Dumps -------------------------------------------------------------------
+
+def dump_scan(spark: SparkSession, location: str) -> DataFrame:
+    return dumps.dump_inventory(_dump_lines(spark, location))
+
+
+def dump_header_schema(spark: SparkSession, location: str) -> DataFrame:
+    return dumps.header_columns(_dump_lines(spark, location))
+
+
+def dump_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return dumps.quarantine(_dump_lines(spark, location))
+
+
+def _ingest(spark: SparkSession, location: str, table: str) -> DataFrame:
+    decoded = dumps.decode_dump_table(_dump_lines(spark, location), table)
+    paths = store_for(spark).write_tables({f"ingested_{table}": decoded})
+    return spark.read.parquet(paths[f"ingested_{table}"])
+
+
+def ingest_page_dump(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "page")
+
+
+def ingest_pagelinks_dump(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "pagelinks")
+
+
+def ingest_categorylinks_dump(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "categorylinks")
+
+
+def ingest_category_dump(spark: SparkSession, location: str) -> DataFrame:
+    return _ingest(spark, location, "category")
+
+
+def full_refresh(spark: SparkSession, location: str) -> DataFrame:
+    store = TableStore(spark, f"{work_root(spark)}/refresh")
+    return refresh.full_refresh(_dump_lines(spark, location), store)

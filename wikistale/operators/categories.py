@@ -56,3 +56,98 @@ def top_category_members(page: DataFrame, categorylinks: DataFrame, category: Da
     return members.join(exists, "cl_from", "left").select(
         "cl_from", "cat_id", "cat_title", "cat_pages", F.coalesce("member_exists", F.lit(False)).alias("member_exists")
     )
+
+
+def uncategorized_pages(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
+    """Articles (namespace 0, not redirects) with no membership row at all."""
+    articles = page.where((F.col("page_namespace") == 0) & (F.col("page_is_redirect") == 0)).select(
+        "page_id", "page_title"
+    )
+    return articles.join(
+        categorylinks.select(F.col("cl_from").alias("page_id")), "page_id", "left_anti"
+    )
+
+
+def _member_counts(categorylinks: DataFrame) -> DataFrame:
+    """Per ``cl_to``: distinct member ids and membership rows (two-level, skew-safe)."""
+    return (
+        categorylinks.groupBy("cl_to", "cl_from")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("cl_to")
+        .agg(F.count("cl_from").alias("members"), F.sum("_rows").cast("bigint").alias("link_rows"))
+    )
+
+
+def wanted_categories(categorylinks: DataFrame, category: DataFrame) -> DataFrame:
+    """Category titles used by memberships that have no category row."""
+    titles = category.select(F.col("cat_title").alias("cl_to"))
+    return _member_counts(categorylinks).join(titles, "cl_to", "left_anti")
+
+
+def category_count_drift(categorylinks: DataFrame, category: DataFrame) -> DataFrame:
+    """Stored ``cat_pages`` against the real number of distinct members."""
+    counts = _member_counts(categorylinks).select(F.col("cl_to").alias("cat_title"), "members")
+    actual = F.coalesce("members", F.lit(0)).cast("bigint")
+    return category.select("cat_id", "cat_title", "cat_pages").join(counts, "cat_title", "left").select(
+        "cat_id", "cat_title", "cat_pages", actual.alias("actual_members"),
+        (F.col("cat_pages").cast("bigint") - actual).alias("drift"),
+    )
+
+
+def category_member_overlap(categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Distinct shared members for each pair of top categories that share any.
+
+    Each member page is reduced to the sorted set of its top categories
+    (at most ``k`` ids), pages are counted per distinct set, and only then
+    are the category pairs of each distinct set expanded.  The pair rows are
+    bounded by the number of distinct sets times k(k-1)/2, independent of how
+    many pages share a set.
+    """
+    members = category_members(categorylinks, top_categories(category, k), k).select("cl_from", "cat_id")
+    sets = (
+        members.groupBy("cl_from")
+        .agg(F.array_sort(F.collect_set("cat_id")).alias("cats"))
+        .where(F.size("cats") >= 2)
+        .groupBy("cats")
+        .agg(F.count(F.lit(1)).alias("pages"))
+    )
+    pairs = F.flatten(
+        F.transform(
+            "cats",
+            lambda a: F.transform(
+                F.filter("cats", lambda b: b > a), lambda b: F.struct(a.alias("cat_id_a"), b.alias("cat_id_b"))
+            ),
+        )
+    )
+    return (
+        sets.select(F.explode(pairs).alias("p"), "pages")
+        .groupBy(F.col("p.cat_id_a").alias("cat_id_a"), F.col("p.cat_id_b").alias("cat_id_b"))
+        .agg(F.sum("pages").cast("bigint").alias("shared"))
+    )
+
+
+def membership_additions_by_month(categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Distinct members added per top category and month of ``cl_timestamp``."""
+    top = bounded_broadcast(top_categories(category, k).select("cat_id", "cat_title"), k)
+    links = categorylinks.select("cl_from", "cl_to", F.date_format("cl_timestamp", "yyyy-MM").alias("month"))
+    return (
+        links.join(top, links.cl_to == top.cat_title, "inner")
+        .where(F.col("month").isNotNull())
+        .groupBy("cat_id", "month", "cl_from")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("cat_id", "month")
+        .agg(F.count("cl_from").alias("additions"))
+    )
+
+
+def category_tree_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
+    """Subcategory edges: a category page (namespace 14) filed under a category title."""
+    cat_pages = page.where(F.col("page_namespace") == 14).select(
+        F.col("page_id").alias("cl_from"), F.col("page_title").alias("child_title")
+    )
+    return (
+        categorylinks.select("cl_from", F.col("cl_to").alias("parent_title"))
+        .join(cat_pages, "cl_from", "inner")
+        .select("parent_title", "child_title")
+        .distinct()
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.stamps import digit_score
+
 
 def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Attach each link's source page (by id) and target page (by namespace and title).
@@ -30,3 +32,167 @@ def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
         .join(dst, ["pl_namespace", "pl_title"], "inner")
         .select("pl_from", "src_namespace", "pl_namespace", "pl_title", "dst_page_id")
     )
+
+
+def _link_targets(pagelinks: DataFrame) -> DataFrame:
+    """One row per link target (namespace, title) with its row count and distinct sources.
+
+    Two-level aggregation: (target, source) first, then target.  A hub title
+    holding a large share of all links is reduced map-side at both levels,
+    so no single task receives its rows.
+    """
+    return (
+        pagelinks.groupBy("pl_namespace", "pl_title", "pl_from")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("pl_namespace", "pl_title")
+        .agg(F.sum("_rows").cast("bigint").alias("links"), F.count("pl_from").alias("linking_pages"))
+    )
+
+
+def _page_names(page: DataFrame) -> DataFrame:
+    return page.select(F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title"))
+
+
+def outdated_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Every resolved link whose source page is older than its target, with its digit score."""
+    src = page.select(F.col("page_id").alias("pl_from"), F.col("page_touched").alias("src_touched")).where(
+        F.col("src_touched").isNotNull()
+    )
+    dst = page.select(
+        F.col("page_id").alias("pl_page_id"),
+        F.col("page_namespace").alias("pl_namespace"),
+        F.col("page_title").alias("pl_title"),
+        F.col("page_touched").alias("dst_touched"),
+    ).where(F.col("dst_touched").isNotNull())
+    links = pagelinks.select("pl_from", "pl_namespace", "pl_title").join(src, "pl_from", "inner")
+    joined = links.join(
+        dst,
+        (links.pl_namespace == dst.pl_namespace) & (links.pl_title == dst.pl_title) & (links.src_touched < dst.dst_touched),
+        "inner",
+    )
+    return joined.select(
+        "pl_from", "pl_page_id", digit_score("src_touched", "dst_touched").alias("page_touched_diff")
+    ).where(F.col("page_touched_diff").isNotNull())
+
+
+def wanted_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Red links: targets naming no page, with link rows and distinct linking ids."""
+    targets = _link_targets(pagelinks)
+    return targets.join(_page_names(page), ["pl_namespace", "pl_title"], "left_anti").select(
+        "pl_namespace", "pl_title", "links", "linking_pages"
+    )
+
+
+def most_linked_titles(page: DataFrame, pagelinks: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` targets with most distinct linking pages, flagged if the target exists."""
+    order = [F.desc("linking_pages"), F.asc("pl_namespace"), F.asc("pl_title")]
+    head = _link_targets(pagelinks).orderBy(*order).limit(n)
+    existing = _page_names(page).join(
+        F.broadcast(head.select("pl_namespace", "pl_title")) if n <= 100_000 else head.select("pl_namespace", "pl_title"),
+        ["pl_namespace", "pl_title"],
+        "left_semi",
+    ).withColumn("target_exists", F.lit(True))
+    return head.join(existing.distinct(), ["pl_namespace", "pl_title"], "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "pl_namespace",
+        "pl_title",
+        "linking_pages",
+        F.coalesce("target_exists", F.lit(False)).alias("target_exists"),
+    )
+
+
+def namespace_link_matrix(pagelinks: DataFrame) -> DataFrame:
+    """Links and distinct linking ids per (source namespace, target namespace)."""
+    return (
+        pagelinks.groupBy("pl_from_namespace", "pl_namespace", "pl_from")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy("pl_from_namespace", "pl_namespace")
+        .agg(F.sum("_rows").cast("bigint").alias("links"), F.count("pl_from").alias("sources"))
+    )
+
+
+def repeated_link_rows(pagelinks: DataFrame) -> DataFrame:
+    """Link rows present more than once, with their number of copies."""
+    cols = ["pl_from", "pl_namespace", "pl_title", "pl_from_namespace"]
+    return pagelinks.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+
+
+def referenced_titles(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Every (namespace, title) that is a page name or a link target, and which it is."""
+    names = page.select(
+        F.col("page_namespace").alias("namespace"), F.col("page_title").alias("title"),
+        F.lit(True).alias("has_page"), F.lit(False).alias("linked"),
+    )
+    targets = pagelinks.select(
+        F.col("pl_namespace").alias("namespace"), F.col("pl_title").alias("title"),
+        F.lit(False).alias("has_page"), F.lit(True).alias("linked"),
+    )
+    return names.unionByName(targets).groupBy("namespace", "title").agg(
+        F.max("has_page").alias("has_page"), F.max("linked").alias("linked")
+    )
+
+
+def link_degree(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Distinct targets each page links to and distinct ids linking to it."""
+    pairs = pagelinks.select("pl_from", "pl_namespace", "pl_title").distinct()
+    out_deg = pairs.groupBy(F.col("pl_from").alias("page_id")).agg(F.count(F.lit(1)).alias("out_links"))
+    in_deg = pairs.groupBy("pl_namespace", "pl_title").agg(F.count("pl_from").alias("in_links"))
+    pages = page.select(
+        "page_id", F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")
+    )
+    return (
+        pages.join(out_deg, "page_id", "left")
+        .join(in_deg, ["pl_namespace", "pl_title"], "left")
+        .select(
+            "page_id",
+            F.coalesce("out_links", F.lit(0)).cast("bigint").alias("out_links"),
+            F.coalesce("in_links", F.lit(0)).cast("bigint").alias("in_links"),
+        )
+    )
+
+
+def orphan_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Articles (namespace 0, not redirects) that no other existing page links to.
+
+    Links are first reduced to one row per target title holding the smallest
+    and largest existing source id; a title is linked from some *other* page
+    exactly when either differs from the page's own id.  That keeps hub
+    titles from skewing the final anti join.
+    """
+    ids = page.select(F.col("page_id").alias("pl_from"))
+    sources = (
+        pagelinks.where(F.col("pl_namespace") == 0)
+        .select("pl_from", "pl_title")
+        .join(ids, "pl_from", "left_semi")
+        .groupBy("pl_title")
+        .agg(F.min("pl_from").alias("lo"), F.max("pl_from").alias("hi"))
+    )
+    articles = page.where((F.col("page_namespace") == 0) & (F.col("page_is_redirect") == 0)).select(
+        "page_id", "page_title"
+    )
+    cond = (articles.page_title == sources.pl_title) & (
+        (sources.lo != articles.page_id) | (sources.hi != articles.page_id)
+    )
+    return articles.join(sources, cond, "left_anti")
+
+
+def misdirected_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
+    """Red links whose title exists as a page in other namespaces."""
+    red = wanted_pages(page, pagelinks).select("pl_namespace", "pl_title", "links")
+    # A title's namespaces are bounded by the number of namespaces.
+    spaces = page.groupBy(F.col("page_title").alias("pl_title")).agg(
+        F.array_sort(F.collect_set("page_namespace")).alias("other_namespaces")
+    )
+    return red.join(spaces, "pl_title", "inner").select("pl_namespace", "pl_title", "other_namespaces", "links")
+
+
+def approx_heavy_link_targets(pagelinks: DataFrame, share: float = 0.01) -> DataFrame:
+    """Targets holding at least ``share`` of all link rows, with their counts.
+
+    Counts come from a map-side-combined aggregation, so hub targets are
+    reduced before the shuffle; the threshold is a scalar subquery over the
+    total row count, evaluated once by the planner.
+    """
+    total = pagelinks.select(F.count(F.lit(1))).scalar()
+    counts = pagelinks.groupBy("pl_namespace", "pl_title").agg(F.count(F.lit(1)).alias("approx_links"))
+    return counts.where(F.col("approx_links") >= total * F.lit(share))

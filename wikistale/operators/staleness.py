@@ -248,3 +248,64 @@ SELECT q1.* FROM q1
 JOIN (SELECT cat_id, MIN(page_touched_diff) AS m FROM q1 GROUP BY cat_id) b
   ON q1.cat_id = b.cat_id AND q1.page_touched_diff = b.m
 """
+
+
+def approx_distinct_linked_targets(
+    page: DataFrame, pagelinks: DataFrame, categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K
+) -> DataFrame:
+    """Per top category: estimated distinct existing pages its members link to.
+
+    A HyperLogLog++ sketch per category (relative error about 1%) is merged
+    across partitions, so a large category never needs its distinct targets
+    in one place.  Categories whose members link nowhere get 0.
+    """
+    from .links import resolve_links
+
+    top = top_categories(category, k)
+    members = category_members(categorylinks, top, k).select("cl_from", "cat_id").distinct()
+    sources = pagelinks.join(members.select(F.col("cl_from").alias("pl_from")), "pl_from", "left_semi")
+    resolved = resolve_links(page, sources).select("pl_from", "dst_page_id")
+    per_cat = (
+        resolved.join(members, resolved.pl_from == members.cl_from, "inner")
+        .groupBy("cat_id")
+        .agg(F.approx_count_distinct("dst_page_id", 0.01).alias("_n"))
+    )
+    return bounded_broadcast(top, k).join(per_cat, "cat_id", "left").select(
+        "cat_id", "cat_title", F.coalesce("_n", F.lit(0)).cast("double").alias("approx_targets")
+    )
+
+
+def top_category_descendants(
+    page: DataFrame, categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K
+) -> DataFrame:
+    """Every category below each top-k category in the subcategory graph, with its depth."""
+    from .categories import category_tree_edges
+    from .graph import descendants
+
+    roots = top_categories(category, k).select(F.col("cat_title").alias("root_title"))
+    return descendants(category_tree_edges(page, categorylinks), roots)
+
+
+def most_outdated_in_category_tree(
+    page: DataFrame, pagelinks: DataFrame, categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K
+) -> DataFrame:
+    """The flagship answer with membership expanded through subcategories.
+
+    A page belongs to a top category once when it is filed under the
+    category itself or under any of its descendants, however many paths or
+    repeated rows lead there.
+    """
+    top = top_categories(category, k).select("cat_id", "cat_title", "cat_pages")
+    below = top_category_descendants(page, categorylinks, category, k)
+    tree = top.select(F.col("cat_title").alias("tree_title"), "cat_id", "cat_title", "cat_pages").unionByName(
+        below.join(bounded_broadcast(top, k), below.root_title == top.cat_title).select(
+            F.col("descendant_title").alias("tree_title"), "cat_id", "cat_title", "cat_pages"
+        )
+    ).distinct()
+    links = categorylinks.select("cl_from", "cl_to")
+    members = (
+        links.join(tree, links.cl_to == tree.tree_title, "inner")
+        .select("cl_from", "cat_id", "cat_title", "cat_pages")
+        .distinct()
+    )
+    return most_outdated_pages(score_member_links(members, page, pagelinks), k)

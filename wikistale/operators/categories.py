@@ -151,3 +151,55 @@ def category_tree_edges(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
         .select("parent_title", "child_title")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB dialect) over views named after the base tables.
+_TOP10 = "(SELECT cat_id, cat_title, cat_pages FROM category ORDER BY cat_pages DESC, cat_id LIMIT 10)"
+
+TOP_CATEGORIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY cat_pages DESC, cat_id) AS INTEGER) AS rank, cat_id, cat_title, cat_pages
+FROM category ORDER BY cat_pages DESC, cat_id LIMIT 10
+"""
+
+TOP_CATEGORY_MEMBERS_SQL = f"""
+SELECT cl.cl_from, t.cat_id, t.cat_title, t.cat_pages,
+       EXISTS (SELECT 1 FROM page p WHERE p.page_id = cl.cl_from) AS member_exists
+FROM categorylinks cl JOIN {_TOP10} t ON cl.cl_to = t.cat_title
+"""
+
+UNCATEGORIZED_PAGES_SQL = """
+SELECT page_id, page_title FROM page
+WHERE page_namespace = 0 AND page_is_redirect = 0
+  AND NOT EXISTS (SELECT 1 FROM categorylinks cl WHERE cl.cl_from = page.page_id)
+"""
+
+WANTED_CATEGORIES_SQL = """
+SELECT cl_to, COUNT(DISTINCT cl_from) AS members, COUNT(*) AS link_rows
+FROM categorylinks WHERE cl_to NOT IN (SELECT cat_title FROM category) GROUP BY cl_to
+"""
+
+CATEGORY_COUNT_DRIFT_SQL = """
+SELECT c.cat_id, c.cat_title, c.cat_pages, COALESCE(m.n, 0) AS actual_members,
+       CAST(c.cat_pages AS BIGINT) - COALESCE(m.n, 0) AS drift
+FROM category c LEFT JOIN (SELECT cl_to, COUNT(DISTINCT cl_from) AS n FROM categorylinks GROUP BY cl_to) m
+  ON m.cl_to = c.cat_title
+"""
+
+CATEGORY_MEMBER_OVERLAP_SQL = f"""
+WITH m AS (SELECT DISTINCT cl.cl_from, t.cat_id FROM categorylinks cl JOIN {_TOP10} t ON cl.cl_to = t.cat_title)
+SELECT a.cat_id AS cat_id_a, b.cat_id AS cat_id_b, COUNT(*) AS shared
+FROM m a JOIN m b ON a.cl_from = b.cl_from AND a.cat_id < b.cat_id
+GROUP BY a.cat_id, b.cat_id
+"""
+
+MEMBERSHIP_ADDITIONS_BY_MONTH_SQL = f"""
+SELECT t.cat_id, strftime(cl.cl_timestamp, '%Y-%m') AS month, COUNT(DISTINCT cl.cl_from) AS additions
+FROM categorylinks cl JOIN {_TOP10} t ON cl.cl_to = t.cat_title
+WHERE cl.cl_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CATEGORY_TREE_EDGES_SQL = """
+SELECT DISTINCT cl.cl_to AS parent_title, p.page_title AS child_title
+FROM categorylinks cl JOIN page p ON p.page_id = cl.cl_from AND p.page_namespace = 14
+"""

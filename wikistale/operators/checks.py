@@ -66,3 +66,20 @@ def base_table_checks(
         _violations("category", cat_counts, ["repeated_title", "negative_counter"]),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB dialect) over views named after the base tables.
+BASE_TABLE_CHECKS_SQL = """
+SELECT 'page' AS table_name, 'null_page_id' AS check_name, COUNT(*) FILTER (WHERE page_id IS NULL) AS violations FROM page
+UNION ALL SELECT 'page', 'repeated_page_id', COUNT(*) - COUNT(DISTINCT page_id) FROM page
+UNION ALL SELECT 'page', 'repeated_name', COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT page_namespace, page_title FROM page)) FROM page
+UNION ALL SELECT 'page', 'bad_stamp', COUNT(*) FILTER (WHERE NOT COALESCE(regexp_full_match(page_touched, '[0-9]{14}')
+    AND try_strptime(page_touched, '%Y%m%d%H%M%S') IS NOT NULL, false)) FROM page
+UNION ALL SELECT 'pagelinks', 'repeated_row', COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM pagelinks)) FROM pagelinks
+UNION ALL SELECT 'pagelinks', 'unknown_source', COUNT(*) FROM pagelinks WHERE pl_from NOT IN (SELECT page_id FROM page WHERE page_id IS NOT NULL)
+UNION ALL SELECT 'categorylinks', 'repeated_row', COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM categorylinks)) FROM categorylinks
+UNION ALL SELECT 'categorylinks', 'unknown_member', COUNT(*) FROM categorylinks WHERE cl_from NOT IN (SELECT page_id FROM page WHERE page_id IS NOT NULL)
+UNION ALL SELECT 'categorylinks', 'unknown_category', COUNT(*) FROM categorylinks WHERE cl_to NOT IN (SELECT cat_title FROM category WHERE cat_title IS NOT NULL)
+UNION ALL SELECT 'category', 'repeated_title', COUNT(*) - COUNT(DISTINCT cat_title) FROM category
+UNION ALL SELECT 'category', 'negative_counter', COUNT(*) FILTER (WHERE cat_pages < 0) FROM category
+"""

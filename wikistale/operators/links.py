@@ -196,3 +196,82 @@ def approx_heavy_link_targets(pagelinks: DataFrame, share: float = 0.01) -> Data
     total = pagelinks.select(F.count(F.lit(1))).scalar()
     counts = pagelinks.groupBy("pl_namespace", "pl_title").agg(F.count(F.lit(1)).alias("approx_links"))
     return counts.where(F.col("approx_links") >= total * F.lit(share))
+
+
+# Reference SQL (DuckDB dialect) over views named after the base tables.
+RESOLVE_LINKS_SQL = """
+SELECT pl.pl_from, src.page_namespace AS src_namespace, pl.pl_namespace, pl.pl_title, dst.page_id AS dst_page_id
+FROM pagelinks pl
+JOIN page src ON src.page_id = pl.pl_from
+JOIN page dst ON dst.page_namespace = pl.pl_namespace AND dst.page_title = pl.pl_title
+"""
+
+OUTDATED_LINKS_SQL = """
+SELECT pl.pl_from, dst.page_id AS pl_page_id,
+       CAST(src.page_touched AS DOUBLE) - CAST(dst.page_touched AS DOUBLE) AS page_touched_diff
+FROM pagelinks pl
+JOIN page src ON src.page_id = pl.pl_from
+JOIN page dst ON dst.page_namespace = pl.pl_namespace AND dst.page_title = pl.pl_title
+WHERE src.page_touched < dst.page_touched
+  AND regexp_matches(src.page_touched, '^-?[0-9]+(\\.[0-9]+)?$')
+  AND regexp_matches(dst.page_touched, '^-?[0-9]+(\\.[0-9]+)?$')
+"""
+
+WANTED_PAGES_SQL = """
+SELECT pl_namespace, pl_title, COUNT(*) AS links, COUNT(DISTINCT pl_from) AS linking_pages
+FROM pagelinks pl
+WHERE NOT EXISTS (SELECT 1 FROM page p WHERE p.page_namespace = pl.pl_namespace AND p.page_title = pl.pl_title)
+GROUP BY pl_namespace, pl_title
+"""
+
+MOST_LINKED_TITLES_SQL = """
+WITH t AS (SELECT pl_namespace, pl_title, COUNT(DISTINCT pl_from) AS linking_pages FROM pagelinks GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY linking_pages DESC, pl_namespace, pl_title) AS INTEGER) AS rank,
+       pl_namespace, pl_title, linking_pages,
+       EXISTS (SELECT 1 FROM page p WHERE p.page_namespace = t.pl_namespace AND p.page_title = t.pl_title)
+         AS target_exists
+FROM t ORDER BY linking_pages DESC, pl_namespace, pl_title LIMIT 100
+"""
+
+NAMESPACE_LINK_MATRIX_SQL = """
+SELECT pl_from_namespace, pl_namespace, COUNT(*) AS links, COUNT(DISTINCT pl_from) AS sources
+FROM pagelinks GROUP BY 1, 2
+"""
+
+REPEATED_LINK_ROWS_SQL = """
+SELECT pl_from, pl_namespace, pl_title, pl_from_namespace, COUNT(*) AS copies
+FROM pagelinks GROUP BY 1, 2, 3, 4 HAVING COUNT(*) >= 2
+"""
+
+REFERENCED_TITLES_SQL = """
+WITH n AS (SELECT page_namespace AS namespace, page_title AS title, true AS has_page, false AS linked FROM page
+           UNION ALL
+           SELECT pl_namespace, pl_title, false, true FROM pagelinks)
+SELECT namespace, title, bool_or(has_page) AS has_page, bool_or(linked) AS linked FROM n GROUP BY 1, 2
+"""
+
+LINK_DEGREE_SQL = """
+WITH d AS (SELECT DISTINCT pl_from, pl_namespace, pl_title FROM pagelinks)
+SELECT p.page_id,
+       (SELECT COUNT(*) FROM d WHERE d.pl_from = p.page_id) AS out_links,
+       (SELECT COUNT(*) FROM d WHERE d.pl_namespace = p.page_namespace AND d.pl_title = p.page_title) AS in_links
+FROM page p
+"""
+
+ORPHAN_PAGES_SQL = """
+SELECT p.page_id, p.page_title FROM page p
+WHERE p.page_namespace = 0 AND p.page_is_redirect = 0
+  AND NOT EXISTS (
+    SELECT 1 FROM pagelinks pl JOIN page s ON s.page_id = pl.pl_from
+    WHERE pl.pl_namespace = p.page_namespace AND pl.pl_title = p.page_title AND pl.pl_from <> p.page_id)
+"""
+
+MISDIRECTED_LINKS_SQL = """
+WITH red AS (
+  SELECT pl_namespace, pl_title, COUNT(*) AS links FROM pagelinks pl
+  WHERE NOT EXISTS (SELECT 1 FROM page p WHERE p.page_namespace = pl.pl_namespace AND p.page_title = pl.pl_title)
+  GROUP BY 1, 2)
+SELECT red.pl_namespace, red.pl_title, list_sort(list_distinct(list(p.page_namespace))) AS other_namespaces, red.links
+FROM red JOIN page p ON p.page_title = red.pl_title
+GROUP BY red.pl_namespace, red.pl_title, red.links
+"""

@@ -108,3 +108,54 @@ def title_prefix_search(page: DataFrame, prefix: str, namespace: int = 0) -> Dat
     return page.where((F.col("page_namespace") == namespace) & starts_with_literal("page_title", prefix)).select(
         "page_id", "page_title"
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named page.
+_VALID = "COALESCE(regexp_full_match(page_touched, '[0-9]{14}') AND try_strptime(page_touched, '%Y%m%d%H%M%S') IS NOT NULL, false)"
+
+NAMESPACE_SUMMARY_SQL = """
+SELECT page_namespace, COUNT(*) AS pages, COUNT(*) FILTER (WHERE page_is_redirect = 1) AS redirects,
+       CAST(SUM(page_len) AS BIGINT) AS total_len, SUM(page_len) / COUNT(*) AS avg_len
+FROM page GROUP BY page_namespace
+"""
+
+TOUCHED_ROLLUP_SQL = f"""
+WITH y AS (SELECT page_namespace, CASE WHEN {_VALID} THEN CAST(substr(page_touched, 1, 4) AS INTEGER) END AS touched_year
+           FROM page)
+SELECT 'detail' AS level, page_namespace, touched_year, COUNT(*) AS pages FROM y GROUP BY 2, 3
+UNION ALL SELECT 'namespace', page_namespace, NULL, COUNT(*) FROM y GROUP BY 2
+UNION ALL SELECT 'total', NULL, NULL, COUNT(*) FROM y
+"""
+
+TOUCHED_BY_MONTH_SQL = f"""
+SELECT substr(page_touched, 1, 4) || '-' || substr(page_touched, 5, 2) AS month, COUNT(*) AS pages
+FROM page WHERE {_VALID} GROUP BY 1
+"""
+
+PAGE_AGE_DAYS_SQL = f"""
+SELECT page_id,
+       CASE WHEN {_VALID} THEN strptime(page_touched, '%Y%m%d%H%M%S') END AS touched_at,
+       CASE WHEN {_VALID} THEN CAST(floor((epoch(TIMESTAMP '2026-11-01 00:00:00')
+            - epoch(strptime(page_touched, '%Y%m%d%H%M%S'))) / 86400) AS INTEGER) END AS age_days
+FROM page
+"""
+
+PAGE_STAMP_VALIDATION_SQL = f"""
+SELECT * FROM (
+  SELECT page_id, page_touched,
+         CASE WHEN page_touched IS NULL THEN 'null'
+              WHEN NOT regexp_full_match(page_touched, '[0-9]{{14}}') THEN 'malformed'
+              WHEN NOT {_VALID} THEN 'invalid'
+              WHEN page_touched > '20261101000000' THEN 'future' END AS problem
+  FROM page) WHERE problem IS NOT NULL
+"""
+
+CASE_COLLISION_TITLES_SQL = """
+SELECT page_namespace, lower(page_title) AS folded_title, list_sort(list(page_title)) AS titles,
+       CAST(COUNT(*) AS INTEGER) AS n
+FROM page GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+TITLE_PREFIX_SEARCH_SQL = """
+SELECT page_id, page_title FROM page WHERE page_namespace = 0 AND starts_with(page_title, 'List_of_')
+"""

@@ -309,3 +309,72 @@ def most_outdated_in_category_tree(
         .distinct()
     )
     return most_outdated_pages(score_member_links(members, page, pagelinks), k)
+
+# Reference SQL for the other top-10 staleness reports (DuckDB dialect).
+_TOP10 = "(SELECT cat_id, cat_title, cat_pages FROM category ORDER BY cat_pages DESC, cat_id LIMIT 10)"
+_VALID = "COALESCE(regexp_full_match({0}, '[0-9]{{14}}') AND try_strptime({0}, '%Y%m%d%H%M%S') IS NOT NULL, false)"
+
+MOST_OUTDATED_PAGES_SECONDS_SQL = f"""
+WITH q1 AS (
+  SELECT src.page_id AS pl_from_page_id, src.page_title AS pl_from_page_title,
+         src.page_touched AS pl_from_page_touched,
+         dst.page_id AS pl_page_id, dst.page_title AS pl_page_title, dst.page_touched AS pl_page_touched,
+         CAST(epoch(strptime(src.page_touched, '%Y%m%d%H%M%S')) - epoch(strptime(dst.page_touched, '%Y%m%d%H%M%S')) AS DOUBLE)
+           AS page_touched_diff,
+         t.cat_id, t.cat_title, t.cat_pages
+  FROM {_TOP10} t
+  JOIN categorylinks cl ON cl.cl_to = t.cat_title
+  JOIN page src ON src.page_id = cl.cl_from
+  JOIN pagelinks pl ON pl.pl_from = cl.cl_from
+  JOIN page dst ON dst.page_namespace = pl.pl_namespace AND dst.page_title = pl.pl_title
+  WHERE src.page_touched < dst.page_touched
+    AND {_VALID.format('src.page_touched')} AND {_VALID.format('dst.page_touched')}
+)
+SELECT q1.* FROM q1
+JOIN (SELECT cat_id, MIN(page_touched_diff) AS m FROM q1 GROUP BY cat_id) b
+  ON q1.cat_id = b.cat_id AND q1.page_touched_diff = b.m
+"""
+
+MOST_OUTDATED_ALL_CATEGORIES_SQL = MOST_OUTDATED_PAGES_SQL.replace(
+    "SELECT cat_id, cat_title, cat_pages FROM category ORDER BY cat_pages DESC, cat_id LIMIT 10",
+    "SELECT cat_id, cat_title, cat_pages FROM category",
+)
+
+CATEGORY_MIN_SCORE_SQL = f"""
+WITH q1 AS ({OUTDATED_PAGES_SQL}),
+m AS (SELECT cat_id, cat_title, MIN(page_touched_diff) AS min_score, COUNT(*) AS n_rows FROM q1 GROUP BY cat_id, cat_title)
+SELECT m.cat_id, m.cat_title, m.min_score, m.n_rows,
+       (SELECT COUNT(*) FROM q1 WHERE q1.cat_id = m.cat_id AND q1.page_touched_diff = m.min_score) AS n_at_min
+FROM m
+"""
+
+CATEGORY_STALENESS_SUMMARY_SQL = f"""
+WITH q1 AS ({OUTDATED_PAGES_SQL}), t AS {_TOP10}
+SELECT t.cat_id, t.cat_title, t.cat_pages,
+       (SELECT COUNT(DISTINCT cl.cl_from) FROM categorylinks cl
+         WHERE cl.cl_to = t.cat_title AND cl.cl_from IN (SELECT page_id FROM page)) AS member_pages,
+       (SELECT COUNT(*) FROM q1 WHERE q1.cat_id = t.cat_id) AS outdated_rows,
+       (SELECT COUNT(DISTINCT pl_from_page_id) FROM q1 WHERE q1.cat_id = t.cat_id) AS outdated_pages,
+       (SELECT MIN(page_touched_diff) FROM q1 WHERE q1.cat_id = t.cat_id) AS min_score
+FROM t
+"""
+
+OUTDATED_PAGE_LISTING_SQL = f"""
+WITH q1 AS ({OUTDATED_PAGES_SQL}),
+n AS (SELECT row_number() OVER (ORDER BY page_touched_diff, cat_id, pl_from_page_id, pl_page_id) AS position, * FROM q1)
+SELECT * FROM n WHERE position > 100 AND position <= 150
+"""
+
+STALE_TARGET_HUBS_SQL = f"""
+WITH q1 AS ({OUTDATED_PAGES_SQL}),
+h AS (SELECT pl_page_id, pl_page_title, pl_page_touched, COUNT(DISTINCT pl_from_page_id) AS outdated_sources
+      FROM q1 GROUP BY pl_page_id, pl_page_title, pl_page_touched)
+SELECT CAST(row_number() OVER (ORDER BY outdated_sources DESC, pl_page_id) AS INTEGER) AS rank,
+       pl_page_id, pl_page_title, pl_page_touched, outdated_sources
+FROM h ORDER BY outdated_sources DESC, pl_page_id LIMIT 20
+"""
+
+OUTDATED_BY_CATEGORY_SQL = f"""
+WITH q2 AS ({MOST_OUTDATED_PAGES_SQL})
+SELECT * FROM q2 WHERE cat_title = (SELECT cat_title FROM category ORDER BY cat_pages DESC, cat_id LIMIT 1)
+"""

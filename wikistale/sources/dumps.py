@@ -274,3 +274,12 @@ def read_dump_files(spark: SparkSession, path: str, pattern: str = "*.sql*") ->
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+# Reference SQL (DuckDB dialect) over a view named dump_lines.
+DUMP_SCAN_SQL = """
+SELECT file_name, split_part(string_split(file_name, '-')[-1], '.', 1) AS table_name,
+       ends_with(file_name, '.gz') AS packed, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE starts_with(line, 'INSERT INTO ')) AS n_insert_lines
+FROM dump_lines GROUP BY file_name
+"""

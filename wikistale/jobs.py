@@ -380,3 +380,13 @@ def ingest_category_dump(spark: SparkSession, location: str) -> DataFrame:
 def full_refresh(spark: SparkSession, location: str) -> DataFrame:
     store = TableStore(spark, f"{work_root(spark)}/refresh")
     return refresh.full_refresh(_dump_lines(spark, location), store)
+
+
+def stream_dump_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the landed dump lines into the four typed tables; return per-table counts."""
+    from .streaming import dumps as dump_streams
+
+    schema = _dump_lines(spark, location).schema
+    lines = spark.readStream.schema(schema).option("pathGlobFilter", "dump_lines.parquet").parquet(location)
+    folder = _stream_dir(spark, "dump_ingest", location)
+    return dump_streams.stream_dump_ingest(lines, f"{folder}/out", f"{folder}/checkpoint")

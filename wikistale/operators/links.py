@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stamps import digit_score
+from .skew import hot_keys, salted_join
 
 
 def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -17,21 +18,19 @@ def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     pl_namespace, pl_title, dst_page_id.
 
     The target join is the skew-prone one (a few hub titles take a large
-    share of all links); adaptive execution splits those hot partitions
-    because the page side holds one row per key.
+    share of all links), so hot targets are salted across tasks.
     """
     src = page.select(F.col("page_id").alias("pl_from"), F.col("page_namespace").alias("src_namespace"))
     dst = page.select(
         F.col("page_id").alias("dst_page_id"),
-        F.col("page_namespace").alias("pl_namespace"),
-        F.col("page_title").alias("pl_title"),
+        F.col("page_namespace").alias("dst_namespace"),
+        F.col("page_title").alias("dst_title"),
     )
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    return (
-        links.join(src, "pl_from", "inner")
-        .join(dst, ["pl_namespace", "pl_title"], "inner")
-        .select("pl_from", "src_namespace", "pl_namespace", "pl_title", "dst_page_id")
-    )
+    hot = hot_keys(links, ["pl_namespace", "pl_title"])
+    return salted_join(
+        links.join(src, "pl_from", "inner"), dst, ["pl_namespace", "pl_title"], ["dst_namespace", "dst_title"], hot
+    ).select("pl_from", "src_namespace", "pl_namespace", "pl_title", "dst_page_id")
 
 
 def _link_targets(pagelinks: DataFrame) -> DataFrame:
@@ -60,15 +59,19 @@ def outdated_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     )
     dst = page.select(
         F.col("page_id").alias("pl_page_id"),
-        F.col("page_namespace").alias("pl_namespace"),
-        F.col("page_title").alias("pl_title"),
+        F.col("page_namespace").alias("dst_namespace"),
+        F.col("page_title").alias("dst_title"),
         F.col("page_touched").alias("dst_touched"),
     ).where(F.col("dst_touched").isNotNull())
-    links = pagelinks.select("pl_from", "pl_namespace", "pl_title").join(src, "pl_from", "inner")
-    joined = links.join(
+    links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
+    hot = hot_keys(links, ["pl_namespace", "pl_title"])
+    joined = salted_join(
+        links.join(src, "pl_from", "inner"),
         dst,
-        (links.pl_namespace == dst.pl_namespace) & (links.pl_title == dst.pl_title) & (links.src_touched < dst.dst_touched),
-        "inner",
+        ["pl_namespace", "pl_title"],
+        ["dst_namespace", "dst_title"],
+        hot,
+        extra=F.col("src_touched") < F.col("dst_touched"),
     )
     return joined.select(
         "pl_from", "pl_page_id", digit_score("src_touched", "dst_touched").alias("page_touched_diff")

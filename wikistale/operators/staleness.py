@@ -16,6 +16,7 @@ from ..functions.stamps import score_function
 from ..schema import OUTDATED_SCHEMA, conform
 from ..session import bounded_broadcast
 from .categories import DEFAULT_K, category_members, top_categories
+from .skew import hot_keys, salted_join
 
 
 def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame, metric: str = "digits") -> DataFrame:
@@ -42,14 +43,17 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     ).where(F.col("pl_page_touched").isNotNull())
 
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    from_members = links.join(src, links.pl_from == src.pl_from_page_id, "inner")
+    from_members = links.join(src, links.pl_from == src.pl_from_page_id, "inner").drop("pl_from")
+    # Hub targets are joined through a broadcast of their few page rows.
+    hot = hot_keys(links, ["pl_namespace", "pl_title"])
     outdated = (
-        from_members.join(
+        salted_join(
+            from_members,
             dst,
-            (from_members.pl_namespace == dst.dst_namespace)
-            & (from_members.pl_title == dst.pl_page_title)
-            & (from_members.pl_from_page_touched < dst.pl_page_touched),
-            "inner",
+            ["pl_namespace", "pl_title"],
+            ["dst_namespace", "pl_page_title"],
+            hot,
+            extra=F.col("pl_from_page_touched") < F.col("pl_page_touched"),
         )
         .withColumn("page_touched_diff", score("pl_from_page_touched", "pl_page_touched"))
         .where(F.col("page_touched_diff").isNotNull())

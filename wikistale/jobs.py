@@ -20,7 +20,7 @@ from .plans import refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
 from .schema import OUTDATED_TABLE
-from .session import apply_scale_defaults, new_run_id, work_root
+from .session import new_run_id, work_root
 from .sources import dumps
 from .sources.tables import WikiTables, read_table
 from .streaming import requests as request_streams
@@ -34,17 +34,14 @@ EXAMPLE_SQL = (
 
 
 def _tables(spark: SparkSession, location: str) -> WikiTables:
-    apply_scale_defaults(spark)
     return WikiTables.load(spark, location)
 
 
 def _requests(spark: SparkSession, location: str) -> DataFrame:
-    apply_scale_defaults(spark)
     return read_table(spark, location, "api_requests")
 
 
 def _dump_lines(spark: SparkSession, location: str) -> DataFrame:
-    apply_scale_defaults(spark)
     return read_table(spark, location, "dump_lines")
 
 

@@ -13,25 +13,30 @@ from pyspark.sql import functions as F
 # planner, which broadcasts only after measuring the real size at runtime.
 MAX_BROADCAST_ROWS = 100_000
 
-# Settings that make large joins and aggregations degrade gracefully: adaptive
+# Settings for a session built by this package's command line: adaptive
 # execution re-plans at each shuffle, splits skewed join partitions and
-# coalesces small ones.  Applied only where the caller has not chosen a value.
-SCALE_DEFAULTS = {
+# coalesces small ones.  Sessions handed in by a caller keep their own.
+SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
-def apply_scale_defaults(spark: SparkSession) -> None:
-    """Set the adaptive-execution defaults that the caller left unset."""
-    for key, value in SCALE_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def build_session(app_name: str = "wikistale", master: str | None = None) -> SparkSession:
+    """A session with :data:`SCALE_SETTINGS` (cluster settings given at submit time win)."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -27,12 +27,19 @@ def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
         F.col("page_title").alias("dst_title"),
     )
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
+    with_src = _join_sources(links, src.withColumnRenamed("pl_from", "src_id"))
     hot = hot_keys(links, ["pl_namespace", "pl_title"])
     return salted_join(
-        links.join(src, "pl_from", "inner"), dst, ["pl_namespace", "pl_title"], ["dst_namespace", "dst_title"], hot
+        with_src, dst, ["pl_namespace", "pl_title"], ["dst_namespace", "dst_title"], hot
     ).select("pl_from", "src_namespace", "pl_namespace", "pl_title", "dst_page_id")
 
 
+def _join_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+    """Attach source-page columns (keyed by ``src_id``) to links, salting very active sources."""
+    hot = hot_keys(links, ["pl_from"])
+    return salted_join(links, sources, ["pl_from"], ["src_id"], hot).drop("src_id")
+
+
 def _link_targets(pagelinks: DataFrame) -> DataFrame:
     """One row per link target (namespace, title) with its row count and distinct sources.
 
@@ -54,7 +61,7 @@ def _page_names(page: DataFrame) -> DataFrame:
 
 def outdated_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Every resolved link whose source page is older than its target, with its digit score."""
-    src = page.select(F.col("page_id").alias("pl_from"), F.col("page_touched").alias("src_touched")).where(
+    src = page.select(F.col("page_id").alias("src_id"), F.col("page_touched").alias("src_touched")).where(
         F.col("src_touched").isNotNull()
     )
     dst = page.select(
@@ -66,7 +73,7 @@ def outdated_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
     hot = hot_keys(links, ["pl_namespace", "pl_title"])
     joined = salted_join(
-        links.join(src, "pl_from", "inner"),
+        _join_sources(links, src),
         dst,
         ["pl_namespace", "pl_title"],
         ["dst_namespace", "dst_title"],

@@ -26,14 +26,18 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     plan narrows work before touching the link table: only pages that are
     members of some category become sources, each link is resolved and
     scored once, and only then multiplied by the source's memberships.
+    Every join on a link column is salted for its hot keys: hub targets in
+    the target join, and sources with a very large out-degree in the two
+    joins on the source id.
     """
     score = score_function(metric)
+    member_ids = members.select(F.col("cl_from").alias("pl_from_page_id")).distinct()
     src = page.select(
         F.col("page_id").alias("pl_from_page_id"),
         F.col("page_title").alias("pl_from_page_title"),
         F.col("page_touched").alias("pl_from_page_touched"),
     ).where(F.col("pl_from_page_touched").isNotNull())
-    src = src.join(members.select("cl_from"), src.pl_from_page_id == members.cl_from, "left_semi")
+    src = src.join(member_ids, "pl_from_page_id", "left_semi")
 
     dst = page.select(
         F.col("page_id").alias("pl_page_id"),
@@ -43,22 +47,29 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     ).where(F.col("pl_page_touched").isNotNull())
 
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    from_members = links.join(src, links.pl_from == src.pl_from_page_id, "inner").drop("pl_from")
-    # Hub targets are joined through a broadcast of their few page rows.
-    hot = hot_keys(links, ["pl_namespace", "pl_title"])
+    hot_sources = hot_keys(links, ["pl_from"])
+    hot_targets = hot_keys(links, ["pl_namespace", "pl_title"])
+    from_members = salted_join(links, src, ["pl_from"], ["pl_from_page_id"], hot_sources).drop("pl_from")
     outdated = (
         salted_join(
             from_members,
             dst,
             ["pl_namespace", "pl_title"],
             ["dst_namespace", "pl_page_title"],
-            hot,
+            hot_targets,
             extra=F.col("pl_from_page_touched") < F.col("pl_page_touched"),
         )
         .withColumn("page_touched_diff", score("pl_from_page_touched", "pl_page_touched"))
         .where(F.col("page_touched_diff").isNotNull())
+        .drop("pl_namespace", "pl_title", "dst_namespace")
+    )
+    joined = salted_join(
+        outdated,
+        members,
+        ["pl_from_page_id"],
+        ["cl_from"],
+        hot_sources.withColumnRenamed("pl_from", "pl_from_page_id"),
     )
-    joined = outdated.join(members, outdated.pl_from_page_id == members.cl_from, "inner")
     return conform(joined, OUTDATED_SCHEMA)
 
 

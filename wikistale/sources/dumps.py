@@ -106,27 +106,32 @@ def header_columns(lines: DataFrame) -> DataFrame:
 
     The statement spans the lines from ``CREATE TABLE`` to the first line
     starting with ``)`` after it; its column lines start with two spaces and
-    a backticked name (keys and constraints do not).  Only those few lines
-    are numbered per file.
+    a backticked name (keys and constraints do not).  One filtered scan keeps
+    only those three kinds of line (a few dozen per file); the statement
+    bounds and column positions are then found with small per-file windows.
     """
-    create = (
-        lines.where(F.col("line").startswith("CREATE TABLE"))
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("_start"))
+    line = F.col("line")
+    is_create = line.startswith("CREATE TABLE")
+    is_close = line.startswith(")")
+    is_column = line.rlike(r"^  `[^`]+`")
+    candidates = lines.where(is_create | is_close | is_column).select(
+        "file_name", "line_no", "line",
+        is_create.alias("_create"), is_close.alias("_close"), is_column.alias("_column"),
     )
-    close = (
-        lines.where(F.col("line").startswith(")"))
-        .select("file_name", "line_no")
-        .join(create, "file_name")
-        .where(F.col("line_no") > F.col("_start"))
-        .groupBy("file_name", "_start")
-        .agg(F.min("line_no").alias("_end"))
+    upto = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = candidates.select(
+        "*",
+        F.max(F.when(F.col("_create"), F.col("line_no"))).over(upto).alias("_last_create"),
+        F.max(F.when(F.col("_close"), F.col("line_no"))).over(upto).alias("_last_close"),
+        F.min(F.when(F.col("_create"), F.col("line_no"))).over(Window.partitionBy("file_name")).alias("_first_create"),
     )
-    cols = (
-        lines.where(F.col("line").rlike(r"^  `[^`]+`"))
-        .join(close, "file_name")
-        .where((F.col("line_no") > F.col("_start")) & (F.col("line_no") < F.col("_end")))
+    # Inside the first CREATE TABLE: after it, and no closing line since.
+    inside = (
+        F.col("_column")
+        & (F.col("_last_create") == F.col("_first_create"))
+        & (F.col("_last_close").isNull() | (F.col("_last_close") < F.col("_last_create")))
     )
+    cols = located.where(inside)
     definition = F.regexp_extract("line", r"^  `[^`]+` ?(.*)$", 1)
     declared = F.regexp_extract(definition, r"^(.*?)(?: NOT NULL| NULL| DEFAULT| AUTO_INCREMENT|,?$)", 1)
     return cols.select(
@@ -269,11 +274,13 @@ def read_dump_files(spark: SparkSession, path: str, pattern: str = "*.sql*") ->
     offsets = blocks.select(
         "file_name", "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    return raw.join(F.broadcast(offsets), ["file_name", "_part"]).select(
+    numbered = raw.join(offsets, ["file_name", "_part"]).select(
         "file_name",
         (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+    # Spread the lines of unsplittable (gzip) files over the cluster before parsing.
+    return numbered.repartition("file_name", "line_no")
 
 
 # Reference SQL (DuckDB dialect) over a view named dump_lines.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stamps import digit_score
-from .skew import hot_keys, salted_join
+from .skew import hot_key_sets, salted_join
 
 
 def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -27,17 +27,16 @@ def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
         F.col("page_title").alias("dst_title"),
     )
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    with_src = _join_sources(links, src.withColumnRenamed("pl_from", "src_id"))
-    hot = hot_keys(links, ["pl_namespace", "pl_title"])
+    hot_sources, hot_targets = hot_key_sets(links, [["pl_from"], ["pl_namespace", "pl_title"]])
+    with_src = _join_sources(links, src.withColumnRenamed("pl_from", "src_id"), hot_sources)
     return salted_join(
-        with_src, dst, ["pl_namespace", "pl_title"], ["dst_namespace", "dst_title"], hot
+        with_src, dst, ["pl_namespace", "pl_title"], ["dst_namespace", "dst_title"], hot_targets
     ).select("pl_from", "src_namespace", "pl_namespace", "pl_title", "dst_page_id")
 
 
-def _join_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def _join_sources(links: DataFrame, sources: DataFrame, hot_sources: DataFrame) -> DataFrame:
     """Attach source-page columns (keyed by ``src_id``) to links, salting very active sources."""
-    hot = hot_keys(links, ["pl_from"])
-    return salted_join(links, sources, ["pl_from"], ["src_id"], hot).drop("src_id")
+    return salted_join(links, sources, ["pl_from"], ["src_id"], hot_sources).drop("src_id")
 
 
 def _link_targets(pagelinks: DataFrame) -> DataFrame:
@@ -71,13 +70,13 @@ def outdated_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
         F.col("page_touched").alias("dst_touched"),
     ).where(F.col("dst_touched").isNotNull())
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    hot = hot_keys(links, ["pl_namespace", "pl_title"])
+    hot_sources, hot_targets = hot_key_sets(links, [["pl_from"], ["pl_namespace", "pl_title"]])
     joined = salted_join(
-        _join_sources(links, src),
+        _join_sources(links, src, hot_sources),
         dst,
         ["pl_namespace", "pl_title"],
         ["dst_namespace", "dst_title"],
-        hot,
+        hot_targets,
         extra=F.col("src_touched") < F.col("dst_touched"),
     )
     return joined.select(

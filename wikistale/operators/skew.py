@@ -1,19 +1,22 @@
 """Joins that stay balanced when a few keys carry a large share of the rows.
 
 Link targets are very uneven: one hub title can be named by a tenth (or a
-third) of all link rows.  A plain shuffle join sends every row of that title
-to one task.  :func:`salted_join` spreads them instead:
+third) of all link rows, and a few list pages link to thousands of titles.
+A plain shuffle join sends every row of such a key to one task.
+:func:`salted_join` spreads them instead:
 
 * keys holding at least ``share`` of all rows are found with a map-side
-  combined count, so there are at most ``1 / share`` of them (a proven bound)
-  and they can be broadcast;
+  combined count over a 64-bit hash of the key, so there are at most
+  ``1 / share`` of them (a proven bound); their hashes travel with the plan
+  as a literal set, tested per row with a hash lookup;
 * each fact row of a hot key gets a deterministic salt in ``[0, buckets)``
-  (a hash of the row), every other row salt 0;
+  (a hash of the whole row), every other row salt 0;
 * the dimension rows of hot keys are repeated once per salt value;
 * the join runs on (key, salt), so a hot key's rows spread over ``buckets``
   tasks while the facts are scanned and shuffled once.
 
-No row is dropped, sampled or duplicated in the result.
+A hash collision only salts a cold key as well, which changes no result.
+No row is dropped, sampled or duplicated.
 """
 
 from __future__ import annotations
@@ -27,21 +30,39 @@ DEFAULT_HOT_SHARE = 0.001
 DEFAULT_BUCKETS = 64
 
 
-def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of ``rows``, as a small local table.
+def key_hash(columns: list[str]) -> Column:
+    return F.xxhash64(*[F.col(c) for c in columns])
 
-    There are at most ``1 / share`` such keys, so they are computed once
-    (a map-side-combined count) and kept as a local relation that both sides
-    of a salted join can broadcast without recomputing the count.
+
+def hot_key_sets(rows: DataFrame, key_sets: list[list[str]], share: float = DEFAULT_HOT_SHARE) -> list[list[int]]:
+    """For each key set, the hashes of keys holding at least ``share`` of ``rows``.
+
+    All key sets are counted in one map-side-combined aggregation over their
+    key hashes (one scan); the row total comes from a plain count, which a
+    Parquet scan answers from file metadata.  At most ``1 / share`` hashes
+    per set qualify, so they are brought back once, a few kilobytes at most.
     """
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_hot_rows"))
-    found = counts.where(F.col("_hot_rows") >= total * F.lit(share)).select(*keys)
-    limit = int(1 / share)
-    values = found.limit(limit + 1).collect()
-    if len(values) > limit:
+    total = rows.count()
+    hashed = rows.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("s"), key_hash(keys).alias("h")) for i, keys in enumerate(key_sets)])
+        ).alias("k")
+    )
+    counts = (
+        hashed.groupBy(F.col("k.s").alias("s"), F.col("k.h").alias("h"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= F.lit(total * share))
+    )
+    limit = len(key_sets) * int(1 / share)
+    found = counts.limit(limit + 1).collect()
+    if len(found) > limit:
         raise AssertionError("more hot keys than the share allows")
-    return rows.sparkSession.createDataFrame(values, found.schema)
+    return [sorted(r["h"] for r in found if r["s"] == i) for i in range(len(key_sets))]
+
+
+def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -> list[int]:
+    """Hashes of the keys holding at least ``share`` of ``rows`` (at most ``1 / share``)."""
+    return hot_key_sets(rows, [keys], share)[0]
 
 
 def salted_join(
@@ -49,34 +70,30 @@ def salted_join(
     dim: DataFrame,
     fact_keys: list[str],
     dim_keys: list[str],
-    hot: DataFrame,
+    hot: list[int],
     extra: Column | None = None,
-    share: float = DEFAULT_HOT_SHARE,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Inner join ``facts`` to ``dim`` on the key columns, salting hot keys.
 
-    ``hot`` holds the distinct hot key values under the *fact* key names (see
-    :func:`hot_keys`, built with the same ``share``); ``extra`` is an optional
-    further join condition.  Column names must differ between the two sides.
-    Without hot keys this is the plain join.
+    ``hot`` holds hot key hashes (see :func:`hot_key_sets`, computed over the
+    fact keys); ``extra`` is an optional further join condition.  Key columns
+    must have the same types on both sides and other column names must
+    differ.  Without hot keys this is the plain join.
     """
     overlap = set(facts.columns) & set(dim.columns)
     if overlap:
         raise ValueError(f"columns on both sides of the join: {sorted(overlap)}")
-    if int(1 / share) > MAX_BROADCAST_ROWS:
+    ftypes, dtypes = dict(facts.dtypes), dict(dim.dtypes)
+    if [ftypes[c] for c in fact_keys] != [dtypes[c] for c in dim_keys]:
+        raise ValueError("join keys differ in type; cast them first")
+    if not hot or len(hot) > MAX_BROADCAST_ROWS:
         return facts.join(dim, _cond(fact_keys, dim_keys, extra), "inner")
-    if hot.isEmpty():
-        return facts.join(dim, _cond(fact_keys, dim_keys, extra), "inner")
-    flags = F.broadcast(hot.select(*fact_keys).withColumn("_hot", F.lit(True)))
-    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*facts.columns), F.lit(buckets))).otherwise(F.lit(0))
-    salted_facts = facts.join(flags, fact_keys, "left").withColumn("_fact_salt", salt.cast("int")).drop("_hot")
-
-    dim_flags = flags.select(*(F.col(f).alias(d) for f, d in zip(fact_keys, dim_keys)), "_hot")
-    repeat = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_dim = dim.join(dim_flags, dim_keys, "left").select(
-        *dim.columns, F.explode(repeat).alias("_dim_salt")
-    )
+    fact_hot = key_hash(fact_keys).isin(hot)
+    salt = F.when(fact_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(buckets))).otherwise(F.lit(0))
+    salted_facts = facts.withColumn("_fact_salt", salt.cast("int"))
+    repeat = F.when(key_hash(dim_keys).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.select("*", F.explode(repeat).alias("_dim_salt"))
     cond = _cond(fact_keys + ["_fact_salt"], dim_keys + ["_dim_salt"], extra)
     return salted_facts.join(salted_dim, cond, "inner").drop("_fact_salt", "_dim_salt")
 

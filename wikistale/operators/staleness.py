@@ -16,7 +16,7 @@ from ..functions.stamps import score_function
 from ..schema import OUTDATED_SCHEMA, conform
 from ..session import bounded_broadcast
 from .categories import DEFAULT_K, category_members, top_categories
-from .skew import hot_keys, salted_join
+from .skew import hot_key_sets, salted_join
 
 
 def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame, metric: str = "digits") -> DataFrame:
@@ -47,8 +47,7 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     ).where(F.col("pl_page_touched").isNotNull())
 
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
-    hot_sources = hot_keys(links, ["pl_from"])
-    hot_targets = hot_keys(links, ["pl_namespace", "pl_title"])
+    hot_sources, hot_targets = hot_key_sets(links, [["pl_from"], ["pl_namespace", "pl_title"]])
     from_members = salted_join(links, src, ["pl_from"], ["pl_from_page_id"], hot_sources).drop("pl_from")
     outdated = (
         salted_join(
@@ -68,7 +67,7 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
         members,
         ["pl_from_page_id"],
         ["cl_from"],
-        hot_sources.withColumnRenamed("pl_from", "pl_from_page_id"),
+        hot_sources,
     )
     return conform(joined, OUTDATED_SCHEMA)
 

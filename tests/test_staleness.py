@@ -85,12 +85,9 @@ def test_laws_on_generated_tables(spark, small):
     rows2 = Counter(tuple(r) for r in q2.collect())
     assert not rows2 - rows1
     assert all(r.page_touched_diff < 0 for r in q1.collect())
-    # The window form (rank = 1 per category) gives the same bag.
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("cat_id").orderBy("page_touched_diff")
-    by_window = q1.withColumn("_r", F.rank().over(w)).where("_r = 1").drop("_r")
-    assert Counter(tuple(r) for r in by_window.collect()) == rows2
+    # The grouped-minimum-and-join form gives the same bag.
+    by_join = staleness.argmin_by_join(q1, "cat_id", "page_touched_diff", 10)
+    assert Counter(tuple(r) for r in by_join.collect()) == rows2
     mins = {r.cat_id: r.min_score for r in staleness.group_min(q1, "cat_id", "page_touched_diff").collect()}
     assert all(r.page_touched_diff == mins[r.cat_id] for r in q2.collect())
 

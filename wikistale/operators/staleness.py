@@ -94,13 +94,30 @@ def group_min(df: DataFrame, key: str, score: str) -> DataFrame:
     return df.groupBy(key).agg(F.min(score).alias("min_score"))
 
 
-def argmin_with_ties(df: DataFrame, key: str, score: str, max_groups: int | None = None) -> DataFrame:
+def argmin_with_ties(df: DataFrame, key: str, score: str) -> DataFrame:
     """Keep every row whose ``score`` equals its group's minimum; ties and repeats kept.
 
-    Implemented as a partial-aggregated minimum joined back with a semi join
-    rather than a window, so a group holding a large share of all rows is
-    never gathered into one task.  With a proven bound on the number of
-    groups (``max_groups``) the minimums are broadcast.
+    ``rank() = 1`` over the group lets Spark insert a partial
+    ``WindowGroupLimit`` before the shuffle: each input partition keeps only
+    its own rows at its local minimum, so a group holding a large share of
+    all rows sends only those tied candidates to its task, and the data is
+    read once.  Rows with a null key or score are never a minimum.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(score).asc())
+    return (
+        df.where(F.col(key).isNotNull() & F.col(score).isNotNull())
+        .withColumn("_rank", F.rank().over(w))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+
+
+def argmin_by_join(df: DataFrame, key: str, score: str, max_groups: int | None = None) -> DataFrame:
+    """The same rows as :func:`argmin_with_ties`, as a grouped minimum joined back.
+
+    The minimum is a partial aggregate (one row per group); with a proven
+    bound on the number of groups it is broadcast into a semi join.  This
+    form reads ``df`` twice.
     """
     mins = group_min(df, key, score).withColumnRenamed(key, "_min_key")
     if max_groups is not None:
@@ -112,8 +129,9 @@ def most_outdated_pages(outdated: DataFrame, max_categories: int | None = DEFAUL
     """Per category, every outdated row at the category's lowest score.
 
     A category without outdated rows is absent and is not replaced.
+    ``max_categories`` is kept for callers; the window form needs no bound.
     """
-    return argmin_with_ties(outdated, "cat_id", "page_touched_diff", max_categories)
+    return argmin_with_ties(outdated, "cat_id", "page_touched_diff")
 
 
 def most_outdated_all_categories(
@@ -130,17 +148,17 @@ def most_outdated_all_categories(
 
 
 def category_min_score(outdated: DataFrame) -> DataFrame:
-    """Per category present: lowest score, row count and rows at the lowest score."""
-    per_cat = outdated.groupBy("cat_id", "cat_title").agg(
-        F.min("page_touched_diff").alias("min_score"), F.count(F.lit(1)).alias("n_rows")
-    )
-    at_min = (
-        argmin_with_ties(outdated, "cat_id", "page_touched_diff")
-        .groupBy("cat_id")
-        .agg(F.count(F.lit(1)).alias("n_at_min"))
-    )
-    return per_cat.join(at_min, "cat_id", "left").select(
-        "cat_id", "cat_title", "min_score", "n_rows", F.coalesce("n_at_min", F.lit(0)).cast("bigint").alias("n_at_min")
+    """Per category present: lowest score, row count and rows at the lowest score.
+
+    One pass in two aggregation levels: rows are first counted per
+    (category, score), which spreads a large category over many tasks, then
+    each category takes its total and the count at its smallest score.
+    """
+    per_score = outdated.groupBy("cat_id", "cat_title", "page_touched_diff").agg(F.count(F.lit(1)).alias("_n"))
+    return per_score.groupBy("cat_id", "cat_title").agg(
+        F.min("page_touched_diff").alias("min_score"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.min_by("_n", "page_touched_diff").cast("bigint").alias("n_at_min"),
     )
 
 

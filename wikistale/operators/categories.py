@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast
+from .skew import hot_keys, salted_join
 
 DEFAULT_K = 10
 
@@ -38,12 +39,13 @@ def category_members(categorylinks: DataFrame, categories: DataFrame, max_catego
     cat_id, cat_title, cat_pages.
     """
     cats = categories.select("cat_id", "cat_title", "cat_pages")
-    if max_categories is not None:
-        cats = bounded_broadcast(cats, max_categories)
     links = categorylinks.select("cl_from", "cl_to")
-    return links.join(cats, links.cl_to == cats.cat_title, "inner").select(
-        "cl_from", "cat_id", "cat_title", "cat_pages"
-    )
+    if max_categories is not None:
+        joined = links.join(bounded_broadcast(cats, max_categories), links.cl_to == cats.cat_title, "inner")
+    else:
+        # Unbounded category side: a shuffle join, with very large categories salted.
+        joined = salted_join(links, cats, ["cl_to"], ["cat_title"], hot_keys(links, ["cl_to"]))
+    return joined.select("cl_from", "cat_id", "cat_title", "cat_pages")
 
 
 def top_category_members(page: DataFrame, categorylinks: DataFrame, category: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -63,9 +65,8 @@ def uncategorized_pages(page: DataFrame, categorylinks: DataFrame) -> DataFrame:
     articles = page.where((F.col("page_namespace") == 0) & (F.col("page_is_redirect") == 0)).select(
         "page_id", "page_title"
     )
-    return articles.join(
-        categorylinks.select(F.col("cl_from").alias("page_id")), "page_id", "left_anti"
-    )
+    members = categorylinks.select(F.col("cl_from").alias("page_id")).distinct()
+    return articles.join(members, "page_id", "left_anti")
 
 
 def _member_counts(categorylinks: DataFrame) -> DataFrame:

@@ -48,7 +48,10 @@ def base_table_checks(
         return _violations(table, counts, ["repeated_row"])
 
     def unknown(table: str, check: str, df: DataFrame, key: str, other: DataFrame) -> DataFrame:
-        counts = df.join(other, df[key] == other["_id"], "left_anti").agg(F.count(F.lit(1)).alias(check))
+        # Rows are counted per key first, so a key holding many rows is one row in the anti join.
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        missing = per_key.join(other.distinct(), per_key[key] == other["_id"], "left_anti")
+        counts = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(check))
         return _violations(table, counts, [check])
 
     titles = category.select(F.col("cat_title").alias("_id"))

@@ -168,11 +168,12 @@ def orphan_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     exactly when either differs from the page's own id.  That keeps hub
     titles from skewing the final anti join.
     """
-    ids = page.select(F.col("page_id").alias("pl_from"))
+    ids = page.select(F.col("page_id").alias("pl_from")).distinct()
+    # Distinct (title, source) pairs first, so a source with a huge number of
+    # link rows is already reduced before the existence check on its id.
+    pairs = pagelinks.where(F.col("pl_namespace") == 0).select("pl_from", "pl_title").distinct()
     sources = (
-        pagelinks.where(F.col("pl_namespace") == 0)
-        .select("pl_from", "pl_title")
-        .join(ids, "pl_from", "left_semi")
+        pairs.join(ids, "pl_from", "left_semi")
         .groupBy("pl_title")
         .agg(F.min("pl_from").alias("lo"), F.max("pl_from").alias("hi"))
     )

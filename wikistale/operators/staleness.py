@@ -295,8 +295,11 @@ def approx_distinct_linked_targets(
 
     top = top_categories(category, k)
     members = category_members(categorylinks, top, k).select("cl_from", "cat_id").distinct()
-    sources = pagelinks.join(members.select(F.col("cl_from").alias("pl_from")), "pl_from", "left_semi")
-    resolved = resolve_links(page, sources).select("pl_from", "dst_page_id")
+    member_ids = members.select(F.col("cl_from").alias("pl_from")).distinct()
+    sources = pagelinks.join(member_ids, "pl_from", "left_semi")
+    # Distinct (source, target) pairs: a source's repeated links collapse
+    # before the per-category expansion.
+    resolved = resolve_links(page, sources).select("pl_from", "dst_page_id").distinct()
     per_cat = (
         resolved.join(members, resolved.pl_from == members.cl_from, "inner")
         .groupBy("cat_id")

@@ -20,7 +20,6 @@ def spark():
     # Use the configured shared checkpoint folder; only set one when none is configured.
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         path = tempfile.mkdtemp(prefix="wikistale-ckpt-")
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     yield session
 

@@ -40,29 +40,33 @@ def build_session(app_name: str = "wikistale", master: str | None = None) -> Spa
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and derived tables.
-
-    Read from the running session; raises when none is configured, because a
-    machine-local fallback would not survive the loss of an executor.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Read from the running session.  Spark checkpoints a job's data in a
+    per-application sub-folder of it; this returns the configured folder
+    itself, which stays the same across applications.  When the session
+    names none, the session's warehouse folder (shared storage on a cluster)
+    gets a ``_checkpoints`` sub-folder, registered as the checkpoint folder
+    so ``DataFrame.checkpoint`` works.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir() or path
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.getCheckpointDir():
+        # Set on the context at runtime: drop the per-application sub-folder.
+        path = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def work_root(spark: SparkSession) -> str:
-    """Folder under the shared checkpoint location where this package keeps tables."""
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    base = conf_dir.rstrip("/") if conf_dir else checkpoint_dir(spark)
-    return f"{base}/wikistale"
+    """Folder under the shared checkpoint location where this package keeps tables and stream state.
+
+    Stable across applications, so published tables and stream progress
+    survive a restart of the job.
+    """
+    return f"{checkpoint_dir(spark)}/wikistale"
 
 
 def new_run_id() -> str:

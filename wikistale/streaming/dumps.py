@@ -22,8 +22,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..sources.dumps import (
+    DUMP_SCHEMAS,
     INSERT_PREFIX,
     DumpFile,
     decode_table,
@@ -39,9 +41,9 @@ LINE_COLUMNS = ["file_name", "line_no", "line"]
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet rows at ``path``, or an empty frame when nothing was written there yet."""
     try:
-        return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
         raise
 
@@ -135,17 +137,14 @@ class DumpIngestStream:
         spark = self.spark
         rows = []
         for table in WIKI_TABLES:
-            loaded = (
-                spark.read.parquet(self.path(f"tables/{table}")).agg(F.count(F.lit(1)).alias("n"))
-                if _exists(spark, self.path(f"tables/{table}"))
-                else spark.createDataFrame([(0,)], "n bigint")
-            )
-            rows.append(loaded.select(F.lit(table).alias("table_name"), F.col("n").alias("rows_loaded")))
+            schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in DUMP_SCHEMAS[table].fields)
+            loaded = _read_or_empty(spark, self.path(f"tables/{table}"), schema)
+            rows.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"), "rows_loaded"))
         loaded = reduce(DataFrame.unionByName, rows)
         rejected = (
-            spark.read.parquet(self.path("quarantine")).groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-            if _exists(spark, self.path("quarantine"))
-            else spark.createDataFrame([], "table_name string, n bigint")
+            _read_or_empty(spark, self.path("quarantine"), "file_name string, line_no bigint, reason string, table_name string")
+            .groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
         return loaded.join(rejected, "table_name", "left").select(
             "table_name", "rows_loaded", F.coalesce("n", F.lit(0)).cast("bigint").alias("lines_rejected")
@@ -159,13 +158,6 @@ def _table_of(file_name: str) -> str:
     return file_name.rsplit("-", 1)[-1].split(".", 1)[0]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def stream_dump_ingest(lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Run the ingest over every available line, then return the per-table summary."""
     ingest = DumpIngestStream(lines.sparkSession, root)

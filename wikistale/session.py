@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +83,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     when it exceeds :data:`MAX_BROADCAST_ROWS` the planner decides instead.
     """
     return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    The rows are cached while they are written, so the plan runs once
+    rather than once to count and again to write; the cache is released
+    afterwards and the lineage is cut at the written files.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written

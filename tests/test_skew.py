@@ -2,10 +2,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wikistale.operators import skew
 from wikistale.operators.skew import hot_key_sets, salted_join
 
 
-def test_salted_join_equals_plain_join_on_skewed_keys(spark):
+def test_salted_join_equals_plain_join_on_skewed_keys(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
     # Made-up facts: key 7 holds 40% of the rows, key 8 a tenth, the rest spread out.
     facts = spark.range(5000).select(
         F.when(F.col("id") % 5 < 2, 7).when(F.col("id") % 10 == 2, 8).otherwise(F.col("id") % 97 + 100).alias("k"),
@@ -23,8 +25,35 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark):
     assert spread > 1
 
 
-def test_no_hot_keys_is_the_plain_join(spark):
+def test_small_tables_are_not_salted(spark):
+    facts = spark.range(100).select(F.lit(1).alias("k"))
+    assert hot_key_sets(facts, [["k"]], share=0.01) == [[]]
+
+
+def test_no_hot_keys_is_the_plain_join(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
     facts = spark.range(100).select(F.col("id").alias("k"))
     dim = spark.range(50).select(F.col("id").alias("dk"))
     assert hot_key_sets(facts, [["k"]], share=0.5) == [[]]
     assert salted_join(facts, dim, ["k"], ["dk"], []).count() == 50
+
+
+def test_staleness_and_link_jobs_agree_with_and_without_salting(spark, small, monkeypatch):
+    from wikistale.operators import links, staleness
+    from wikistale.sources.tables import WikiTables
+
+    t = WikiTables.load(spark, small)
+
+    def run():
+        q1 = staleness.outdated_pages(t.page, t.pagelinks, t.categorylinks, t.category)
+        return (
+            Counter(map(tuple, q1.collect())),
+            Counter(map(tuple, staleness.most_outdated_all_categories(t.page, t.pagelinks, t.categorylinks, t.category).collect())),
+            Counter(map(tuple, links.resolve_links(t.page, t.pagelinks).collect())),
+            Counter(map(tuple, links.outdated_links(t.page, t.pagelinks).collect())),
+        )
+
+    plain = run()
+    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
+    assert hot_key_sets(t.pagelinks, [["pl_namespace", "pl_title"]])[0]
+    assert run() == plain

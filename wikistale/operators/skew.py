@@ -28,6 +28,9 @@ from ..session import MAX_BROADCAST_ROWS
 
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_BUCKETS = 64
+# Below this many rows even a key holding all of them fits one task
+# comfortably, so hot keys are not looked for and joins stay plain.
+SALT_MIN_ROWS = 5_000_000
 
 
 def key_hash(columns: list[str]) -> Column:
@@ -41,8 +44,11 @@ def hot_key_sets(rows: DataFrame, key_sets: list[list[str]], share: float = DEFA
     key hashes (one scan); the row total comes from a plain count, which a
     Parquet scan answers from file metadata.  At most ``1 / share`` hashes
     per set qualify, so they are brought back once, a few kilobytes at most.
+    Tables smaller than :data:`SALT_MIN_ROWS` report no hot keys.
     """
     total = rows.count()
+    if total < SALT_MIN_ROWS:
+        return [[] for _ in key_sets]
     hashed = rows.select(
         F.explode(
             F.array(*[F.struct(F.lit(i).alias("s"), key_hash(keys).alias("h")) for i, keys in enumerate(key_sets)])

@@ -16,8 +16,10 @@ def simple_lower(text: Column | str) -> Column:
     replaced first by its simple form.
     """
     t = F.col(text) if isinstance(text, str) else text
-    t = F.replace(t, F.lit("İ"), F.lit("i"))
-    return F.array_join(F.transform(F.split(t, ""), lambda c: F.lower(c)), "")
+    per_char = F.array_join(F.transform(F.split(F.replace(t, F.lit("İ"), F.lit("i")), ""), lambda c: F.lower(c)), "")
+    # Only these two capitals lower differently in context; other text takes the fast path.
+    needs_care = (F.instr(t, "Σ") > 0) | (F.instr(t, "İ") > 0)
+    return F.when(needs_care, per_char).otherwise(F.lower(t))
 
 
 def starts_with_literal(text: Column | str, prefix: str) -> Column:

@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import __version__
 from .operators import categories, checks, graph, links, pages, requests, staleness
 from .plans import refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
@@ -50,8 +51,8 @@ def store_for(spark: SparkSession) -> TableStore:
 
 
 def _stream_dir(spark: SparkSession, name: str, location: str) -> str:
-    """A stable folder per (stream, input): re-running resumes from its checkpoint."""
-    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+    """A stable folder per (stream, input, package version): re-running resumes from its checkpoint."""
+    key = hashlib.sha1(f"{location.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/streams/{name}/{key}"
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from . import __version__
 from .operators import categories, checks, graph, links, pages, requests, staleness
-from .plans import refresh, service
+from .plans import examples, refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
 from .schema import OUTDATED_TABLE
@@ -285,6 +285,59 @@ def adhoc_select(spark: SparkSession, location: str) -> DataFrame:
     return service.select(spark, EXAMPLE_SQL)
 
 
+def _example(spark: SparkSession, location: str, sql: str) -> DataFrame:
+    _tables(spark, location).register_views()
+    return service.select(spark, sql)
+
+
+def sql_predicates(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_PREDICATES)
+
+
+def sql_outer_join(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_OUTER_JOIN)
+
+
+def sql_theta_join(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_THETA_JOIN)
+
+
+def sql_semi_anti(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_SEMI_ANTI)
+
+
+def sql_scalar_subquery(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_SCALAR_SUBQUERY)
+
+
+def sql_aggregate(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_AGGREGATE)
+
+
+def sql_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_ROLLUP)
+
+
+def sql_union(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_UNION)
+
+
+def sql_sort_page(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_SORT_PAGE)
+
+
+def sql_string(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_STRING)
+
+
+def sql_date_math(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_DATE_MATH)
+
+
+def sql_json(spark: SparkSession, location: str) -> DataFrame:
+    return _example(spark, location, examples.SQL_JSON)
+
+
 def outdated_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Lookup of the title with the largest stored counter (the documented example)."""
     t = _tables(spark, location)

@@ -1,7 +1,6 @@
 from collections import deque
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from wikistale.operators import graph
 

@@ -10,7 +10,7 @@ def test_conform_by_position_renames_and_casts(spark):
         "a int, b string, c string, d int, e string, f string, g double, h int, i string, j bigint",
     )
     out = conform_by_position(df, OUTDATED_SCHEMA)
-    assert out.schema == OUTDATED_SCHEMA or [f.dataType for f in out.schema] == [f.dataType for f in OUTDATED_SCHEMA]
+    assert [f.dataType for f in out.schema] == [f.dataType for f in OUTDATED_SCHEMA]
     assert out.columns == list(OUTDATED_SCHEMA.names)
     assert out.first().pl_page_id == 2
 

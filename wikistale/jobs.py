@@ -20,7 +20,7 @@ from .operators import categories, checks, graph, links, pages, requests, stalen
 from .plans import examples, refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
-from .schema import OUTDATED_TABLE
+from .schema import OUTDATED_SCHEMA, OUTDATED_TABLE
 from .session import new_run_id, work_root
 from .sources import dumps
 from .sources.tables import WikiTables, read_table
@@ -74,7 +74,7 @@ def outdated_pages(spark: SparkSession, location: str) -> DataFrame:
     """Outdated rows of the top-10 categories; stored and published as a table."""
     t = _tables(spark, location)
     paths = store_for(spark).write_tables({OUTDATED_TABLE: _outdated(t)})
-    return spark.read.parquet(paths[OUTDATED_TABLE])
+    return spark.read.schema(OUTDATED_SCHEMA).parquet(paths[OUTDATED_TABLE])
 
 
 def most_outdated_pages(spark: SparkSession, location: str) -> DataFrame:

@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ..schema import MOST_OUTDATED_TABLE
+from ..schema import MOST_OUTDATED_TABLE, OUTDATED_SCHEMA
 from ..session import new_run_id
-from ..sources.dumps import check_header, choose_dump_files, decode_table, quarantine
+from ..sources.dumps import DUMP_SCHEMAS, check_header, choose_dump_files, decode_table, quarantine
 from ..sources.tables import WIKI_TABLES, WikiTables
 from .derive import stage_outdated_tables
 from .store import TableStore
@@ -40,7 +40,9 @@ def full_refresh(lines: DataFrame, store: TableStore, k: int = 10, run_id: str |
     base = decode_base_tables(lines)
     paths = {name: store.stage(run_id, name, df) for name, df in base.items()}
     paths[QUARANTINE_TABLE] = store.stage(run_id, QUARANTINE_TABLE, quarantine(lines))
-    written = WikiTables.from_paths(spark, paths)
+    written = WikiTables(
+        *(spark.read.schema(DUMP_SCHEMAS[name]).parquet(paths[name]) for name in WIKI_TABLES)
+    )
     paths.update(stage_outdated_tables(written, store, run_id, k))
     store.publish(run_id, paths)
-    return spark.read.parquet(paths[MOST_OUTDATED_TABLE])
+    return spark.read.schema(OUTDATED_SCHEMA).parquet(paths[MOST_OUTDATED_TABLE])

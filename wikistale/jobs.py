@@ -28,10 +28,6 @@ from .streaming import requests as request_streams
 
 K = categories.DEFAULT_K
 EXAMPLE_PREFIX = "List_of_"
-EXAMPLE_SQL = (
-    "select cat_title, count(*) as outdated_rows, min(page_touched_diff) as worst_score "
-    "from outdated_pages_in_top_category group by cat_title order by worst_score, cat_title"
-)
 
 
 def _tables(spark: SparkSession, location: str) -> WikiTables:
@@ -282,7 +278,7 @@ def adhoc_select(spark: SparkSession, location: str) -> DataFrame:
     outdated = _outdated(t)
     outdated.createOrReplaceTempView(OUTDATED_TABLE)
     staleness.most_outdated_pages(outdated, K).createOrReplaceTempView("most_outdated_page_in_top_category")
-    return service.select(spark, EXAMPLE_SQL)
+    return service.select(spark, examples.ADHOC_EXAMPLE_SQL)
 
 
 def _example(spark: SparkSession, location: str, sql: str) -> DataFrame:

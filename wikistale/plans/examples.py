@@ -90,6 +90,23 @@ select cat_id, to_json(named_struct('title', cat_title, 'pages', cat_pages)) as
 from category
 """
 
+# The ad-hoc job's example: outdated rows and worst score per top category,
+# over the stored staleness table.
+ADHOC_EXAMPLE_SQL = """
+select cat_title, count(*) as outdated_rows, min(page_touched_diff) as worst_score
+from outdated_pages_in_top_category group by cat_title order by worst_score, cat_title
+"""
+
+
+def _adhoc_reference() -> str:
+    from ..operators.staleness import OUTDATED_PAGES_SQL
+
+    return f"WITH outdated_pages_in_top_category AS ({OUTDATED_PAGES_SQL}) {ADHOC_EXAMPLE_SQL}"
+
+
+# The same example with the stored table spelled out as a CTE, for DuckDB.
+ADHOC_EXAMPLE_REFERENCE_SQL = _adhoc_reference()
+
 EXAMPLES = {
     "sql_predicates": SQL_PREDICATES,
     "sql_outer_join": SQL_OUTER_JOIN,

@@ -3,8 +3,8 @@
 1. Choose one dump file per table (a packed and an unpacked copy of the same
    dump are never both read) and check each header has the columns the
    staleness jobs read; any failure stops the job before anything is written.
-2. Decode the four base tables and write them, with the quarantined lines,
-   into a fresh snapshot folder.
+2. Parse every insert line once, then decode the four base tables and the
+   quarantined lines from that parse into a fresh snapshot folder.
 3. Derive both staleness tables from the written base tables.
 4. Publish all tables together.  Until then the previously published tables
    stay readable; a re-run or a restart writes a new snapshot, never
@@ -16,8 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ..schema import MOST_OUTDATED_TABLE, OUTDATED_SCHEMA
-from ..session import new_run_id
-from ..sources.dumps import DUMP_SCHEMAS, check_header, choose_dump_files, decode_table, quarantine
+from ..session import new_run_id, reliable_checkpoint
+from ..sources.dumps import (
+    DUMP_SCHEMAS,
+    check_header,
+    choose_dump_files,
+    decode_parsed,
+    decode_table,
+    parse_with_counts,
+    quarantine_parsed,
+)
 from ..sources.tables import WIKI_TABLES, WikiTables
 from .derive import stage_outdated_tables
 from .store import TableStore
@@ -34,12 +42,21 @@ def decode_base_tables(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def full_refresh(lines: DataFrame, store: TableStore, k: int = 10, run_id: str | None = None) -> DataFrame:
-    """Load dumps into base tables, rebuild the staleness tables, publish all; return the flagship rows."""
+    """Load dumps into base tables, rebuild the staleness tables, publish all; return the flagship rows.
+
+    Insert lines are parsed once and the parsed lines are checkpointed; the
+    quarantine and all four typed tables are derived from that copy.
+    """
     spark = lines.sparkSession
     run_id = run_id or new_run_id()
-    base = decode_base_tables(lines)
-    paths = {name: store.stage(run_id, name, df) for name, df in base.items()}
-    paths[QUARANTINE_TABLE] = store.stage(run_id, QUARANTINE_TABLE, quarantine(lines))
+    chosen = choose_dump_files(lines)
+    for table in WIKI_TABLES:
+        check_header(table, chosen.get(table))
+    parsed = reliable_checkpoint(parse_with_counts(lines))
+    paths = {
+        table: store.stage(run_id, table, decode_parsed(parsed, table, chosen[table])) for table in WIKI_TABLES
+    }
+    paths[QUARANTINE_TABLE] = store.stage(run_id, QUARANTINE_TABLE, quarantine_parsed(parsed))
     written = WikiTables(
         *(spark.read.schema(DUMP_SCHEMAS[name]).parquet(paths[name]) for name in WIKI_TABLES)
     )

@@ -163,15 +163,19 @@ def _field_counts(headers: DataFrame) -> DataFrame:
     return headers.groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
-    """Every insert line that cannot be loaded, with the reason.
+def parse_with_counts(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Insert lines parsed once, with their file's header column count.
 
-    'unparsable' when the line is not a complete, well-formed statement;
-    otherwise 'field_count' when some tuple's field count differs from its
-    file's header.  Good lines, comments and DDL give no rows.
+    Columns: file_name, line_no, well_formed, fields, n_columns.  Both the
+    quarantine and the typed decoding can start from this, so a refresh
+    runs the expensive text parsing a single time.
     """
-    counts = _field_counts(header_columns(lines))
-    parsed = parsed_insert_lines(lines).join(counts, "file_name", "left")
+    counts = _field_counts(headers if headers is not None else header_columns(lines))
+    return parsed_insert_lines(lines).join(counts, "file_name", "left")
+
+
+def quarantine_parsed(parsed: DataFrame) -> DataFrame:
+    """Bad lines among already parsed insert lines (see :func:`quarantine`)."""
     count_ok = F.coalesce(
         F.forall("fields", lambda f: F.size(f) == F.col("n_columns")), F.lit(False)
     )
@@ -179,6 +183,16 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def quarantine(lines: DataFrame) -> DataFrame:
+    """Every insert line that cannot be loaded, with the reason.
+
+    'unparsable' when the line is not a complete, well-formed statement;
+    otherwise 'field_count' when some tuple's field count differs from its
+    file's header.  Good lines, comments and DDL give no rows.
+    """
+    return quarantine_parsed(parse_with_counts(lines))
+
+
 @dataclass(frozen=True)
 class DumpFile:
     file_name: str
@@ -216,18 +230,12 @@ def check_header(table: str, dump: DumpFile | None) -> None:
         raise DumpError(f"dump {dump.file_name!r} lacks required columns {missing}")
 
 
-def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
-    """Typed rows of one table from its dump's insert lines.
-
-    Fields map to the header's columns by position and are cast to
-    ``schema`` (by name; absent optional columns are null).  Lines that do
-    not parse, or whose tuples' field counts differ from the header, give no
-    rows (see :func:`quarantine`).  Every tuple is one row; repeats are kept.
-    """
+def decode_parsed(parsed: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
+    """Typed rows of one table from already parsed insert lines (see :func:`decode_table`)."""
     schema = schema or DUMP_SCHEMAS[table]
     n = len(dump.columns)
     good = (
-        parsed_insert_lines(lines.where(F.col("file_name") == dump.file_name))
+        parsed.where(F.col("file_name") == dump.file_name)
         .where(F.col("well_formed") & F.forall("fields", lambda f: F.size(f) == F.lit(n)))
         .select(F.explode("fields").alias("f"))
     )
@@ -242,6 +250,18 @@ def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructT
     return good.select(*out)
 
 
+def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
+    """Typed rows of one table from its dump's insert lines.
+
+    Fields map to the header's columns by position and are cast to
+    ``schema`` (by name; absent optional columns are null).  Lines that do
+    not parse, or whose tuples' field counts differ from the header, give no
+    rows (see :func:`quarantine`).  Every tuple is one row; repeats are kept.
+    """
+    parsed = parsed_insert_lines(lines.where(F.col("file_name") == dump.file_name))
+    return decode_parsed(parsed, table, dump, schema)
+
+
 def decode_dump_table(lines: DataFrame, table: str) -> DataFrame:
     """Choose ``table``'s dump file, check its header and decode it."""
     dump = choose_dump_files(lines).get(table)

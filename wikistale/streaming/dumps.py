@@ -22,15 +22,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 
 from ..sources.dumps import (
     DUMP_SCHEMAS,
     INSERT_PREFIX,
     DumpFile,
-    decode_table,
+    decode_parsed,
     header_columns,
     parsed_insert_lines,
+    quarantine_parsed,
     table_name_of,
 )
 from ..sources.tables import WIKI_TABLES
@@ -100,25 +102,20 @@ class DumpIngestStream:
         ready = candidates.where(F.col("file_name").isin(ready_files)).persist()
         waiting = candidates.where(~F.col("file_name").isin(ready_files)).select(*LINE_COLUMNS)
 
-        parsed = parsed_insert_lines(ready.select(*LINE_COLUMNS))
         counts = spark.createDataFrame(
             [(f, len(c)) for f, c in heads.items()], "file_name string, n_columns int"
         )
-        count_ok = F.coalesce(F.forall("fields", lambda f: F.size(f) == F.col("n_columns")), F.lit(False))
-        reasons = (
-            parsed.join(F.broadcast(counts), "file_name", "left")
-            .select(
-                "file_name",
-                "line_no",
-                F.when(~F.col("well_formed"), "unparsable").when(~count_ok, "field_count").alias("reason"),
-            )
-            .where(F.col("reason").isNotNull())
-            .withColumn("table_name", table_name_of("file_name"))
+        # Parse once per batch; the quarantine and every typed table read this.
+        parsed = (
+            parsed_insert_lines(ready.select(*LINE_COLUMNS))
+            .join(F.broadcast(counts), "file_name", "left")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        reasons = quarantine_parsed(parsed).withColumn("table_name", table_name_of("file_name"))
 
         for table in WIKI_TABLES:
             parts = [
-                decode_table(ready.select(*LINE_COLUMNS), table, DumpFile(f, cols))
+                decode_parsed(parsed, table, DumpFile(f, cols))
                 for f, cols in heads.items()
                 if _table_of(f) == table
             ]
@@ -129,6 +126,7 @@ class DumpIngestStream:
         self._write(ready.select("table_name", "line_no"), "handled", batch_id)
         self._write(waiting, "pending", batch_id)
         self._write(new_headers, "headers", batch_id)
+        parsed.unpersist()
         ready.unpersist()
         batch.unpersist()
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.times import instant_to_ntz, ntz_to_instant
-from ..operators.requests import answer_lookups, lookup_answers, LOOKUP_PATH
+from ..operators.requests import LOOKUP_PATH, answer_lookups, lookup_answers
+from ..session import reliable_checkpoint
 
 # How late a request may be logged after it was received and still count.
 LATE_LIMIT = "48 hours"
@@ -35,7 +36,8 @@ def stream_category_lookups(
 
     Copies of a request share their logged_at, so deduplication needs state
     only within the watermark on logged_at.  The answers side is the stored
-    most-outdated table reduced to one row per top category and broadcast.
+    most-outdated table reduced to one row per top category, checkpointed
+    once and broadcast into every micro-batch.
     The Parquet sink commits each micro-batch exactly once with the
     checkpoint, so restarts neither lose nor repeat answers.
     """
@@ -45,7 +47,10 @@ def stream_category_lookups(
         .withWatermark("_logged", LATE_LIMIT)
         .dropDuplicatesWithinWatermark(["request_id"])
     )
-    answered = answer_lookups(lookups, lookup_answers(most_outdated))
+    # The static side would be re-evaluated by every micro-batch; it is at
+    # most one row per top category, so it is computed and checkpointed once.
+    answers = reliable_checkpoint(lookup_answers(most_outdated))
+    answered = answer_lookups(lookups, answers)
     _run_available(answered.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
     return log.sparkSession.read.parquet(output)
 

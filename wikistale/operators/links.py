@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stamps import digit_score
+from ..session import bounded_broadcast
 from .skew import hot_key_sets, salted_join
 
 
@@ -97,9 +98,7 @@ def most_linked_titles(page: DataFrame, pagelinks: DataFrame, n: int = 100) -> D
     order = [F.desc("linking_pages"), F.asc("pl_namespace"), F.asc("pl_title")]
     head = _link_targets(pagelinks).orderBy(*order).limit(n)
     existing = _page_names(page).join(
-        F.broadcast(head.select("pl_namespace", "pl_title")) if n <= 100_000 else head.select("pl_namespace", "pl_title"),
-        ["pl_namespace", "pl_title"],
-        "left_semi",
+        bounded_broadcast(head.select("pl_namespace", "pl_title"), n), ["pl_namespace", "pl_title"], "left_semi"
     ).withColumn("target_exists", F.lit(True))
     return head.join(existing.distinct(), ["pl_namespace", "pl_title"], "left").select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

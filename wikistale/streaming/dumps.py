@@ -35,6 +35,7 @@ from ..sources.dumps import (
     quarantine_parsed,
     table_name_of,
 )
+from ..session import bounded_broadcast
 from ..sources.tables import WIKI_TABLES
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -108,7 +109,7 @@ class DumpIngestStream:
         # Parse once per batch; the quarantine and every typed table read this.
         parsed = (
             parsed_insert_lines(ready.select(*LINE_COLUMNS))
-            .join(F.broadcast(counts), "file_name", "left")
+            .join(bounded_broadcast(counts, len(heads)), "file_name", "left")
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         reasons = quarantine_parsed(parsed).withColumn("table_name", table_name_of("file_name"))

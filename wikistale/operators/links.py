@@ -141,10 +141,20 @@ def referenced_titles(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 
 
 def link_degree(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
-    """Distinct targets each page links to and distinct ids linking to it."""
-    pairs = pagelinks.select("pl_from", "pl_namespace", "pl_title").distinct()
-    out_deg = pairs.groupBy(F.col("pl_from").alias("page_id")).agg(F.count(F.lit(1)).alias("out_links"))
-    in_deg = pairs.groupBy("pl_namespace", "pl_title").agg(F.count("pl_from").alias("in_links"))
+    """Distinct targets each page links to and distinct ids linking to it.
+
+    Both degrees come from one scan: distinct (source, target) pairs are
+    counted per source and per target in a single grouping-sets
+    aggregation, then attached to the pages.
+    """
+    keys = ["pl_from", "pl_namespace", "pl_title"]
+    pairs = pagelinks.select(*keys).distinct()
+    counts = pairs.groupingSets([["pl_from"], ["pl_namespace", "pl_title"]], *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_set")
+    )
+    # grouping_id sets a bit for each key left out: 0b011 groups by source, 0b100 by target.
+    out_deg = counts.where(F.col("_set") == 3).select(F.col("pl_from").alias("page_id"), F.col("n").alias("out_links"))
+    in_deg = counts.where(F.col("_set") == 4).select("pl_namespace", "pl_title", F.col("n").alias("in_links"))
     pages = page.select(
         "page_id", F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")
     )

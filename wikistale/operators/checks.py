@@ -24,10 +24,11 @@ def base_table_checks(
 ) -> DataFrame:
     """Count violations of the rules the staleness job silently relies on.
 
-    One row per (table, check), always present, zero when clean.  Each count
-    is a single distributed aggregate (duplicate checks hash-partition on the
-    whole row; membership checks are anti joins), so nothing is gathered on
-    one task.
+    One row per (table, check), always present, zero when clean.  Each link
+    table is shuffled once by its whole row (copies per distinct row); the
+    duplicate count and the membership checks (anti joins on one row per key)
+    all start from that, so nothing is gathered on one task and each table is
+    scanned once.
     """
     page_ids = page.select(F.col("page_id").alias("_id")).where(F.col("_id").isNotNull())
     page_counts = page.agg(
@@ -43,17 +44,23 @@ def base_table_checks(
         "bad_stamp",
     )
 
-    def repeated_rows(table: str, df: DataFrame) -> DataFrame:
-        counts = df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))).alias("repeated_row"))
+    def row_counts(df: DataFrame) -> DataFrame:
+        """Each distinct row with its number of copies: the one shuffle a table's checks share."""
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def repeated_rows(table: str, rows: DataFrame) -> DataFrame:
+        counts = rows.agg((F.sum("_n") - F.count(F.lit(1))).alias("repeated_row"))
         return _violations(table, counts, ["repeated_row"])
 
-    def unknown(table: str, check: str, df: DataFrame, key: str, other: DataFrame) -> DataFrame:
+    def unknown(table: str, check: str, rows: DataFrame, key: str, other: DataFrame) -> DataFrame:
         # Rows are counted per key first, so a key holding many rows is one row in the anti join.
-        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        per_key = rows.groupBy(key).agg(F.sum("_n").alias("_n"))
         missing = per_key.join(other.distinct(), per_key[key] == other["_id"], "left_anti")
         counts = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(check))
         return _violations(table, counts, [check])
 
+    link_rows = row_counts(pagelinks)
+    member_rows = row_counts(categorylinks)
     titles = category.select(F.col("cat_title").alias("_id"))
     cat_counts = category.agg(
         (F.count(F.lit(1)) - F.count_distinct("cat_title")).alias("repeated_title"),
@@ -61,11 +68,11 @@ def base_table_checks(
     )
     parts = [
         _violations("page", page_counts, ["null_page_id", "repeated_page_id", "repeated_name", "bad_stamp"]),
-        repeated_rows("pagelinks", pagelinks),
-        unknown("pagelinks", "unknown_source", pagelinks.select("pl_from"), "pl_from", page_ids),
-        repeated_rows("categorylinks", categorylinks),
-        unknown("categorylinks", "unknown_member", categorylinks.select("cl_from"), "cl_from", page_ids),
-        unknown("categorylinks", "unknown_category", categorylinks.select("cl_to"), "cl_to", titles),
+        repeated_rows("pagelinks", link_rows),
+        unknown("pagelinks", "unknown_source", link_rows, "pl_from", page_ids),
+        repeated_rows("categorylinks", member_rows),
+        unknown("categorylinks", "unknown_member", member_rows, "cl_from", page_ids),
+        unknown("categorylinks", "unknown_category", member_rows, "cl_to", titles),
         _violations("category", cat_counts, ["repeated_title", "negative_counter"]),
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -68,5 +68,6 @@ def export_json_records(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     records = df.select(json_record(df.columns).alias("json"))
     if path is not None:
-        df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+        # A folder that already exists is refused rather than replaced.
+        df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
     return records

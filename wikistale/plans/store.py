@@ -4,8 +4,8 @@ Each run writes its tables under ``{root}/snapshots/{run_id}/{name}``.  Only
 when every write has succeeded does it append one small catalog file naming
 all of them; readers resolve a table name through the newest catalog entry.
 A failed or stopped run therefore leaves the previously published tables
-readable, and a re-run writes a fresh snapshot instead of appending to an old
-one.  Everything goes through Spark's writers, so the root can be any shared
+readable, and a re-run writes a fresh snapshot instead of appending to or
+replacing an old one.  Everything goes through Spark's writers, so the root can be any shared
 file system the cluster uses.
 """
 
@@ -42,9 +42,13 @@ class TableStore:
         return f"{self.root}/snapshots/{run_id}/{name}"
 
     def stage(self, run_id: str, name: str, df: DataFrame) -> str:
-        """Write ``df`` into this run's snapshot (replacing a partial earlier attempt)."""
+        """Write ``df`` into this run's snapshot folder.
+
+        Run ids are fresh for every attempt, so the folder is new; an existing
+        one is refused rather than replaced, and nothing published is touched.
+        """
         path = self.snapshot_path(run_id, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path
 
     def publish(self, run_id: str, paths: dict[str, str]) -> None:

@@ -68,6 +68,7 @@ class DumpIngestStream:
         return f"{self.root}/{name}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        # A replayed micro-batch rewrites only the folder this batch itself wrote.
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -73,6 +73,7 @@ def stream_request_counts(log: DataFrame, output: str, checkpoint: str) -> DataF
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
+        # A replayed micro-batch rewrites only the folder this batch itself wrote.
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     _run_available(counts.writeStream.outputMode("update").foreachBatch(write_updates), checkpoint)

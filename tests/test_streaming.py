@@ -39,13 +39,13 @@ def test_request_streams_equal_batch_across_restarts(spark, small, scratch):
     _stage_files(spark, landing, parts[:2])
     stream = lambda: streams.read_log_stream(spark, landing, log.schema, "*.parquet", files_per_batch=1)
     streams.stream_category_lookups(stream(), most, f"{scratch}/lookups", f"{scratch}/ck1")
-    streams.stream_request_counts(stream(), f"{scratch}/counts", f"{scratch}/ck2")
+    streams.stream_request_counts(stream(), f"{scratch}/counts", f"{scratch}/ck2", compact_every=1)
     _stage_files(spark, landing + "_tmp", parts)
     for name in sorted(os.listdir(landing + "_tmp"))[2:]:
         with open(os.path.join(landing + "_tmp", name), "rb") as src, open(os.path.join(landing, name), "wb") as dst:
             dst.write(src.read())
     answers = streams.stream_category_lookups(stream(), most, f"{scratch}/lookups", f"{scratch}/ck1")
-    counts = streams.stream_request_counts(stream(), f"{scratch}/counts", f"{scratch}/ck2")
+    counts = streams.stream_request_counts(stream(), f"{scratch}/counts", f"{scratch}/ck2", compact_every=1)
 
     batch = req.batch_category_lookups(log, most)
     assert Counter(map(tuple, answers.select(*batch.columns).collect())) == Counter(map(tuple, batch.collect()))
@@ -54,6 +54,7 @@ def test_request_streams_equal_batch_across_restarts(spark, small, scratch):
         .groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "path")
         .agg(F.count("*").alias("requests"))
     )
+    assert os.path.isdir(f"{scratch}/counts/snapshots")  # compaction ran
     got = {(r.window_start, r.path): r.requests for r in counts.collect()}
     assert got == {(r.window_start, r.path): r.requests for r in expected.collect()}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from ..functions.times import instant_to_ntz, ntz_to_instant
 from ..operators.requests import LOOKUP_PATH, answer_lookups, lookup_answers
@@ -55,14 +56,18 @@ def stream_category_lookups(
     return log.sparkSession.read.parquet(output)
 
 
-def stream_request_counts(log: DataFrame, output: str, checkpoint: str) -> DataFrame:
+def stream_request_counts(log: DataFrame, output: str, checkpoint: str, compact_every: int = 50) -> DataFrame:
     """Requests per path and hour of receipt, accepting lines up to two days late.
 
     Update mode emits every changed (hour, path) count at each micro-batch,
     including hours still open at the end of the input; each batch's updates
     are written to their own folder (rewritten if the batch is replayed), and
-    the current answer is the latest update per key.
+    the current answer is the latest update per key.  Every
+    ``compact_every`` batches the latest counts so far are also written as a
+    snapshot, so reading the answer touches one snapshot and at most that
+    many recent batch folders however long the stream has run.
     """
+    spark = log.sparkSession
     counts = (
         log.select("request_id", "path", ntz_to_instant(F.col("received_at")).alias("_received"))
         .withWatermark("_received", LATE_LIMIT)
@@ -73,14 +78,48 @@ def stream_request_counts(log: DataFrame, output: str, checkpoint: str) -> DataF
     )
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch rewrites only the folder this batch itself wrote.
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        # A replayed micro-batch rewrites only the folders this batch itself wrote.
+        batch.write.mode("overwrite").parquet(f"{output}/updates/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % compact_every == 0:
+            latest_counts(spark, output, upto=batch_id).write.mode("overwrite").parquet(
+                f"{output}/snapshots/upto={batch_id}"
+            )
 
     _run_available(counts.writeStream.outputMode("update").foreachBatch(write_updates), checkpoint)
-    return latest_counts(log.sparkSession, output)
+    return latest_counts(spark, output)
 
 
-def latest_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current count per (window_start, path) from the per-batch update folders."""
-    updates = spark.read.parquet(output)
-    return updates.groupBy("window_start", "path").agg(F.max_by("requests", "batch_id").alias("requests"))
+_COUNT_SCHEMA = "window_start timestamp_ntz, path string, requests bigint"
+
+
+def _read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def latest_counts(spark: SparkSession, output: str, upto: int | None = None) -> DataFrame:
+    """The current count per (window_start, path): newest snapshot plus later batch updates."""
+    snapshots = _read_parquet_or_empty(spark, f"{output}/snapshots", f"{_COUNT_SCHEMA}, upto bigint")
+    if upto is not None:
+        snapshots = snapshots.where(F.col("upto") < upto)
+    # One number per snapshot folder: the partition values, not the data.
+    newest = snapshots.agg(F.max("upto")).first()[0]
+    base = (
+        snapshots.where(F.col("upto") == newest).select("window_start", "path", "requests", F.col("upto").alias("batch_id"))
+        if newest is not None
+        else spark.createDataFrame([], f"{_COUNT_SCHEMA}, batch_id bigint")
+    )
+    updates = _read_parquet_or_empty(spark, f"{output}/updates", f"{_COUNT_SCHEMA}, batch_id bigint")
+    if newest is not None:
+        updates = updates.where(F.col("batch_id") > newest)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    return (
+        base.unionByName(updates)
+        .groupBy("window_start", "path")
+        .agg(F.max_by("requests", "batch_id").alias("requests"))
+    )

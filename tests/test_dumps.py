@@ -40,7 +40,7 @@ def _lines(spark, files):
 
 
 def test_awkward_values_decode_exactly(spark):
-    lines = _lines(spark, {"simplewiki-latest-page.sql": HEADER + INSERTS})
+    lines = _lines(spark, {"examplewiki-latest-page.sql": HEADER + INSERTS})
     got = dumps.decode_dump_table(lines, "page").orderBy("page_id").collect()
     assert [r.page_title for r in got] == EXPECTED_TITLES
     assert [r.page_id for r in got if r.page_touched is None] == [4]
@@ -50,7 +50,7 @@ def test_awkward_values_decode_exactly(spark):
 def test_packed_and_unpacked_copies_load_once(spark):
     lines = _lines(
         spark,
-        {"simplewiki-latest-page.sql": HEADER + INSERTS, "simplewiki-latest-page.sql.gz": HEADER + INSERTS},
+        {"examplewiki-latest-page.sql": HEADER + INSERTS, "examplewiki-latest-page.sql.gz": HEADER + INSERTS},
     )
     assert dumps.decode_dump_table(lines, "page").count() == 8
 
@@ -146,11 +146,11 @@ def test_quarantine_matches_brute_force_parser(spark, data_dir):
 
 def test_read_dump_files_plain_and_gzip(spark, scratch):
     text = "\n".join(HEADER + INSERTS) + "\n"
-    with open(os.path.join(scratch, "simplewiki-latest-page.sql"), "w", encoding="utf-8") as fh:
+    with open(os.path.join(scratch, "examplewiki-latest-page.sql"), "w", encoding="utf-8") as fh:
         fh.write(text)
     packed_dir = os.path.join(scratch, "packed")
     os.makedirs(packed_dir)
-    with gzip.open(os.path.join(packed_dir, "simplewiki-latest-page.sql.gz"), "wt", encoding="utf-8") as fh:
+    with gzip.open(os.path.join(packed_dir, "examplewiki-latest-page.sql.gz"), "wt", encoding="utf-8") as fh:
         fh.write(text)
     for folder in (scratch, packed_dir):
         lines = dumps.read_dump_files(spark, folder)

@@ -227,3 +227,24 @@ def _typed(field, schema_field):
 
 def _plain(v):
     return round(v, 9) if isinstance(v, float) else v
+
+
+def test_line_numbers_are_dense_across_many_splits(spark, scratch):
+    # A made-up dump large enough to be read as many input partitions.
+    n = 30000
+    path = os.path.join(scratch, "examplewiki-latest-pagelinks.sql")
+    with open(path, "w", encoding="utf-8") as fh:
+        for i in range(1, n + 1):
+            fh.write(f"-- line {i:06d} {'x' * (i % 17)}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = dumps.read_dump_files(spark, scratch)
+        raw = lines.select("line_no", "line")
+        splits = spark.read.text(path).rdd.getNumPartitions()
+        rows = sorted(raw.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 5
+    assert [r.line_no for r in rows] == list(range(1, n + 1))
+    assert all(r.line.startswith(f"-- line {r.line_no:06d} ") for r in rows)

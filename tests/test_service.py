@@ -79,3 +79,10 @@ def test_json_records_round_trip(spark, views, scratch):
 def test_json_writes_nulls(spark):
     df = spark.createDataFrame([(1, None)], "a bigint, b string")
     assert json.loads(df.select(service.json_record(["a", "b"]).alias("j")).first().j) == {"a": 1, "b": None}
+
+
+def test_named_parameters_are_values(spark, views):
+    sql = "select cat_title from category where cat_title = :title"
+    assert [r.cat_title for r in service.select(spark, sql, args={"title": "Big"}).collect()] == ["Big"]
+    # A made-up injection attempt stays a plain value.
+    assert service.select(spark, sql, args={"title": "x' or '1'='1"}).count() == 0

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
-from . import quality, simhash
+from . import packing, quality, simhash, token_files
+from .storage import new_folder
+
+# Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -16,3 +26,15 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Judge every document by fixed limits and by distance from its language and source."""
     return quality.judge(read_table(spark, location, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Write every document's token ids to compressed files and report on each document as read back from them."""
+    folder = new_folder(spark, "token_files")
+    token_files.write_token_files(read_table(spark, location, "documents"), folder, _tokenizer(), END_ID)
+    return token_files.read_token_files(spark, folder).drop("ids")
+
+
+def packed_windows(spark: SparkSession, location: str) -> DataFrame:
+    """Pack all documents into windows of 4,096 tokens that each hold every source in proportion."""
+    return packing.pack(read_table(spark, location, "documents"), _tokenizer(), END_ID)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import packing, quality, simhash, token_files
+from . import packing, quality, simhash, token_files, toxicity
 from .storage import new_folder
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -18,6 +19,24 @@ def _tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def _fold(n: int) -> Column:
+    """A document's fold from 0 to n - 1, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % n, F.lit(-1))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the ids is held out from training."""
+    docs, held_out = read_table(spark, location, "documents"), _fold(4) == 2
+    model = toxicity.train(docs, read_table(spark, location, "labels"), ~held_out)
+    scored = toxicity.with_score(docs.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Group every document with its near copies by SimHash."""
     return simhash.near_duplicates(read_table(spark, location, "documents"))

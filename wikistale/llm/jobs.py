@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import packing, quality, simhash, token_files, toxicity
+from . import packing, ppm, quality, simhash, token_files, toxicity
 from .storage import new_folder
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -37,6 +37,13 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Score every document with a byte model of the corpus; a tenth of the ids is held out from training."""
+    held_out = _fold(10) == 0
+    scores = ppm.score(read_table(spark, location, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Group every document with its near copies by SimHash."""
     return simhash.near_duplicates(read_table(spark, location, "documents"))

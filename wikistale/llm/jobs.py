@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import packing, ppm, quality, simhash, token_files, toxicity
+from . import leaks, packing, ppm, quality, simhash, token_files, toxicity
 from .storage import new_folder
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -44,6 +44,12 @@ def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """List the benchmark items found in each document, with the place and the similarity of the passage."""
+    found = leaks.with_leaks(read_table(spark, location, "documents"), read_table(spark, location, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Group every document with its near copies by SimHash."""
     return simhash.near_duplicates(read_table(spark, location, "documents"))

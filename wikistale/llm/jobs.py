@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import leaks, packing, ppm, quality, simhash, token_files, toxicity
+from . import leaks, packing, ppm, quality, simhash, token_files, toxicity, wrappers
 from .storage import new_folder
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -60,6 +60,13 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     return quality.judge(read_table(spark, location, "documents"))
 
 
+def main_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Extract the main text of every web page with a wrapper learned for its host."""
+    pages = wrappers.with_main_text(read_table(spark, location, "pages"))
+    text = F.col("main_text").alias("text")
+    return pages.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
+
+
 def stored_token_ids(spark: SparkSession, location: str) -> DataFrame:
     """Write every document's token ids to compressed files and report on each document as read back from them."""
     folder = new_folder(spark, "token_files")

@@ -57,7 +57,7 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Judge every document by fixed limits and by distance from its language and source."""
-    return quality.judge(read_table(spark, location, "documents"))
+    return quality.judge(read_table(spark, location, "documents")).select("row.*", "*").drop("row")
 
 
 def main_texts(spark: SparkSession, location: str) -> DataFrame:

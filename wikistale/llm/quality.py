@@ -9,7 +9,9 @@ rejected.  Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import written
@@ -26,12 +28,12 @@ FEATURES = {"size": 0.5, "word_length": 0.05, "symbols": 0.05, "repeats": 0.2, "
 _N = len(FEATURES)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` with the counts that the rules use; null texts have no words."""
+def text_statistics(docs: DataFrame, keep: Collection[str]) -> DataFrame:
+    """``docs`` (its columns as ``row``) with the counts that the rules use; null texts have no words."""
     text = F.coalesce("text", F.lit(""))
     trimmed = F.trim(text, F.lit(" \t\n\x0b\f\r"))
     words = docs.select(
-        "doc_id",
+        F.struct(*[c for c in docs.columns if c in keep]).alias("row"),
         "lang",
         "source",
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE + "+")).alias("words"),
@@ -43,7 +45,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "(w, i) -> xxhash64(w, words[i + 1], words[i + 2], words[i + 3], words[i + 4])) END"
     )
     hashed = words.select(
-        "doc_id",
+        "row",
         "lang",
         "source",
         F.size("words").cast("long").alias("n_words"),
@@ -149,8 +151,8 @@ def _grouped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("own", own).join(written(groups, "groups"), "own", "left").drop("own")
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, its counts, ``base_failed``, ``distance`` and ``kept``.
+def judge(docs: DataFrame, keep: Collection[str] = ("doc_id",)) -> DataFrame:
+    """One row per document: ``row`` with the columns to ``keep``, its counts, ``base_failed``, ``distance``, ``kept``.
 
     A text fails the base rules with fewer than ten words, or with more than 20%
     of its words in repeated five-word windows.  Of the others, outliers of their
@@ -165,13 +167,13 @@ def judge(docs: DataFrame) -> DataFrame:
     short["repeats"] = F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + 20))
     short["lines"] = F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 4))
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
-    rows = written(text_statistics(docs).withColumns(short).withColumn("base_failed", failed), "text_statistics")
+    rows = written(text_statistics(docs, keep).withColumns(short).withColumn("base_failed", failed), "text_statistics")
     passed = _grouped(rows.where("NOT base_failed"))
     passed = written(passed, "features")
     judged = _with_distance(passed, robust_estimates(passed.select("group", *FEATURES))).drop("group")
     all_rows = judged.unionByName(rows.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     return all_rows.select(
-        "doc_id",
+        "row",
         "n_words",
         "word_chars",
         "n_symbols",

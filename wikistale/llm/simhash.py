@@ -19,11 +19,12 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
 from .components import connected_components
+from .storage import written
 from .words import blocks, split_words
 
 BITS = 64
@@ -51,17 +52,25 @@ def text_fingerprints(texts: list[bytes], shingle: int = 3) -> np.ndarray:
     return out
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row; null texts count as empty."""
+def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``docs``, written once, with ``bits`` (the fingerprint as a signed long) and ``row`` (a number for each row).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Null texts count as empty.
+    """
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part, texts in blocks(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(text_fingerprints(texts, shingle).view(np.int64))], ["doc_id", "bits"]
-                )
+            prints = [np.zeros(0, np.uint64)]
+            for _, texts in blocks(pa.RecordBatch.from_arrays([batch], ["text"])):
+                prints.append(text_fingerprints(texts, shingle))
+            bits, rows = np.concatenate(prints).view(np.int64), np.arange(row, row + len(batch))
+            row += len(batch)
+            yield pa.StructArray.from_arrays([pa.array(bits), pa.array(rows)], ["bits", "row"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    found = F.arrow_udf(run, "struct<bits: bigint, row: bigint>")(F.col("text").cast("string"))
+    plain = docs.drop("bits", "row")
+    return written(plain.withColumn("__print", found).select(*plain.columns, "__print.*"), "fingerprints")
 
 
 def _bit_counts(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -196,6 +205,16 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _roots(prints: DataFrame, distance: int) -> DataFrame:
+    """``(bits, root)``: each distinct fingerprint with the smallest one that it reaches over links."""
+    distinct = written(prints.select("bits").distinct(), "distinct_fingerprints")
+    edges = links(distinct.select(F.col("bits").alias("doc_id"), "bits"), distance)
+    groups = connected_components(edges).toDF("bits", "component")
+    return written(
+        distinct.join(groups, "bits", "left").select("bits", F.coalesce("component", "bits").alias("root")), "roots"
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
@@ -206,12 +225,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     doc_id get a fingerprint and, if alone, a null component.  An empty table
     gives an empty result.
     """
-    prints = reliable_checkpoint(fingerprints(docs, shingle))
-    first = reliable_checkpoint(prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "bits"))
-    groups = connected_components(links(first.where("doc_id IS NOT NULL"), distance))
-    named = first.join(groups, first["doc_id"] == groups["node"], "left").select(
-        "bits", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    prints = with_fingerprints(docs.select("doc_id", "text"), shingle).select("doc_id", "bits")
+    smallest = prints.groupBy("bits").agg(F.min("doc_id").alias("doc_id")).join(_roots(prints, distance), "bits")
+    lowest = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = smallest.join(lowest, "root").select("bits", "component_id")
     return prints.join(named, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def representatives(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest doc_id.
+
+    Rows with a null doc_id stay only where no other row of the group has one.
+    Of repeated rows one stays.  Columns named ``bits`` or ``row`` are left out.
+    """
+    prints = with_fingerprints(docs, shingle)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = prints.groupBy("bits").agg(F.min(place).alias("place")).join(_roots(prints, distance), "bits")
+    staying = first.groupBy("root").agg(F.min("place").alias("place")).select("place.row")
+    return prints.join(staying, "row", "left_semi").drop("bits", "row")

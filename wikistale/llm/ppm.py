@@ -33,7 +33,9 @@ ORDER = 6
 ENTRIES = 1 << 20
 START, END = b"\x0b", b"\n"
 # Distinct contexts that a task gathers before it passes them on.
-GATHERED = 2_000_000
+GATHERED = 1_000_000
+# Bytes of text handled at a time; each takes about a hundred bytes of memory meanwhile.
+BLOCK = 1 << 20
 UNSEEN = -np.log10(256)
 # A context's number has its length above its bytes.
 _TAG = np.uint64(8 * ORDER)
@@ -75,7 +77,7 @@ def gather(docs: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([kinds, pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
 
         for batch in batches:
-            for _, texts in blocks(batch):
+            for _, texts in blocks(batch, size=BLOCK):
                 texts = [normal(t) for t in texts]
                 held[0].append(np.unique(contexts(texts)[0], return_counts=True))
                 held[1].append(np.unique(split_words(texts, False).hashes(), return_counts=True))
@@ -197,7 +199,7 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (trie, common), row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for some, texts in blocks(batch):
+            for some, texts in blocks(batch, size=BLOCK):
                 texts = [normal(t) for t in texts]
                 keys, stops = contexts(texts)
                 logs = np.add.reduceat(trie.log_probabilities(keys).astype(float), np.append(0, stops[:-1]))

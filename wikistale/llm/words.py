@@ -82,15 +82,15 @@ def split_words(texts: list[bytes], lower: bool = True) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, bounds))
 
 
-def blocks(batch: pa.RecordBatch, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of a batch holding about ``BLOCK_BYTES`` of text each, with their texts as UTF-8 (null: empty)."""
+def blocks(batch: pa.RecordBatch, text: str = "text", size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of a batch holding about ``size`` bytes of text each, with their texts as UTF-8 (null: empty)."""
     column = batch.column(batch.schema.get_field_index(text))
     sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes)
     at = 0
     while at < len(sizes):
         done = total[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(total, done + BLOCK_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(total, done + size, "right")))
         part = batch.slice(at, to - at)
         cells = column.slice(at, to - at).cast(pa.large_binary())
         yield part, pc.fill_null(cells, b"").to_pylist()

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The classifier is fitted on at most so many toxic and about so many unlabelled texts of at most so many bytes.
-TOXIC, UNLABELLED, SAMPLE_BYTES = 8000, 16000, 50_000
+TOXIC, UNLABELLED, SAMPLE_BYTES = 4000, 8000, 20_000
 BUCKETS = 1 << 22
 # Lengths of the stems, and the shares of a text's words that make a feature a frequent one.
 STEMS = (4, 5, 6, 7)
@@ -109,18 +109,17 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     if not toxic or not unlabelled or not prior:
         return Classifier({}, -30.0)
     sets, n = [*toxic, *unlabelled], len(toxic)
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    features = np.concatenate(sets)
-    among_toxic = np.bincount(features[rows < n], minlength=BUCKETS)
-    among_all = np.bincount(features[rows >= n], minlength=BUCKETS)
+    among_toxic, among_all = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for k, features in enumerate(sets):
+        (among_toxic if k < n else among_all)[features] += 1
     # One text more among the unlabelled keeps features seen in a few toxic texts from looking certain.
     likely = prior * (among_toxic / n) >= PRECISION * (among_all + 1) / (len(unlabelled) + 1)
     by_chance = n * (among_all + 1) / (len(unlabelled) + 1)
     used = np.flatnonzero(likely & (among_toxic >= 1 + by_chance + DEVIATIONS * np.sqrt(by_chance)))
     at = np.full(BUCKETS, -1, np.int32)
     at[used] = np.arange(len(used))
-    keep = at[features] >= 0
-    rows, columns = rows[keep], at[features[keep]]
+    kept = [at[features][at[features] >= 0] for features in sets]
+    rows, columns = np.repeat(np.arange(len(sets)), [len(k) for k in kept]), np.concatenate(kept)
     weights, bias = np.zeros(len(used)), -2.0
     moment, scale = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     share = np.where(np.arange(len(sets)) < n, prior / n, 1 / len(unlabelled))
@@ -154,19 +153,16 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> Cl
     toxic = own.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXIC).select("doc_id", "toxic")
     rows = docs.where(learn & (F.octet_length("text") <= SAMPLE_BYTES)).select("doc_id", "text")
     share = UNLABELLED / max(1, docs.count())
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit(int(min(1, share) * (1 << 30)))
-    # At most TOXIC ids are broadcast.
-    some = rows.join(F.broadcast(toxic), "doc_id", "left").withColumn("drawn", drawn).where("drawn OR toxic = 1")
 
     @F.udf("binary", useArrow=False)
     def features(text: str) -> bytes:
         return text_features(text.encode()).tobytes()
 
-    found = some.select("toxic", "drawn", features("text").alias("features")).limit(2 * (TOXIC + UNLABELLED)).collect()
-    sets = [np.frombuffer(r["features"], np.int32) for r in found]
-    return fit(
-        [s for s, r in zip(sets, found) if r["toxic"]], [s for s, r in zip(sets, found) if r["drawn"]], prior
-    )
+    # At most TOXIC ids are broadcast, and one text for each comes back, however often the id occurs.
+    named = rows.join(F.broadcast(toxic), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    drawn = rows.where(F.rand(7) < share)
+    sets = [[np.frombuffer(r[0], np.int32) for r in some.select(features("text")).toLocalIterator()] for some in (named, drawn)]
+    return fit(*sets, prior)
 
 
 def with_score(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -31,7 +31,7 @@ from .words import blocks
 
 ENTRY = np.dtype([("end", "<u8"), ("doc_id", "<i8"), ("has_id", "u1"), ("n_ids", "<u4")])
 FOOTER = "<QB32s"
-# Texts that the dictionary is trained on: so many, each of at most so many characters.
+# Texts that the dictionary is trained on: about so many, each of at most so many characters.
 SAMPLE, SAMPLE_CHARS = 2000, 8000
 DICTIONARY_BYTES = 64 << 10
 SHARDS = "shard int, file string, documents long, n_ids long"
@@ -67,8 +67,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     definition = shared_definition(spark, tokenizer)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     words = encoder(definition.value, end_id)
-    some = docs.where(F.length("text").between(1, SAMPLE_CHARS)).withColumn("at", F.xxhash64("doc_id", "text"))
-    texts = [r["text"].encode() for r in some.orderBy("at").limit(SAMPLE).select("text").collect()]
+    some = docs.where(F.length("text").between(1, SAMPLE_CHARS) & (F.rand(7) < SAMPLE / max(1, docs.count())))
+    texts = [r["text"].encode() for r in some.select("text").collect()]
     width = 2 if max(words.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     dictionary = train_dictionary([narrow(words.encode(t), width) for t in texts])
     digest = hashlib.sha256(dictionary).digest()

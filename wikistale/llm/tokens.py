@@ -9,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# Words kept per Python worker, and the longest one kept: about 200 MB at most.
-WORDS = 1_000_000
+# Words kept per Python worker, and the longest one kept: about 100 MB at most.
+WORDS = 400_000
 LONGEST = 64
 # Latin letters, then perhaps punctuation other than an apostrophe.
 PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")

@@ -40,7 +40,7 @@ STEPS, RATE, SHRINK, CERTAIN = 400, 0.1, 1e-4, 5.0
 # Texts with at least this score count as toxic.
 THRESHOLD = 0.3
 # Words remembered per task while scoring.
-WORDS = 1_000_000
+WORDS = 400_000
 
 _PLAIN = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),

@@ -105,7 +105,8 @@ def test_decoder_matches_brute_force_parser(spark, data_dir):
         lines = read_table(spark, os.path.join(data_dir, scale), "dump_lines")
         chosen = dumps.choose_dump_files(lines)
         rows = lines.collect()
-        for table, dump in chosen.items():
+        for table, (dump, *others) in chosen.items():
+            assert not others
             if table not in dumps.DUMP_SCHEMAS:
                 continue
             expected = Counter()
@@ -248,3 +249,20 @@ def test_line_numbers_are_dense_across_many_splits(spark, scratch):
     assert splits > 5
     assert [r.line_no for r in rows] == list(range(1, n + 1))
     assert all(r.line.startswith(f"-- line {r.line_no:06d} ") for r in rows)
+
+
+def test_every_distinct_dump_of_a_table_is_loaded(spark):
+    # Made-up dumps: two months of one table, the first both packed and unpacked, with different column orders.
+    def dump(name, columns, values):
+        head = ["CREATE TABLE `category` (", *[f"  `{c}` {kind}," for c, kind in columns], ") ENGINE=InnoDB;"]
+        return [(name, n, line) for n, line in enumerate([*head, f"INSERT INTO `category` VALUES {values};"], 1)]
+
+    columns = [("cat_id", "int(10)"), ("cat_title", "varbinary(255)"), ("cat_pages", "int(11)")]
+    rows = [
+        *dump("wiki-1-category.sql", columns, "(1,'A',5)"),
+        *dump("wiki-1-category.sql.gz", columns, "(1,'A',5)"),
+        *dump("wiki-2-category.sql.gz", [columns[1], columns[0], columns[2]], "('B',2,7)"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    found = dumps.decode_dump_table(lines, "category").select("cat_id", "cat_title", "cat_pages").collect()
+    assert sorted(map(tuple, found)) == [(1, "A", 5), (2, "B", 7)]

@@ -6,8 +6,7 @@ from wikistale.operators import skew
 from wikistale.operators.skew import hot_key_sets, salted_join
 
 
-def test_salted_join_equals_plain_join_on_skewed_keys(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
+def test_salted_join_equals_plain_join_on_skewed_keys(spark):
     # Made-up facts: key 7 holds 40% of the rows, key 8 a tenth, the rest spread out.
     facts = spark.range(5000).select(
         F.when(F.col("id") % 5 < 2, 7).when(F.col("id") % 10 == 2, 8).otherwise(F.col("id") % 97 + 100).alias("k"),
@@ -25,13 +24,13 @@ def test_salted_join_equals_plain_join_on_skewed_keys(spark, monkeypatch):
     assert spread > 1
 
 
-def test_small_tables_are_not_salted(spark):
+def test_hot_keys_are_found_at_any_table_size(spark):
     facts = spark.range(100).select(F.lit(1).alias("k"))
-    assert hot_key_sets(facts, [["k"]], share=0.01) == [[]]
+    assert len(hot_key_sets(facts, [["k"]], share=0.01)[0]) == 1
+    assert hot_key_sets(facts.limit(0), [["k"], ["k"]], share=0.01) == [[], []]
 
 
-def test_no_hot_keys_is_the_plain_join(spark, monkeypatch):
-    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
+def test_no_hot_keys_is_the_plain_join(spark):
     facts = spark.range(100).select(F.col("id").alias("k"))
     dim = spark.range(50).select(F.col("id").alias("dk"))
     assert hot_key_sets(facts, [["k"]], share=0.5) == [[]]
@@ -53,7 +52,10 @@ def test_staleness_and_link_jobs_agree_with_and_without_salting(spark, small, mo
             Counter(map(tuple, links.outdated_links(t.page, t.pagelinks).collect())),
         )
 
-    plain = run()
-    monkeypatch.setattr(skew, "SALT_MIN_ROWS", 0)
     assert hot_key_sets(t.pagelinks, [["pl_namespace", "pl_title"]])[0]
-    assert run() == plain
+    salted = run()
+    for module in (links, staleness):
+        for name, none in (("hot_key_sets", lambda rows, sets, *_: [[] for _ in sets]), ("hot_keys", lambda *_: [])):
+            if hasattr(module, name):
+                monkeypatch.setattr(module, name, none)
+    assert run() == salted

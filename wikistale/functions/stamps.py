@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STAMP_FORMAT = "yyyyMMddHHmmss"
-_FOURTEEN_DIGITS = r"^[0-9]{14}$"
-_DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+_FOURTEEN_DIGITS = r"^[0-9]{14}\z"
+_DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

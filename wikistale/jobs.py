@@ -372,9 +372,17 @@ def request_latency_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return requests.request_latency_quantiles(_requests(spark, location))
 
 
+def _one_table(location: str, name: str) -> str:
+    """A path that a stream can read whether the table is one file or a folder of them.
+
+    A stream refuses the path of a single file, but not a pattern that only matches it.
+    """
+    return f"{location.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_category_lookups(spark: SparkSession, location: str) -> DataFrame:
     schema = _requests(spark, location).schema
-    log = request_streams.read_log_stream(spark, location, schema, glob="api_requests.parquet")
+    log = request_streams.read_log_stream(spark, _one_table(location, "api_requests"), schema)
     folder = _stream_dir(spark, "category_lookups", location)
     return request_streams.stream_category_lookups(
         log, _most_outdated(_tables(spark, location)), f"{folder}/out", f"{folder}/checkpoint"
@@ -383,7 +391,7 @@ def stream_category_lookups(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_request_counts(spark: SparkSession, location: str) -> DataFrame:
     schema = _requests(spark, location).schema
-    log = request_streams.read_log_stream(spark, location, schema, glob="api_requests.parquet")
+    log = request_streams.read_log_stream(spark, _one_table(location, "api_requests"), schema)
     folder = _stream_dir(spark, "request_counts", location)
     return request_streams.stream_request_counts(log, f"{folder}/out", f"{folder}/checkpoint")
 
@@ -434,6 +442,6 @@ def stream_dump_ingest(spark: SparkSession, location: str) -> DataFrame:
     from .streaming import dumps as dump_streams
 
     schema = _dump_lines(spark, location).schema
-    lines = spark.readStream.schema(schema).option("pathGlobFilter", "dump_lines.parquet").parquet(location)
+    lines = spark.readStream.schema(schema).parquet(_one_table(location, "dump_lines"))
     folder = _stream_dir(spark, "dump_ingest", location)
     return dump_streams.stream_dump_ingest(lines, f"{folder}/out", f"{folder}/checkpoint")

@@ -49,7 +49,7 @@ def base_table_checks(
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
     def repeated_rows(table: str, rows: DataFrame) -> DataFrame:
-        counts = rows.agg((F.sum("_n") - F.count(F.lit(1))).alias("repeated_row"))
+        counts = rows.agg((F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_row"))
         return _violations(table, counts, ["repeated_row"])
 
     def unknown(table: str, check: str, rows: DataFrame, key: str, other: DataFrame) -> DataFrame:

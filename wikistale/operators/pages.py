@@ -72,7 +72,7 @@ def page_stamp_validation(page: DataFrame, snapshot: str = SNAPSHOT_STAMP) -> Da
     s = F.col("page_touched")
     problem = (
         F.when(s.isNull(), "null")
-        .when(~s.rlike(r"^[0-9]{14}$"), "malformed")
+        .when(~s.rlike(r"^[0-9]{14}\z"), "malformed")
         .when(~is_valid_stamp(s), "invalid")
         .when(s > F.lit(snapshot), "future")
     )

@@ -24,13 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import MAX_BROADCAST_ROWS
-
 DEFAULT_HOT_SHARE = 0.001
 DEFAULT_BUCKETS = 64
-# Below this many rows even a key holding all of them fits one task
-# comfortably, so hot keys are not looked for and joins stay plain.
-SALT_MIN_ROWS = 5_000_000
+# Frequent keys that a task keeps count of.
+TRACKED = 10_000
 
 
 def key_hash(columns: list[str]) -> Column:
@@ -40,30 +37,15 @@ def key_hash(columns: list[str]) -> Column:
 def hot_key_sets(rows: DataFrame, key_sets: list[list[str]], share: float = DEFAULT_HOT_SHARE) -> list[list[int]]:
     """For each key set, the hashes of keys holding at least ``share`` of ``rows``.
 
-    All key sets are counted in one map-side-combined aggregation over their
-    key hashes (one scan); the row total comes from a plain count, which a
-    Parquet scan answers from file metadata.  At most ``1 / share`` hashes
-    per set qualify, so they are brought back once, a few kilobytes at most.
-    Tables smaller than :data:`SALT_MIN_ROWS` report no hot keys.
+    One scan keeps a sketch of :data:`TRACKED` frequent hashes per key set and
+    task.  Its counts are approximate, which is harmless: salting a key that is
+    not hot changes no result.  At most ``1 / share`` hashes per set come back.
     """
-    total = rows.count()
-    if total < SALT_MIN_ROWS:
-        return [[] for _ in key_sets]
-    hashed = rows.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("s"), key_hash(keys).alias("h")) for i, keys in enumerate(key_sets)])
-        ).alias("k")
-    )
-    counts = (
-        hashed.groupBy(F.col("k.s").alias("s"), F.col("k.h").alias("h"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= F.lit(total * share))
-    )
-    limit = len(key_sets) * int(1 / share)
-    found = counts.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise AssertionError("more hot keys than the share allows")
-    return [sorted(r["h"] for r in found if r["s"] == i) for i in range(len(key_sets))]
+    least = rows.count() * share
+    hashed = rows.select(*[key_hash(keys).alias(f"k{i}") for i, keys in enumerate(key_sets)])
+    top = min(TRACKED, int(1 / share))
+    found = hashed.agg(*[F.expr(f"approx_top_k(k{i}, {top}, {TRACKED})") for i in range(len(key_sets))]).first()
+    return [sorted(r["item"] for r in some or [] if r["count"] >= max(1, least)) for some in found]
 
 
 def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_HOT_SHARE) -> list[int]:
@@ -93,7 +75,7 @@ def salted_join(
     ftypes, dtypes = dict(facts.dtypes), dict(dim.dtypes)
     if [ftypes[c] for c in fact_keys] != [dtypes[c] for c in dim_keys]:
         raise ValueError("join keys differ in type; cast them first")
-    if not hot or len(hot) > MAX_BROADCAST_ROWS:
+    if not hot:
         return facts.join(dim, _cond(fact_keys, dim_keys, extra), "inner")
     fact_hot = key_hash(fact_keys).isin(hot)
     salt = F.when(fact_hot, F.pmod(F.xxhash64(*facts.columns), F.lit(buckets))).otherwise(F.lit(0))

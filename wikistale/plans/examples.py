@@ -18,9 +18,9 @@ where page_namespace in (0, 14) and page_len between 1000 and 50000 and page_tit
 
 # Outer join: every category with its membership rows, also categories without members.
 SQL_OUTER_JOIN = """
-select c.cat_id, c.cat_title, count(cl.cl_from) as membership_rows
-from category c left join categorylinks cl on cl.cl_to = c.cat_title
-group by c.cat_id, c.cat_title
+select c.cat_id, c.cat_title, coalesce(cl.members, 0) as membership_rows
+from category c
+left join (select cl_to, count(cl_from) as members from categorylinks group by cl_to) cl on cl.cl_to = c.cat_title
 """
 
 # Range join: pages whose size lies between their namespace's smallest and mean size.
@@ -37,7 +37,8 @@ SQL_SEMI_ANTI = """
 select page_id from page p
 where page_namespace = 0
   and exists (select 1 from categorylinks cl where cl.cl_from = p.page_id)
-  and not exists (select 1 from pagelinks pl where pl.pl_namespace = p.page_namespace and pl.pl_title = p.page_title)
+  and not exists (select 1 from (select pl_namespace, pl_title, count(*) as links from pagelinks group by pl_namespace, pl_title) pl
+                  where pl.pl_namespace = p.page_namespace and pl.pl_title = p.page_title)
 """
 
 # Scalar subquery: categories whose stored counter is above the mean counter.

@@ -13,13 +13,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from ..schema import MOST_OUTDATED_TABLE, OUTDATED_SCHEMA
 from ..session import new_run_id, reliable_checkpoint
 from ..sources.dumps import (
     DUMP_SCHEMAS,
-    check_header,
+    check_headers,
     choose_dump_files,
     decode_parsed,
     decode_table,
@@ -37,8 +39,11 @@ def decode_base_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """The four typed base tables decoded from dump lines, after checking every header."""
     chosen = choose_dump_files(lines)
     for table in WIKI_TABLES:
-        check_header(table, chosen.get(table))
-    return {table: decode_table(lines, table, chosen[table]) for table in WIKI_TABLES}
+        check_headers(table, chosen.get(table))
+    return {
+        table: reduce(DataFrame.unionByName, [decode_table(lines, table, dump) for dump in chosen[table]])
+        for table in WIKI_TABLES
+    }
 
 
 def full_refresh(lines: DataFrame, store: TableStore, k: int = 10, run_id: str | None = None) -> DataFrame:
@@ -51,10 +56,13 @@ def full_refresh(lines: DataFrame, store: TableStore, k: int = 10, run_id: str |
     run_id = run_id or new_run_id()
     chosen = choose_dump_files(lines)
     for table in WIKI_TABLES:
-        check_header(table, chosen.get(table))
+        check_headers(table, chosen.get(table))
     parsed = reliable_checkpoint(parse_with_counts(lines))
     paths = {
-        table: store.stage(run_id, table, decode_parsed(parsed, table, chosen[table])) for table in WIKI_TABLES
+        table: store.stage(
+            run_id, table, reduce(DataFrame.unionByName, [decode_parsed(parsed, table, dump) for dump in chosen[table]])
+        )
+        for table in WIKI_TABLES
     }
     paths[QUARANTINE_TABLE] = store.stage(run_id, QUARANTINE_TABLE, quarantine_parsed(parsed))
     written = WikiTables(

@@ -14,6 +14,7 @@ columns the jobs need are present.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,35 +200,40 @@ class DumpFile:
     columns: tuple[str, ...]
 
 
-def choose_dump_files(lines: DataFrame) -> dict[str, DumpFile]:
-    """One file per table, with its header columns (small metadata on the driver).
+def choose_dump_files(lines: DataFrame) -> dict[str, list[DumpFile]]:
+    """The dumps of each table, with their header columns (small metadata on the driver).
 
-    Packed and unpacked copies of one dump are identical; the packed copy is
-    read and the other ignored, so no row is loaded twice.
+    Packed and unpacked copies of one dump, which differ in their name by
+    ``.gz``, are identical; the packed copy is read and the other ignored, so
+    no row is loaded twice.
     """
     inv = dump_inventory(lines).select("file_name", "table_name", "packed")
     heads = header_columns(lines).groupBy("file_name").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols")
     )
     rows = inv.join(heads, "file_name", "left").collect()
-    chosen: dict[str, DumpFile] = {}
+    chosen: dict[str, list[DumpFile]] = {}
+    seen: set[str] = set()
     for r in sorted(rows, key=lambda r: (r["table_name"], not r["packed"], r["file_name"])):
-        if r["table_name"] in chosen:
+        name = r["file_name"].removesuffix(".gz")
+        if name in seen:
             continue
+        seen.add(name)
         cols = tuple(c["column_name"] for c in (r["cols"] or []))
-        chosen[r["table_name"]] = DumpFile(r["file_name"], cols)
+        chosen.setdefault(r["table_name"], []).append(DumpFile(r["file_name"], cols))
     return chosen
 
 
-def check_header(table: str, dump: DumpFile | None) -> None:
-    """Raise when a table's dump is missing or its header lacks a required column."""
-    if dump is None:
+def check_headers(table: str, dumps: list[DumpFile] | None) -> None:
+    """Raise when a table has no dump, or one whose header lacks a required column."""
+    if not dumps:
         raise DumpError(f"no dump file for table {table!r}")
-    if not dump.columns:
-        raise DumpError(f"dump {dump.file_name!r} has no CREATE TABLE header")
-    missing = [c for c in REQUIRED_COLUMNS[table] if c not in dump.columns]
-    if missing:
-        raise DumpError(f"dump {dump.file_name!r} lacks required columns {missing}")
+    for dump in dumps:
+        if not dump.columns:
+            raise DumpError(f"dump {dump.file_name!r} has no CREATE TABLE header")
+        missing = [c for c in REQUIRED_COLUMNS[table] if c not in dump.columns]
+        if missing:
+            raise DumpError(f"dump {dump.file_name!r} lacks required columns {missing}")
 
 
 def decode_parsed(parsed: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
@@ -263,10 +269,10 @@ def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructT
 
 
 def decode_dump_table(lines: DataFrame, table: str) -> DataFrame:
-    """Choose ``table``'s dump file, check its header and decode it."""
-    dump = choose_dump_files(lines).get(table)
-    check_header(table, dump)
-    return decode_table(lines, table, dump)
+    """Decode every distinct dump of ``table``, each by its own header."""
+    dumps = choose_dump_files(lines).get(table)
+    check_headers(table, dumps)
+    return reduce(DataFrame.unionByName, [decode_table(lines, table, dump) for dump in dumps])
 
 
 def read_dump_files(spark: SparkSession, path: str, pattern: str = "*.sql*") -> DataFrame:

@@ -18,8 +18,8 @@ COPYRIGHT_LINE = r"(?im)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|copyright|[<
 # Equivalent spellings, in lower case and without punctuation, and the one that stands for them.
 SPELLINGS = [
     (r"\b(authori|categori|emphasi|initiali|maximi|minimi|optimi|organi|reali|recogni|utili)s(e|ed|es|ing|ation|ations)\b", "$1z$2"),
-    (r"\b(?:sub )?(sub)?licence(s|d)?\b", "$1license$2"),
-    (r"\bsub license", "sublicense"),
+    (r"\blicence", "license"),
+    (r"\bsub ?licen[cs]e", "sublicense"),
     (r"\b(behavi|fav|hon|lab)our", "$1or"),
     (r"\b(cancel|label|model|signal)l(ed|ing)\b", "$1$2"),
     (r"\b(acknowledg|judg)ement", "$1ment"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import leaks, packing, ppm, quality, simhash, token_files, toxicity, wrappers
+from . import leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, wrappers
 from .storage import new_folder
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -67,6 +67,12 @@ def main_texts(spark: SparkSession, location: str) -> DataFrame:
     return pages.select("page_id", "url", text, F.length("main_text").cast("long").alias("n_chars"))
 
 
+def licence_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Name the licence that each document is a copy of, if any."""
+    docs = read_table(spark, location, "documents")
+    return licences.identify(docs, licences.known_licences(spark)).select("doc_id", "digest", "licence")
+
+
 def stored_token_ids(spark: SparkSession, location: str) -> DataFrame:
     """Write every document's token ids to compressed files and report on each document as read back from them."""
     folder = new_folder(spark, "token_files")

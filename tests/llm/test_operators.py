@@ -169,6 +169,21 @@ def test_licences(spark):
     assert got == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
 
 
+def test_long_licences(spark):
+    text = {name: text for name, _, text in licences.whole_texts()}
+    gpl, end = text["GPL-2.0"], "END OF TERMS AND CONDITIONS"
+    rows = {
+        "Apache-2.0": text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone").replace("http:", "https:"),
+        "GPL-2.0": gpl[: gpl.index(end)].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "675 Mass Ave, Cambridge, MA 02139"),
+        "GPL-3.0": text["GPL-3.0"][: text["GPL-3.0"].index(end)] + end,
+        "Zlib": "The zlib License\n\nCopyright (c) 2020 Someone\n\n" + text["Zlib"],
+        **{name: text[name].upper() for name in ("LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "BSD-3-Clause")},
+    }
+    df = spark.createDataFrame([*rows.items(), (None, gpl[:-200])], "name string, text string")
+    found = licences.identify(df, licences.known_licences(spark)).collect()
+    assert len(found) == 10 and all(r.licence == r.name for r in found)
+
+
 def test_quality_counts_match_brute_force(docs):
     odd = docs.sparkSession.createDataFrame(
         [(900, "a b c d e f g a b c d e q r s t u v w", "en", "s0"), (901, "x y\nx y\n \nz # $$\x85", None, None)], SCHEMA

@@ -8,8 +8,11 @@ identifies every copy.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from importlib.resources import files
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,13 @@ SPELLINGS = [
     (r"\bnon (commercial|infringement)", "non$1"),
     (r"\bper cent\b", "percent"),
     (r"\bwhilst\b", "while"),
+    (r"\bhttps\b", "http"),
+    # The GNU licences name the address that their publisher had at the time.
+    (
+        r"\b(?:675 mass ave cambridge ma 02139|59 temple place(?: suite 330)? boston ma 02111 1307"
+        r"|51 franklin st(?:reet)?(?: fifth floor)? boston ma 02110 1301)\b(?: usa\b)? ?",
+        "",
+    ),
 ]
 
 _AS_IS = (
@@ -56,7 +66,7 @@ _BSD_END = (
     " WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE"
     " OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 )
-# Known licences: SPDX identifier, title that may stand above the text, and the text.
+# Short licences: SPDX identifier, title that may stand above the text, and the text.
 LICENCES = [
     (
         "MIT",
@@ -93,6 +103,10 @@ LICENCES = [
         " promote products derived from this software without specific prior written permission.\n" + _BSD_END,
     ),
 ]
+# Titles that may stand above texts that do not begin with their own.
+TITLES = {"Unlicense": "Unlicense", "Zlib": "zlib License"}
+# Where the part begins that copies may leave out; the line that ends the terms may stay.
+APPENDIX = re.compile(r"^[ \t]*(END OF TERMS AND CONDITIONS|(?=ADDENDUM: How to use|For more information, please refer))", re.M)
 
 
 def normal_form(text: Column) -> Column:
@@ -102,11 +116,22 @@ def normal_form(text: Column) -> Column:
     return reduce(lambda t, rule: F.regexp_replace(t, F.lit(rule[0]), F.lit(rule[1])), SPELLINGS, words)
 
 
+def whole_texts() -> list[tuple[str, str, str]]:
+    """The licences in the folder ``licence_texts``, like :data:`LICENCES`; files are named by SPDX identifier."""
+    found = sorted((files(__package__) / "licence_texts").iterdir(), key=lambda file: file.name)
+    names = [file.name.removesuffix(".txt") for file in found]
+    return [(name, TITLES.get(name, ""), file.read_text("utf-8")) for name, file in zip(names, found)]
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``(licence, text)`` of :data:`LICENCES`, with and without their titles."""
-    rows = [(name, head + text) for name, title, text in LICENCES for head in ("", f"{title}\n\n", f"The {title}\n\n")]
-    pairs = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in rows]
-    return spark.range(1).select(F.inline(F.array(*pairs)))
+    """``(licence, text)`` of all known licences, with and without their titles and appendices."""
+    rows = []
+    for name, title, text in LICENCES + whole_texts():
+        end = APPENDIX.search(text)
+        bodies = [text, text[: end.start()], text[: end.end(1)]] if end else [text]
+        heads = ["", f"{title}\n\n", f"The {title}\n\n"] if title else [""]
+        rows += [(name, head + body) for head in heads for body in bodies]
+    return spark.createDataFrame(pa.table(dict(zip(("licence", "text"), map(list, zip(*rows))))))
 
 
 def identify(docs: DataFrame, known: DataFrame) -> DataFrame:

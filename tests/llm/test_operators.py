@@ -95,12 +95,26 @@ def test_language_model_is_proper_and_base_score_exact(spark, docs):
 
 def test_probabilities_of_all_next_bytes_sum_to_at_most_one(spark):
     texts = spark.createDataFrame([(k, prose(50)) for k in range(20)], "doc_id long, text string")
-    trie = ppm._trie(ppm.gather(texts))
+    counts = ppm.gather(texts).where("kind = 0").toArrow()
+    keys, n = counts.column("key").to_numpy().view(np.uint64), counts.column("n").to_numpy()
+    trie = ppm.Trie(keys, n, keys & np.uint64((1 << 24) - 1), n)
     for context in (b"\x0b" * 6, b"bamis ", b"zzzzzz", b"zzzzba", b" kenup"):
         keys = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         assert 0.9 < (10.0 ** trie.log_probabilities(keys)).sum() < 1.0001
 
 
+def test_rare_contexts_count_like_frequent_ones(spark, docs, monkeypatch):
+    counts = ppm.gather(docs.where("doc_id % 5 != 0")).where("kind = 0").toArrow()
+    keys, n = counts.column("key").to_numpy().view(np.uint64), counts.column("n").to_numpy()
+    trie = ppm.Trie(keys, n, keys & np.uint64((1 << 24) - 1), n)
+    texts = {r.doc_id: ppm.normal((r.text or "").encode()) for r in docs.collect()}
+    for entries in (1 << 20, 50):
+        monkeypatch.setattr(ppm, "ENTRIES", entries)
+        for r in ppm.score(docs, F.col("doc_id") % 5 != 0).collect():
+            expected = trie.log_probabilities(ppm.contexts([texts[r.doc_id]])[0]).sum(dtype=float)
+            assert math.isclose(r.score, expected, rel_tol=1e-4)
+
+
 def test_toxicity_on_held_out_rows(spark):
     # The made-up insult stands for toxic words.
     rows = [(k, prose(80) + (" grumblor " * 3 + prose(20) if k % 6 == 0 else ""), int(k % 6 == 0)) for k in range(600)]

@@ -8,10 +8,10 @@ bytes that it has already ruled out are excluded.  The chance of an escape is
 estimated from the number of distinct bytes seen in the context.
 
 Texts are scored word by word: letters A-Z in lower case, words separated by one
-space, and an end after the last.  Counts cover the whole corpus.  The trie that
-is sent to the executors keeps the bytes that make up at least one in
-``ENTRIES`` of the training text, so its size has a bound that holds for any
-corpus; what is left out counts towards the escapes.
+space, and an end after the last.  Counts cover the whole corpus, and every one
+of them is used.  The most frequent bytes in their contexts are sent to all
+executors.  The others are looked up where their part of the trie is: contexts
+with the same last bytes lie in one shard, so each shard can follow all escapes.
 """
 
 from __future__ import annotations
@@ -29,14 +29,18 @@ from .storage import written
 from .words import blocks, split_words
 
 ORDER = 6
-# Per order, the trie holds at most so many entries; as many words are looked up without a join.
+# At most so many bytes in their contexts, and as many words, are looked up without a join.
 ENTRIES = 1 << 20
+# Contexts of up to so many bytes are in every shard; longer ones are dealt out by one byte more, to 2**SHARD_BITS shards.
+SHORT, SHARD_BITS = 2, 9
 START, END = b"\x0b", b"\n"
 # Distinct contexts that a task gathers before it passes them on.
 GATHERED = 1_000_000
 # Bytes of text handled at a time; each takes about a hundred bytes of memory meanwhile.
 BLOCK = 1 << 20
 UNSEEN = -np.log10(256)
+_SPREAD = 2654435761
+ASKED = "asked array<struct<shard: int, keys: binary, texts: binary>>"
 # A context's number has its length above its bytes.
 _TAG = np.uint64(8 * ORDER)
 
@@ -95,33 +99,38 @@ def gather(docs: DataFrame) -> DataFrame:
 
 
 class Trie:
-    """The kept contexts, with logarithms to base 10 of everything that scoring adds up."""
-
-    def __init__(self, order: np.ndarray, context: np.ndarray, total: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        order, context = order.astype(np.uint64), context.astype(np.uint64)
-        nodes, first, node = np.unique((order << _TAG) | context, return_index=True, return_inverse=True)
-        total = total[first].astype(float)
-        distinct, kept = np.bincount(node, minlength=len(nodes)), np.bincount(node, n, len(nodes))
-        rest = total - kept
-        # Half an occurrence of each distinct byte goes to the escape.
-        gone = distinct / 2 + rest
+    """Contexts with logarithms to base 10 of everything that scoring adds up.
+
+    ``keys`` are bytes in their longest contexts (see :func:`contexts`), seen
+    ``n`` times; ``short`` are bytes in contexts of ``SHORT`` bytes, for which
+    ``keys`` need not be complete.
+    """
+
+    def __init__(self, keys: np.ndarray, n: np.ndarray, short: np.ndarray, short_n: np.ndarray):
+        orders = []
+        for k in range(ORDER + 1):
+            grams, seen = (keys, n) if k > SHORT else (short, short_n)
+            grams, seen = _merged([(grams & np.uint64((1 << 8 * (k + 1)) - 1), seen)])
+            orders.append(((np.uint64(k) << _TAG + np.uint64(8)) | grams, seen))
+        entry, n = (np.concatenate(column) for column in zip(*orders))
+        nodes, node = np.unique(entry >> np.uint64(8), return_inverse=True)
+        distinct, total = np.bincount(node, minlength=len(nodes)), np.bincount(node, n, len(nodes))
         # The next shorter context of each node, and there the counts of the bytes that the node rules out.
         depth = nodes >> _TAG
         low = np.uint64(1) << (np.maximum(depth, 1) - np.uint64(1)) * np.uint64(8)
         parent_key = (np.maximum(depth, 1) - np.uint64(1) << _TAG) | (nodes & (low - np.uint64(1)))
         parent = np.searchsorted(nodes, parent_key)
-        entry = (nodes[node] << np.uint64(8)) | byte.astype(np.uint64)
-        entry_at = np.argsort(entry)
-        above = (parent_key[node] << np.uint64(8)) | byte.astype(np.uint64)
-        ruled_out = np.bincount(node, n[entry_at[np.searchsorted(entry, above, sorter=entry_at)]], len(nodes))
+        above = (parent_key[node] << np.uint64(8)) | (entry & np.uint64(255))
+        ruled_out = np.bincount(node, n[np.searchsorted(entry, above)], len(nodes))
         size = total[parent] - ruled_out
-        left = (distinct[parent] - distinct) / 2 + rest[parent]
+        # Half an occurrence of each distinct byte goes to the escape.
+        left = (distinct[parent] - distinct) / 2
         with np.errstate(divide="ignore", invalid="ignore"):
             whole = np.log10(total)
             self.nodes = Lookup(
                 self._key(nodes),
                 whole.astype(np.float32),
-                (np.log10(gone) - whole).astype(np.float32),
+                (np.log10(distinct / 2) - whole).astype(np.float32),
                 np.where(size > 0, np.log10(size), 0).astype(np.float32),
                 np.where((size > 0) & (left > 0), np.log10(left / size), 0).astype(np.float32),
             )
@@ -157,20 +166,74 @@ class Trie:
         return out
 
 
-def _trie(counts: DataFrame) -> Trie:
-    """Build the trie from the counts of the longest contexts: those of shorter ones are sums of them."""
-    full = counts.where("kind = 0")
-    least = (full.agg(F.sum("n")).first()[0] or 0) / ENTRIES
-    by_order = [
-        F.struct(F.lit(k).alias("order"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key"))
-        for k in range(ORDER + 1)
-    ]
-    grams = full.select(F.explode(F.array(*by_order)).alias("at"), "n").groupBy("at.order", "at.key").agg(F.sum("n").alias("n"))
+def _shard(keys: np.ndarray) -> np.ndarray:
+    last = (keys >> np.uint64(8)) & np.uint64((1 << 8 * (SHORT + 1)) - 1)
+    return ((last * np.uint64(_SPREAD)) & np.uint64((1 << 32) - 1)) >> np.uint64(32 - SHARD_BITS)
+
+
+def _shard_column(key: Column) -> Column:
+    """:func:`_shard` as an expression."""
+    last = F.shiftright(key, 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    return F.shiftright((last * F.lit(_SPREAD)).bitwiseAND(F.lit((1 << 32) - 1)), 32 - SHARD_BITS).cast("int")
+
+
+def _frequent(full: DataFrame) -> Lookup:
+    """The most frequent bytes in their longest contexts, at most ``ENTRIES``, with the logarithms of their probabilities."""
+    sizes = full.groupBy("n").count().orderBy(F.desc("n")).toArrow()
+    fit = np.cumsum(sizes.column("count").to_numpy()) <= ENTRIES
+    least = int(sizes.column("n").to_numpy()[fit].min()) if fit.any() else (1 << 62)
     # A context has at most 256 different next bytes.
-    kept = F.collect_list(F.when(F.col("n") >= least, F.struct(F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")))
-    nodes = grams.groupBy("order", F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), kept.alias("kept"))
-    found = nodes.select("order", "context", "total", F.inline("kept")).toArrow()
-    return Trie(*(found.column(c).to_numpy() for c in ("order", "context", "total", "byte", "n")))
+    kept = F.collect_list(F.when(F.col("n") >= least, F.struct("key", "n")))
+    nodes = full.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total"), kept.alias("kept"))
+    found = nodes.select("total", F.inline("kept")).toArrow()
+    total, key, n = (found.column(c).to_numpy() for c in ("total", "key", "n"))
+    return Lookup(Trie._key(key.view(np.uint64)), (np.log10(n - 0.5) - np.log10(total)).astype(np.float32))
+
+
+def _asked(keys: np.ndarray, rows: np.ndarray) -> list[dict]:
+    """Bytes to look up in each shard, and the texts that they are in."""
+    shards = _shard(keys)
+    order = np.lexsort((keys, shards))
+    keys, rows, shards = keys[order], rows[order].astype(np.uint32), shards[order]
+    cuts = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(keys)]
+    return [
+        {"shard": int(shards[a]), "keys": keys[a:b].tobytes(), "texts": rows[a:b].tobytes()} for a, b in zip(cuts, cuts[1:]) if b > a
+    ]
+
+
+def _looked_up(full: DataFrame, asked: DataFrame) -> DataFrame:
+    """``(row, rest)``: logarithms for ``asked(row, shard, keys, texts)``, added up by text."""
+    short = full.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    shared = full.sparkSession.sparkContext.broadcast((short.column("key").to_numpy().view(np.uint64), short.column("n").to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, counted, trie = -1, [], None
+        for batch in batches:
+            shards = batch.column("shard").to_numpy()
+            asks = batch.column("keys").is_valid().to_numpy(zero_copy_only=False)
+            cuts = [0, *(np.flatnonzero(np.diff(2 * shards + asks)) + 1).tolist(), len(shards)]
+            for a, b in zip(cuts, cuts[1:]):
+                if a == b:
+                    continue
+                part = batch.slice(a, b - a)
+                if shards[a] != now:
+                    now, counted, trie = shards[a], [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
+                if not asks[a]:
+                    counted.append((part.column("key").to_numpy().view(np.uint64), part.column("n").to_numpy()))
+                    continue
+                if trie is None:
+                    trie = Trie(*(np.concatenate(column) for column in zip(*counted)), *shared.value)
+                    counted = []
+                keys, texts = part.column("keys").to_pylist(), part.column("texts").to_pylist()
+                first = np.repeat(part.column("row").to_numpy(), [len(k) // 8 for k in keys])
+                logs = trie.log_probabilities(np.frombuffer(b"".join(keys), np.uint64))
+                rows, at = np.unique(first + np.frombuffer(b"".join(texts), np.uint32), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.bincount(at, logs, len(rows)))], ["row", "rest"])
+
+    rows = full.select(_shard_column(F.col("key")).alias("shard"), "key", "n").unionByName(asked, allowMissingColumns=True)
+    # A shard's counts come before what is looked up in them.
+    dealt = rows.repartition("shard").sortWithinPartitions("shard", F.col("keys").isNotNull())
+    return dealt.mapInArrow(run, "row long, rest double").groupBy("row").agg(F.sum("rest").alias("rest"))
 
 
 def score(docs: DataFrame, learn: Column) -> DataFrame:
@@ -187,22 +250,26 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id"), F.col("text").cast("string"))
     training = docs.where(F.coalesce(learn, F.lit(False)))
     counts, ends = gather(training), training.count()
-    words = counts.where("kind = 1")
+    full, words = counts.where("kind = 0").select("key", "n"), counts.where("kind = 1")
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, distinct = n + ends, distinct + (ends > 0)
     # At most ENTRIES words are this frequent; the others are joined below.
     common = words.where(F.col("n") >= n / ENTRIES).select("key", "n").toArrow()
     found = Lookup(common.column("key").to_numpy().view(np.uint64), np.log10(common.column("n").to_numpy() + 0.1))
-    shared = docs.sparkSession.sparkContext.broadcast((_trie(counts), found))
+    shared = docs.sparkSession.sparkContext.broadcast((_frequent(full), found))
     end_log = float(np.log10(ends + 0.1))
+    asks = pa.list_(pa.struct([("shard", pa.int32()), ("keys", pa.binary()), ("texts", pa.binary())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (trie, common), row = shared.value, TaskContext.get().partitionId() << 40
+        (frequent, common), row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             for some, texts in blocks(batch, size=BLOCK):
                 texts = [normal(t) for t in texts]
                 keys, stops = contexts(texts)
-                logs = np.add.reduceat(trie.log_probabilities(keys).astype(float), np.append(0, stops[:-1]))
+                at = frequent.find(Trie._key(keys))
+                text, here = np.repeat(np.arange(len(texts)), np.diff(stops, prepend=0)), at >= 0
+                logs = np.bincount(text[here], frequent.values[0][at[here]], len(texts))
+                asked = _asked(keys[~here], text[~here])
                 split = split_words(texts, False)
                 hashes, of = split.hashes(), split.text_of_word()
                 at = common.find(hashes)
@@ -220,23 +287,26 @@ def score(docs: DataFrame, learn: Column) -> DataFrame:
                         pa.ListArray.from_arrays(
                             pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)), pa.array(hashes[~known].view(np.int64))
                         ),
+                        # What a block has to look up stands in its first row.
+                        pa.array([asked, *[[]] * (len(texts) - 1)], asks),
                     ],
-                    ["doc_id", "row", "n_tokens", "n_known", "base", "score", "rare"],
+                    ["doc_id", "row", "n_tokens", "n_known", "base", "score", "rare", "asked"],
                 )
                 row += len(texts)
 
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, row long, n_tokens long, n_known long"
-    scored = written(docs.mapInArrow(run, f"{kind}, base double, score double, rare array<long>"), "text_scores")
+    scored = written(docs.mapInArrow(run, f"{kind}, base double, score double, rare array<long>, {ASKED}"), "text_scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key", "left")
     by_row = rare.groupBy("row").agg(
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"), F.count("n").alias("rare_known")
     )
     per_token = float(np.log10(n + 0.1 * (distinct + 1)))
-    return scored.join(by_row, "row", "left").select(
+    rest = _looked_up(full, scored.select("row", F.inline("asked")))
+    return scored.join(by_row, "row", "left").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"),
     )

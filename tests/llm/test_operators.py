@@ -138,6 +138,16 @@ def test_leaks_match_plain_search(spark):
     assert got == {(k, k, 40) for k in range(20)}
 
 
+def test_leaks_in_texts_shorter_than_the_item():
+    words = prose(38).split()
+    item = " ".join(words).encode()
+    index = leaks.Items([7], [item])
+    for cut, found in ((words[:-3], True), (words[2:], True), (words[:20], False)):
+        hashes, _ = leaks.shingles([" ".join(cut).encode()])
+        got = index.find(hashes, index.known.find(hashes) >= 0)
+        assert [(g["item_id"], g["start"]) for g in got] == ([(7, 0)] if found else [])
+
+
 def test_main_text_by_wrapper(spark):
     # Made-up pages of one host: the notice is constant, and links and comments stand beside the article.
     page = (

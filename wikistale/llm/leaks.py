@@ -1,6 +1,7 @@
 """Finds passages of a benchmark's items in documents.
 
-A document is read through windows with as many words as an item has.  A
+A document is read through windows with as many words as an item has, or as a
+whole if it is shorter.  A
 window's 64-bit SimHash is looked up in a multi-index of the items of that
 length: the bits are cut into blocks, and two fingerprints within
 ``BLOCKS * (BLOCK_DISTANCE + 1) - 1`` bits of each other differ by at most
@@ -97,7 +98,17 @@ class Items:
         for size, (ids, own, prints, index) in self.by_size.items():
             # With as many shingles on both sides, a similarity s takes 2s / (1 + s) of them in common.
             least = ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9)
-            if len(hashes) < size or counted[-1] < least:
+            if len(hashes) < size:
+                # A shorter text is one window; a similarity s takes a share s of the item's shingles.
+                if counted[-1] < ceil(SIMILARITY * size - 1e-9):
+                    continue
+                window = simhashes(hashes, np.array([0]), len(hashes))
+                for k in np.flatnonzero(np.bitwise_count(prints ^ window) < BLOCKS * (BLOCK_DISTANCE + 1)):
+                    found = similarity(hashes, own[k])
+                    if found >= SIMILARITY and found > best.get(ids[k], (0.0, 0))[0]:
+                        best[ids[k]] = found, 0
+                continue
+            if counted[-1] < least:
                 continue
             starts = np.flatnonzero(counted[size:] - counted[:-size] >= least)
             while len(starts):

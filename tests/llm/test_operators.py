@@ -1,5 +1,6 @@
 """The text operators against brute force, exact round trips and held-out rows, on rows made up here."""
 
+import gzip
 import json
 import math
 import os
@@ -175,10 +176,20 @@ def test_warc_derivatives_refer_to_their_response(spark):
     _, headers, rest = warc.split_head(got["conversion"].record)
     assert rest == "café\r\n\r\n".encode() and dict(headers)["WARC-Block-Digest"] == warc.digest("café".encode())
     about = json.loads(warc.split_head(got["metadata"].record)[2].decode().strip())
-    assert about["block_digest"] == "sha1:ABC" and about["warc"]["WARC-Date"] == "2026-01-01T00:00:00Z"
+    assert about["block_digest"] == "sha1:ABC" and dict(about["warc"])["WARC-Date"] == "2026-01-01T00:00:00Z"
     assert warc.write_warc(warc.derive(df), f"{os.environ.get('TMPDIR', '/tmp')}/warc-{os.urandom(6).hex()}").agg(F.sum("records")).first()[0] == 2
 
 
+def test_warc_bodies_of_several_members_and_repeated_headers():
+    page = gzip.compress(b"<p>one</p>") + gzip.compress(b"<p>two</p>")
+    fields = [("WARC-Concurrent-To", "<urn:uuid:2>"), ("WARC-Concurrent-To", "<urn:uuid:3>")]
+    for padding in (b"", b"\0\0"):
+        body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n" + page + padding
+        about, plain = (warc.split_head(r["record"])[2] for r in warc.derivatives(warc.build_record("response", "<urn:uuid:1>", fields, body)))
+        assert plain == b"one\ntwo\r\n\r\n"
+        assert [v for k, v in json.loads(about)["warc"] if k == "WARC-Concurrent-To"] == ["<urn:uuid:2>", "<urn:uuid:3>"]
+
+
 def test_licences(spark):
     mit = licences.LICENCES[0][2]
     rows = [

@@ -58,10 +58,15 @@ def payload(headers: Headers, body: bytes) -> bytes:
                 break
         body = b"".join(parts) if parts else body
     if re.search(r"\b(gzip|deflate)\b", first_value(headers, "Content-Encoding") or "", re.I):
+        parts, left = [], body
         try:
-            body = zlib.decompressobj(47).decompress(body)
-        except zlib.error:
+            while left:  # a body may consist of several gzip members
+                member = zlib.decompressobj(47)
+                parts.append(member.decompress(left))
+                left = member.unused_data
+        except zlib.error:  # bytes after the last member are padding
             pass
+        body = b"".join(parts) if parts else body
     return body
 
 
@@ -93,7 +98,7 @@ def derivatives(record: bytes) -> Iterator[dict]:
     status, http, body = split_head(block)
     body = payload(http, body)
     about = {
-        "warc": dict(warc),
+        "warc": warc,
         "http": {"status": status, "headers": http},
         "block_digest": first_value(warc, "WARC-Block-Digest") or digest(block),
         "payload_digest": first_value(warc, "WARC-Payload-Digest") or digest(body),

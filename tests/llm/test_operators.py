@@ -79,6 +79,12 @@ def test_packing_places_every_token_once(docs, tokenizer, proportions):
         assert abs(first[source] - share) < 0.01
 
 
+def test_packing_keeps_the_proportion_of_a_small_source(spark, tokenizer):
+    rows = [(k, prose(300), "en", "large") for k in range(60)] + [(99, prose(8), "en", "small")]
+    pieces = packing.pack(spark.createDataFrame(rows, SCHEMA), tokenizer, 2, window=256, proportions={"large": 0.5, "small": 0.5})
+    assert {p.sequence_id for p in pieces.where("doc_id = 99").collect()} == {0}
+
+
 def test_language_model_is_proper_and_base_score_exact(spark, docs):
     scores = ppm.score(docs, F.col("doc_id") % 5 != 0).collect()
     words = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower()) + ["\n"] for r in docs.collect() if r.doc_id != 5}

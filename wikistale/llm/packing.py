@@ -17,7 +17,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -101,12 +101,18 @@ class Placer:
             yield kept
 
 
-def _queues(docs: DataFrame, window: int) -> list[str | None]:
-    """Sources with text enough for a token in every window: at most ``window`` of them.  Others share one queue."""
+def _queues(docs: DataFrame, window: int, named: Iterable[str | None] = ()) -> list[str | None]:
+    """Sources that are ``named``, and those with text enough for a token in every window: at most ``window`` of them.
+
+    Others share one queue.
+    """
+    named = set(named)
     sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text") + 1).alias("n"))
     sizes = written(sizes, "source_sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    return [r["source"] for r in sizes.where(F.col("n") * window >= total).orderBy("source").collect()]
+    own = (F.col("n") * window >= total) | F.col("source").isin([n for n in named if n is not None])
+    own = own | F.col("source").isNull() if None in named else own
+    return [r["source"] for r in sizes.where(own).orderBy("source").collect()]
 
 
 def pack(
@@ -126,7 +132,7 @@ def pack(
     gives no pieces.  Other columns are ignored.
     """
     definition = shared_definition(docs.sparkSession, tokenizer)
-    names = _queues(docs, window)
+    names = _queues(docs, window, proportions or ())
     number = {name: k for k, name in enumerate(names)}
     rest = len(names)
 

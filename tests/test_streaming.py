@@ -73,3 +73,16 @@ def test_dump_ingest_stream_equals_batch(spark, data_dir, scratch):
         assert Counter(map(tuple, ingest.table(table).collect())) == Counter(map(tuple, batch.collect())), table
         rejected = bad.where(F.col("t") == table).select("line_no").distinct().count()
         assert summary[table] == (batch.count(), rejected)
+
+
+def test_dump_ingest_stream_loads_every_dump_of_a_table(spark, data_dir, scratch):
+    lines = read_table(spark, os.path.join(data_dir, "odd"), "dump_lines").where(dumps.table_name_of("file_name") == "category")
+    # A made-up second dump: the same lines under another date, with other titles.
+    other = lines.withColumn("file_name", F.concat(F.lit("later-"), "file_name")).withColumn("line", F.regexp_replace("line", ",'", ",'Later_"))
+    both = lines.unionByName(other)
+    both.coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(lines.schema).parquet(f"{scratch}/landing")
+    stream_dump_ingest(stream, f"{scratch}/out", f"{scratch}/ck")
+    batch = Counter(map(tuple, dumps.decode_dump_table(both, "category").collect()))
+    assert sum(batch.values()) > dumps.decode_dump_table(lines, "category").count()
+    assert Counter(map(tuple, DumpIngestStream(spark, f"{scratch}/out").table("category").collect())) == batch

@@ -8,4 +8,4 @@ nothing is collected on the driver except tiny metadata (dump headers,
 single scalars).
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

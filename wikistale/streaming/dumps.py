@@ -6,7 +6,8 @@ dump may both arrive.  Each micro-batch therefore
 
 * adds its header (non-insert) lines to the header state,
 * takes the new insert lines plus those still waiting for a header,
-* keeps one copy of each (table, line number), skipping lines already handled,
+* keeps one copy of each (dump, line number), skipping lines already handled;
+  a dump and its ``.gz`` copy are one, other dumps of a table count as well,
 * decodes lines whose header is complete into the typed tables, puts bad
   lines in quarantine and leaves the rest pending.
 
@@ -81,13 +82,13 @@ class DumpIngestStream:
         headers_so_far = _state(spark, self.path("headers"), batch_id, lines_schema).unionByName(new_headers)
         # Pending lines are a full snapshot per batch: only the previous one counts.
         pending_before = _read_or_empty(spark, f"{self.path('pending')}/batch_id={batch_id - 1}", lines_schema)
-        handled = _state(spark, self.path("handled"), batch_id, "table_name string, line_no bigint")
+        handled = _state(spark, self.path("handled"), batch_id, "dump string, line_no bigint")
 
         candidates = (
             pending_before.unionByName(batch.where(is_insert))
-            .withColumn("table_name", table_name_of("file_name"))
-            .dropDuplicates(["table_name", "line_no"])
-            .join(handled, ["table_name", "line_no"], "left_anti")
+            .withColumn("dump", F.regexp_replace("file_name", r"\.gz$", ""))
+            .dropDuplicates(["dump", "line_no"])
+            .join(handled, ["dump", "line_no"], "left_anti")
         )
 
         # Header metadata is tiny: a few dozen column names per file.
@@ -125,7 +126,7 @@ class DumpIngestStream:
                 self._write(reduce(DataFrame.unionByName, parts), f"tables/{table}", batch_id)
 
         self._write(reasons, "quarantine", batch_id)
-        self._write(ready.select("table_name", "line_no"), "handled", batch_id)
+        self._write(ready.select("dump", "line_no"), "handled", batch_id)
         self._write(waiting, "pending", batch_id)
         self._write(new_headers, "headers", batch_id)
         parsed.unpersist()

@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, wrappers
-from .storage import new_folder
+from . import alignment, leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, wrappers
+from .storage import new_folder, written
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+# Two tokenizers in the same folder whose tokens are aligned.
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def _tokenizer(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _fold(n: int) -> Column:
@@ -83,3 +85,14 @@ def stored_token_ids(spark: SparkSession, location: str) -> DataFrame:
 def packed_windows(spark: SparkSession, location: str) -> DataFrame:
     """Pack all documents into windows of 4,096 tokens that each hold every source in proportion."""
     return packing.pack(read_table(spark, location, "documents"), _tokenizer(), END_ID)
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """Align two tokenizations of every document; report group and link counts and a digest of the groups."""
+    aligned = alignment.align(read_table(spark, location, "documents"), _tokenizer(BYTE_LEVEL), _tokenizer(PIECES))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = written(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned_tokens")
+    counted = alignment.with_link_counts(aligned, alignment.count_links(aligned))
+    return counted.select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import alignment, leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, wrappers
+from . import alignment, leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, vector_codes as codes, wrappers
 from .storage import new_folder, written
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -96,3 +96,8 @@ def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
     return counted.select(
         "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def vector_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Encode every vector in four bytes, with codebooks learned from all of them."""
+    return codes.encode(read_table(spark, location, "embeddings"))

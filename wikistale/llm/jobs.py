@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import alignment, leaks, licences, packing, ppm, quality, simhash, token_files, toxicity, vector_codes as codes, wrappers
+from . import alignment, leaks, licences, packing, ppm, quality, setsketch, simhash, token_files, toxicity, vector_codes as codes, wrappers
 from .storage import new_folder, written
 
 # Vocabulary file within the folder named by TOKENIZER_DIR, and the id that ends each document.
@@ -101,3 +101,9 @@ def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
 def vector_codes(spark: SparkSession, location: str) -> DataFrame:
     """Encode every vector in four bytes, with codebooks learned from all of them."""
     return codes.encode(read_table(spark, location, "embeddings"))
+
+
+def similar_word_sets(spark: SparkSession, location: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles are at least 0.8 similar, and say which one to keep."""
+    found = setsketch.near_duplicates(read_table(spark, location, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

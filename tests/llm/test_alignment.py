@@ -5,6 +5,7 @@ from collections import Counter
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,7 +31,8 @@ def scanned(text):
     """Token ids and groups of a whole text, by comparing every end with every other one."""
     a, b, aligner = tools()
     ids = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
-    parts = [[aligner.bytes_a[i] for i in ids[0]], [aligner.bytes_b[i] for i in ids[1]]]
+    alphabet = alignment._byte_alphabet()
+    parts = [[bytes(alphabet[c] for c in a.id_to_token(i)) for i in ids[0]], [aligner.bytes_b[i] for i in ids[1]]]
     if not text or any(b"".join(p) != (" " + text).encode() for p in parts):
         return 0, 0, "", []
     ends = [[len(b"".join(p[: k + 1])) for k in range(len(p))] for p in parts]
@@ -48,13 +50,18 @@ def scanned(text):
 @given(st.text(alphabet="aAbeElst'’.,!<|>_-0929 \n\n\t\x0b\x1c\x85\xa0　éß§▁한中😀", max_size=24) | st.text(max_size=12))
 def test_words_are_aligned_as_in_the_whole_text(text):
     text = text.encode("utf-8", "replace").decode()
-    assert tools()[2].align(text)[:3] == scanned(text)[:3]
+    texts = ["a", text, "", text + " b"]
+    n_a, n_b, groups, links = tools()[2].align(texts)
+    wanted = [scanned(t) for t in texts]
+    assert list(zip(n_a, n_b, groups)) == [w[:3] for w in wanted]
+    assert [len(x) // 8 for x in links] == [len(w[3]) for w in wanted]
 
 
 @given(st.lists(st.integers(1, 60), max_size=40), st.lists(st.integers(1, 60), max_size=40))
 def test_shared_cuts(a, b):
     a, b = sorted({*a, 61}), sorted({*b, 61})
-    assert alignment.shared_cuts(a, b) == [(a.index(x), b.index(x)) for x in sorted({*a} & {*b})]
+    i, j = alignment.shared_cuts(np.array(a), np.array(b))
+    assert list(zip(i, j)) == [(a.index(x), b.index(x)) for x in sorted({*a} & {*b})]
 
 
 @pytest.mark.parametrize("pairs", [1 << 20, 3])

@@ -6,21 +6,22 @@ can be cut; between two such cuts lies a group of tokens that stand for the same
 bytes.  Groups are found by divide and conquer: look for a shared end near the
 middle, split there, and go on with both halves until a part has none.
 
-Both tokenizers work within words, so the ends of words are shared cuts.  Texts
-are split there first, and each distinct word is aligned once per worker.
+Many texts are aligned at once, as one long row of tokens.  Both tokenizers work
+within words, so a worker encodes a word once and remembers its ids.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,40 +29,77 @@ from .lookup import Lookup
 from .storage import written
 from .words import blocks
 
-# Aligned words kept per Python worker, and the longest one kept: about 150 MB at most.
-WORDS, LONGEST = 200_000, 64
+# Places tried near the middle of a part before all of it is searched.
+STEPS = 16
+# Words kept per Python worker from one block of texts to the next, and the longest one kept.
+WORDS, LONGEST = 100_000, 64
 # Linked id pairs whose counts are looked up without a join.
 PAIRS = 1 << 20
 # Links that a task gathers before it counts them.
 GATHERED = 4_000_000
 BLOCK = 1 << 20
+# How byte-level BPE splits a text before it merges bytes.
+BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # White space that begins with a space or a line break, and what follows up to the next such place.
 WORD = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 WHOLE = re.compile(r"(?s).+")
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions ``(i, j)`` with ``a[i] == b[j]``, in order; both lists ascend and have the same last value.
+def shared_cuts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions ``i, j`` with ``a[i] == b[j]``, in order; both arrays ascend and have the same last value.
 
-    Each step takes a part of both lists that ends at a shared value, searches
-    for another one from its middle outwards, and divides the part there.
+    A part of the arrays ends at a shared value.  Each step looks for another one
+    near the middle of every part, from there outwards, and divides the part at it.
     """
-    found, parts = [], [(0, len(a) - 1, 0, len(b) - 1)]
-    while parts:
-        first_a, last_a, first_b, last_b = parts.pop()
-        middle = (first_a + last_a) // 2
-        for step in range(last_a - first_a + 1):
-            i = middle + (step + 1) // 2 * (1 if step % 2 else -1)
-            if not first_a <= i < last_a:
-                continue
-            j = bisect_left(b, a[i], first_b, last_b)
-            if j < last_b and b[j] == a[i]:
-                # The half on top of the stack comes next, so cuts are found in order.
-                parts += [(i + 1, last_a, j + 1, last_b), (first_a, i, first_b, j)]
-                break
-        else:
-            found.append((last_a, last_b))
-    return found
+    found = []
+    parts = np.array([[0, len(a) - 1, 0, len(b) - 1, 0]] if len(a) else np.zeros((0, 5)), np.int64)
+    while len(parts):
+        first_a, last_a, first_b, last_b, step = parts.T
+        done = step > last_a - first_a
+        far = parts[~done & (step >= STEPS)]
+        found.append(parts[done][:, [1, 3]])
+        parts = parts[~done & (step < STEPS)]
+        first_a, last_a, first_b, last_b, step = parts.T
+        i = (first_a + last_a) // 2 + (step + 1) // 2 * np.where(step % 2, 1, -1)
+        inside = (i >= first_a) & (i < last_a)
+        i = np.where(inside, i, first_a)
+        j = np.searchsorted(b, a[i])
+        cut = inside & (b[j] == a[i])
+        new = [parts[~cut] + [0, 0, 0, 0, 1]]
+        start = np.zeros(np.count_nonzero(cut), np.int64)
+        new.append(np.stack([first_a[cut], i[cut], first_b[cut], j[cut], start], axis=1))
+        new.append(np.stack([i[cut] + 1, last_a[cut], j[cut] + 1, last_b[cut], start], axis=1))
+        for first_a, last_a, first_b, last_b, _ in far.tolist():  # nothing near the middle: search the whole part
+            every = np.arange(first_a, last_a)
+            every = every[b[np.searchsorted(b, a[every])] == a[every]]
+            if len(every):
+                i = every[np.abs(every - (first_a + last_a) // 2).argmin()]
+                j = np.searchsorted(b, a[i])
+                new.append(np.array([[first_a, i, first_b, j, 0], [i + 1, last_a, j + 1, last_b, 0]]))
+            else:
+                found.append(np.array([[last_a, last_b]]))
+        parts = np.concatenate(new)
+    cuts = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+    cuts = cuts[np.argsort(cuts[:, 0])]
+    return cuts[:, 0], cuts[:, 1]
+
+
+def written_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The ids of each group as ``a1,a2|b1``, joined by ``;``, in one string for the groups up to each of ``ends``."""
+    group_a = np.searchsorted(last_a, np.arange(len(a)))
+    group_b = np.searchsorted(last_b, np.arange(len(b)))
+    # Ids of A come before those of B in each group.
+    at_a = np.arange(len(a)) + np.append(0, last_b + 1)[group_a]
+    at_b = np.arange(len(b)) + last_a[group_b] + 1
+    ids, marks = np.zeros(len(a) + len(b), np.int64), np.zeros(len(a) + len(b), np.int8)
+    ids[at_a], ids[at_b] = a, b
+    marks[at_a[last_a]], marks[at_b[last_b]] = 1, 2
+    marks = pa.DictionaryArray.from_arrays(pa.array(marks), pa.array([",", "|", ";"])).cast(pa.string())
+    texts = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), marks, "")
+    sizes = np.cumsum(np.append(0, pc.binary_length(texts).to_numpy()))
+    data, stops = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py(), [0]
+    stops += sizes[np.append(0, last_a + last_b + 2)[ends]].tolist()
+    return [data[i : max(i, j - 1)] for i, j in zip(stops, stops[1:])]
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -72,63 +110,75 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Aligner(dict):
-    """Maps a word, with the white space before it, to ``(n_a, n_b, groups, links)``.
+    """Aligns many texts at once.
 
-    ``groups`` is written as in :func:`align`; ``links`` holds a number for each
-    pair of linked ids.  A word that one of the tokenizers does not keep byte
-    for byte is mapped to None.
+    It maps each word, with the white space before it, to its ids in both
+    vocabularies as 32-bit integers, or to None if one of them does not keep the
+    word byte for byte.
     """
 
     def __init__(self, definition_a: str, model_b: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
         super().__init__()
-        self.a = Tokenizer.from_str(definition_a)
-        self.a.encode_special_tokens = True
+        definition = json.loads(definition_a)
+        splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+        special = {token["content"] for token in definition.get("added_tokens", [])}
+        alphabet, vocabulary = _byte_alphabet(), model["vocab"]
+        ranks = {bytes(alphabet[c] for c in t): i for t, i in vocabulary.items() if t not in special}
+        merges = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or merges != sorted(merges):
+            raise ValueError("the first tokenizer must be a byte-level BPE that numbers its tokens in the order of the merges")
+        self.sizes_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes_a[list(ranks.values())] = [len(t) for t in ranks]
+        self.encode_a = Encoding("a", pat_str=BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.b = SentencePieceProcessor(model_proto=model_b)
-        alphabet = _byte_alphabet()
-        self.bytes_a = {
-            i: bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode()
-            for t, i in self.a.get_vocab().items()
-        }
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        splitter = json.loads(definition_a).get("pre_tokenizer") or {}
-        by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+        self.sizes_b = np.array([len(t) for t in self.bytes_b], np.int64)
+        self.again: set[str] = set()
         # No piece may reach over the start of a word.
-        self.by_word = by_word and not any(re.search("[^▁]▁|\n", p) for p in pieces)
+        self.by_word = not any(re.search("[^▁]▁|\n", p) for p in pieces)
         self.words = (WORD if self.by_word else WHOLE).findall
 
-    def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
-        a = self.a.encode(word, add_special_tokens=False).ids
+    def _learn(self, words: set[str]) -> None:
+        if len(self) > WORDS:
+            for word in self.keys() - self.again:
+                del self[word]
+            self.again.clear()
+        new = [word for word in words if word not in self]
+        self.again |= words.difference(new)
         # The model puts a space before each text; a letter before a word takes it, and its token is left out.
-        b = self.b.encode("a" + word)[1:] if self.by_word else self.b.encode(word[1:])
-        in_a, in_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        found = None
-        if b"".join(in_a) == b"".join(in_b) == word.encode():
-            ends = [np.cumsum([len(t) for t in tokens]).tolist() for tokens in (in_a, in_b)]
-            groups, links, i, j = [], [], 0, 0
-            for last_a, last_b in shared_cuts(*ends):
-                group = (a[i : last_a + 1], b[j : last_b + 1])
-                groups.append("|".join(",".join(map(str, ids)) for ids in group))
-                links.append(a[last_a] << 32 | b[last_b])
-                i, j = last_a + 1, last_b + 1
-            found = (len(a), len(b), ";".join(groups), np.array(links, "<u8").tobytes())
-        if len(word) <= LONGEST:
-            if len(self) >= WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def align(self, text: str) -> tuple[int, int, str, bytes]:
-        words = list(map(self.__getitem__, self.words(" " + text))) if text else []
-        if not words or None in words:
-            return 0, 0, "", b""
-        n_a, n_b, groups, links = zip(*words)
-        return sum(n_a), sum(n_b), ";".join(groups), b"".join(links)
+        in_b = self.b.encode(["a" + w for w in new] if self.by_word else [w[1:] for w in new], num_threads=1)
+        for word, b in zip(new, in_b):
+            b = b[1:] if self.by_word else b
+            same = b"".join([self.bytes_b[i] for i in b]) == word.encode()
+            self[word] = (array("I", self.encode_a(word)).tobytes(), array("I", b).tobytes()) if same else None
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], list[bytes]]:
+        """Numbers of tokens of A and B, groups and links of each text (see :func:`align`)."""
+        split = [self.words(" " + text) if text else [] for text in texts]
+        self._learn(set().union(*split))
+        in_a, in_b = [], []
+        for words in split:
+            found = [self[w] for w in words]
+            found = [] if None in found else found
+            in_a.append(b"".join([a for a, _ in found]))
+            in_b.append(b"".join([b for _, b in found]))
+        for word in [w for w in self.keys() & set().union(*split) if len(w) > LONGEST]:
+            del self[word]
+        n_a, n_b = (np.array([len(x) // 4 for x in some], np.int64) for some in (in_a, in_b))
+        a, b = (np.frombuffer(b"".join(some), np.uint32).astype(np.int64) for some in (in_a, in_b))
+        last_a, last_b = shared_cuts(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
+        ends = np.searchsorted(last_a, np.cumsum(n_a))
+        links = (a[last_a] << 32 | b[last_b]).tobytes()
+        return (
+            n_a, n_b, written_groups(a, b, last_a, last_b, ends),
+            [links[8 * i : 8 * j] for i, j in zip([0, *ends.tolist()], ends.tolist())],
+        )
 
 
 @lru_cache(maxsize=1)
@@ -143,8 +193,8 @@ def align(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
     Per row: ``doc_id``; ``n_a`` and ``n_b`` (tokens); ``groups``, the token ids
     as ``a1,a2|b1;a3|b2,b3``; ``links``, for each pair of tokens that end
     together, the id of A times 2**32 plus that of B, as little-endian 64-bit
-    integers.  ``tokenizer_a`` and ``model_b`` are paths to the tokenizers' files,
-    which only the driver reads.
+    integers.  ``tokenizer_a`` (a definition in JSON) and ``model_b`` are paths to
+    the tokenizers' files, which only the driver reads.
 
     Strings of special tokens in a text are plain text.  A text that is null,
     empty, or not kept byte for byte by both tokenizers has no tokens: zeros and
@@ -158,12 +208,12 @@ def align(docs: DataFrame, tokenizer_a: str, model_b: str) -> DataFrame:
         words = aligner(*shared.value)
         for batch in batches:
             for some, texts in blocks(batch, size=BLOCK):
-                n_a, n_b, groups, links = zip(*(words.align(t.decode()) for t in texts))
+                n_a, n_b, groups, links = words.align([t.decode() for t in texts])
                 yield pa.RecordBatch.from_arrays(
                     [
                         some.column("doc_id"),
-                        pa.array(n_a, pa.int64()),
-                        pa.array(n_b, pa.int64()),
+                        pa.array(n_a),
+                        pa.array(n_b),
                         pa.array(groups, pa.string()),
                         pa.array(links, pa.binary()),
                     ],

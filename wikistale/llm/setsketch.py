@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.skew import hot_keys, salted_join
+from ..session import bounded_broadcast
 from .components import connected_components
 from .storage import written
 from .words import BLOCK_BYTES, blocks, mix, split_words
@@ -204,12 +205,14 @@ def _buckets(distinct: DataFrame) -> DataFrame:
 
 
 def similar_groups(distinct: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(node, component)`` for every set of ``distinct(id, n, sketch)`` with a link; ``sets(id, set)`` holds the full sets."""
+    """``(node, component)`` for every set of ``distinct(id, n, sketch)`` with a link; ``sets(id, set)`` holds the full sets, of these ids at least."""
     buckets = _buckets(distinct)
     ids = buckets.select("id").distinct()
     sketched = written(distinct.join(ids, "id", "left_semi"), "bucket_sketches")
     pairs = _pairs(buckets.join(sketched.withColumn("group", F.col("id")), "id"), 0)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    ends = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely_ids")
+    # If they are few, the full sets are not shuffled.
+    ends = bounded_broadcast(ends, ends.count())
     sets = written(sets.join(ends, "id", "left_semi"), "likely_sets")
     # Only sets with a likely partner can still be linked.
     buckets, sketched = written(buckets.join(ends, "id", "left_semi"), "buckets"), sketched.join(ends, "id", "left_semi")
@@ -271,8 +274,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
         full.groupBy("x", "y").agg(F.min("row").alias("id"), F.min("doc_id").alias("lowest"), F.min("n").alias("n"), F.min("sketch").alias("sketch")),
         "distinct_sets",
     )
-    sets = rows.select(F.col("row").alias("id"), "set").join(distinct.select("id"), "id", "left_semi")
-    groups = similar_groups(distinct.select("id", "n", "sketch"), sets).withColumnRenamed("node", "id")
+    groups = similar_groups(distinct.select("id", "n", "sketch"), rows.select(F.col("row").alias("id"), "set"))
+    groups = groups.withColumnRenamed("node", "id")
     named = distinct.select("x", "y", "id", "lowest").join(groups, "id", "left")
     named = written(named.select("x", "y", "lowest", F.coalesce("component", "id").alias("root")), "set_groups")
     lowest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import __version__
-from .operators import categories, checks, graph, links, pages, requests, staleness
-from .plans import examples, refresh, service
+from .operators import categories, checks, graph, links, pages, redirects, requests, staleness
+from .plans import examples, history, refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
 from .schema import OUTDATED_SCHEMA, OUTDATED_TABLE
@@ -42,14 +42,19 @@ def _dump_lines(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "dump_lines")
 
 
-def store_for(spark: SparkSession) -> TableStore:
-    return TableStore(spark, f"{work_root(spark)}/tables")
+def _key(location: str) -> str:
+    """A short name for the tables of ``location``, different for each package version."""
+    return hashlib.sha1(f"{location.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
+
+
+def store_for(spark: SparkSession, location: str, name: str = "tables") -> TableStore:
+    """The store of what is derived from the tables of ``location``."""
+    return TableStore(spark, f"{work_root(spark)}/{name}/{_key(location)}")
 
 
 def _stream_dir(spark: SparkSession, name: str, location: str) -> str:
     """A stable folder per (stream, input, package version): re-running resumes from its checkpoint."""
-    key = hashlib.sha1(f"{location.rstrip('/')}|{__version__}".encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/streams/{name}/{key}"
+    return f"{work_root(spark)}/streams/{name}/{_key(location)}"
 
 
 def _outdated(t: WikiTables, k: int = K, metric: str = "digits") -> DataFrame:
@@ -69,17 +74,17 @@ def top_categories(spark: SparkSession, location: str) -> DataFrame:
 def outdated_pages(spark: SparkSession, location: str) -> DataFrame:
     """Outdated rows of the top-10 categories; stored and published as a table."""
     t = _tables(spark, location)
-    paths = store_for(spark).write_tables({OUTDATED_TABLE: _outdated(t)})
+    paths = store_for(spark, location).write_tables({OUTDATED_TABLE: _outdated(t)})
     return spark.read.schema(OUTDATED_SCHEMA).parquet(paths[OUTDATED_TABLE])
 
 
 def most_outdated_pages(spark: SparkSession, location: str) -> DataFrame:
     """The flagship answer; rebuilds and publishes both staleness tables."""
-    return _rebuild(_tables(spark, location), store_for(spark), run_id=new_run_id())
+    return _rebuild(_tables(spark, location), store_for(spark, location), run_id=new_run_id())
 
 
 def rebuild_outdated_tables(spark: SparkSession, location: str) -> DataFrame:
-    return _rebuild(_tables(spark, location), store_for(spark))
+    return _rebuild(_tables(spark, location), store_for(spark, location))
 
 
 def most_outdated_pages_seconds(spark: SparkSession, location: str) -> DataFrame:
@@ -123,6 +128,16 @@ def most_outdated_in_category_tree(spark: SparkSession, location: str) -> DataFr
     return staleness.most_outdated_in_category_tree(t.page, t.pagelinks, t.categorylinks, t.category, K)
 
 
+def redirect_followed_staleness(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    redirect = read_table(spark, location, "redirect")
+    return redirects.redirect_followed_staleness(t.page, t.pagelinks, t.categorylinks, t.category, redirect)
+
+
+def resolve_redirects(spark: SparkSession, location: str) -> DataFrame:
+    return redirects.resolve_redirects(_tables(spark, location).page, read_table(spark, location, "redirect"))
+
+
 # Categories --------------------------------------------------------------
 
 def top_category_members(spark: SparkSession, location: str) -> DataFrame:
@@ -338,7 +353,9 @@ def outdated_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Lookup of the title with the largest stored counter (the documented example)."""
     t = _tables(spark, location)
     first = categories.top_categories(t.category, 1).first()
-    return service.outdated_by_category(_most_outdated(t), first["cat_title"] if first else None)
+    return staleness.most_outdated_of_category(
+        t.page, t.pagelinks, t.categorylinks, t.category, first["cat_title"] if first else None, K
+    )
 
 
 def export_json_records(spark: SparkSession, location: str) -> DataFrame:
@@ -352,7 +369,7 @@ def export_json_records(spark: SparkSession, location: str) -> DataFrame:
 
 def dedupe_request_log(spark: SparkSession, location: str) -> DataFrame:
     """Write the cleaned request table and return it."""
-    paths = store_for(spark).write_tables({"api_requests_clean": requests.dedupe_requests(_requests(spark, location))})
+    paths = store_for(spark, location).write_tables({"api_requests_clean": requests.dedupe_requests(_requests(spark, location))})
     return spark.read.parquet(paths["api_requests_clean"])
 
 
@@ -396,6 +413,28 @@ def stream_request_counts(spark: SparkSession, location: str) -> DataFrame:
     return request_streams.stream_request_counts(log, f"{folder}/out", f"{folder}/checkpoint")
 
 
+def request_sessions(spark: SparkSession, location: str) -> DataFrame:
+    return requests.request_sessions(_requests(spark, location))
+
+
+# Monthly dumps -----------------------------------------------------------
+
+def page_versions(spark: SparkSession, location: str) -> DataFrame:
+    return history.page_versions(read_table(spark, location, "dump_snapshots"))
+
+
+def outdated_pages_history(spark: SparkSession, location: str) -> DataFrame:
+    return history.outdated_pages_history(read_table(spark, location, "dump_snapshots"), store_for(spark, location, "history"))
+
+
+def outdated_page_turnover(spark: SparkSession, location: str) -> DataFrame:
+    return history.outdated_page_turnover(read_table(spark, location, "dump_snapshots"))
+
+
+def incremental_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return history.incremental_refresh(read_table(spark, location, "dump_snapshots"), store_for(spark, location, "incremental"))
+
+
 # Dumps -------------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, location: str) -> DataFrame:
@@ -412,7 +451,7 @@ def dump_quarantine(spark: SparkSession, location: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, location: str, table: str) -> DataFrame:
     decoded = dumps.decode_dump_table(_dump_lines(spark, location), table)
-    paths = store_for(spark).write_tables({f"ingested_{table}": decoded})
+    paths = store_for(spark, location).write_tables({f"ingested_{table}": decoded})
     return spark.read.parquet(paths[f"ingested_{table}"])
 
 
@@ -433,8 +472,7 @@ def ingest_category_dump(spark: SparkSession, location: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, location: str) -> DataFrame:
-    store = TableStore(spark, f"{work_root(spark)}/refresh")
-    return refresh.full_refresh(_dump_lines(spark, location), store)
+    return refresh.full_refresh(_dump_lines(spark, location), store_for(spark, location, "refresh"))
 
 
 def stream_dump_ingest(spark: SparkSession, location: str) -> DataFrame:

@@ -13,13 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stamps import score_function
-from ..schema import OUTDATED_SCHEMA, conform
+from ..schema import OUTDATED_SCHEMA, conform_columns
 from ..session import bounded_broadcast
 from .categories import DEFAULT_K, category_members, top_categories
 from .skew import hot_key_sets, salted_join
 
 
-def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame, metric: str = "digits") -> DataFrame:
+def link_targets(page: DataFrame) -> DataFrame:
+    """Pages as link targets: the name that a link gives (dst_namespace, dst_title) and the columns of the page it means."""
+    return page.select(
+        F.col("page_namespace").alias("dst_namespace"),
+        F.col("page_title").alias("dst_title"),
+        F.col("page_id").alias("pl_page_id"),
+        F.col("page_title").alias("pl_page_title"),
+        F.col("page_touched").alias("pl_page_touched"),
+    ).where(F.col("pl_page_touched").isNotNull())
+
+
+def score_member_links(
+    members: DataFrame, page: DataFrame, pagelinks: DataFrame, metric: str = "digits", targets: DataFrame | None = None
+) -> DataFrame:
     """Outdated links from member pages, one row per (membership, link row, target).
 
     ``members`` carries cl_from, cat_id, cat_title, cat_pages (a bag).  The
@@ -29,6 +42,9 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     Every join on a link column is salted for its hot keys: hub targets in
     the target join, and sources with a very large out-degree in the two
     joins on the source id.
+
+    ``targets`` may replace :func:`link_targets`, to give names to other pages;
+    columns that it has besides are added to the result.
     """
     score = score_function(metric)
     member_ids = members.select(F.col("cl_from").alias("pl_from_page_id")).distinct()
@@ -39,12 +55,8 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
     ).where(F.col("pl_from_page_touched").isNotNull())
     src = src.join(member_ids, "pl_from_page_id", "left_semi")
 
-    dst = page.select(
-        F.col("page_id").alias("pl_page_id"),
-        F.col("page_title").alias("pl_page_title"),
-        F.col("page_touched").alias("pl_page_touched"),
-        F.col("page_namespace").alias("dst_namespace"),
-    ).where(F.col("pl_page_touched").isNotNull())
+    dst = link_targets(page) if targets is None else targets
+    further = [c for c in dst.columns if c not in OUTDATED_SCHEMA.names and not c.startswith("dst_")]
 
     links = pagelinks.select("pl_from", "pl_namespace", "pl_title")
     hot_sources, hot_targets = hot_key_sets(links, [["pl_from"], ["pl_namespace", "pl_title"]])
@@ -54,13 +66,13 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
             from_members,
             dst,
             ["pl_namespace", "pl_title"],
-            ["dst_namespace", "pl_page_title"],
+            ["dst_namespace", "dst_title"],
             hot_targets,
             extra=F.col("pl_from_page_touched") < F.col("pl_page_touched"),
         )
         .withColumn("page_touched_diff", score("pl_from_page_touched", "pl_page_touched"))
         .where(F.col("page_touched_diff").isNotNull())
-        .drop("pl_namespace", "pl_title", "dst_namespace")
+        .drop("pl_namespace", "pl_title", "dst_namespace", "dst_title")
     )
     joined = salted_join(
         outdated,
@@ -69,7 +81,7 @@ def score_member_links(members: DataFrame, page: DataFrame, pagelinks: DataFrame
         ["cl_from"],
         hot_sources,
     )
-    return conform(joined, OUTDATED_SCHEMA)
+    return joined.select(*conform_columns(OUTDATED_SCHEMA), *further)
 
 
 def outdated_pages(
@@ -134,6 +146,19 @@ def most_outdated_pages(outdated: DataFrame, max_categories: int | None = DEFAUL
     return argmin_with_ties(outdated, "cat_id", "page_touched_diff")
 
 
+def most_outdated_of_category(
+    page: DataFrame, pagelinks: DataFrame, categorylinks: DataFrame, category: DataFrame, title: str | None, k: int = DEFAULT_K
+) -> DataFrame:
+    """The most outdated rows of one top-k category by exact title, without computing the others.
+
+    The title is matched before any link is read.  A title that is null,
+    unknown or not among the top k gives no rows.
+    """
+    one = top_categories(category, k).where(F.col("cat_title") == F.lit(title))
+    members = category_members(categorylinks, one, k)
+    return argmin_with_ties(score_member_links(members, page, pagelinks), "cat_id", "page_touched_diff")
+
+
 def most_outdated_all_categories(
     page: DataFrame, pagelinks: DataFrame, categorylinks: DataFrame, category: DataFrame
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,9 +27,14 @@ OUTDATED_TABLE = "outdated_pages_in_top_category"
 MOST_OUTDATED_TABLE = "most_outdated_page_in_top_category"
 
 
+def conform_columns(schema: T.StructType) -> list[Column]:
+    """``schema``'s columns by name, in order, cast to the declared types."""
+    return [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, in order, cast to the declared types."""
-    return df.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields))
+    return df.select(*conform_columns(schema))
 
 
 def conform_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -13,14 +13,16 @@ columns the jobs need are present.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.sqldump import field_value, insert_tuples, tuple_fields
+from ..functions.sqldump import field_value, insert_tuples, once, tuple_fields
+from ..session import reliable_checkpoint
 
 INSERT_PREFIX = "INSERT INTO "
 
@@ -149,14 +151,13 @@ def parsed_insert_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, well_formed, fields (array<array<string>>).
     """
-    inserts = lines.where(F.col("line").startswith(INSERT_PREFIX)).select(
-        "file_name", "line_no", insert_tuples(F.col("line")).alias("_p")
-    )
-    return inserts.select(
-        "file_name",
-        "line_no",
-        F.col("_p.well_formed").alias("well_formed"),
-        tuple_fields(F.col("_p.tuples")).alias("fields"),
+
+    def split(found: Column) -> Column:
+        return F.struct(found["well_formed"].alias("well_formed"), tuple_fields(found["tuples"]).alias("fields"))
+
+    inserts = lines.where(F.col("line").startswith(INSERT_PREFIX))
+    return inserts.select("file_name", "line_no", once(insert_tuples(F.col("line")), split).alias("_p")).select(
+        "file_name", "line_no", "_p.well_formed", "_p.fields"
     )
 
 
@@ -236,16 +237,17 @@ def check_headers(table: str, dumps: list[DumpFile] | None) -> None:
             raise DumpError(f"dump {dump.file_name!r} lacks required columns {missing}")
 
 
-def decode_parsed(parsed: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
-    """Typed rows of one table from already parsed insert lines (see :func:`decode_table`)."""
-    schema = schema or DUMP_SCHEMAS[table]
-    n = len(dump.columns)
+def decode_files(
+    parsed: DataFrame, file_names: list[str], columns: tuple[str, ...], schema: T.StructType, keep: Sequence[Column] = ()
+) -> DataFrame:
+    """Typed rows of the parsed insert lines of files whose headers all name ``columns``; ``keep`` adds columns of the line."""
+    n = len(columns)
     good = (
-        parsed.where(F.col("file_name") == dump.file_name)
+        parsed.where(F.col("file_name").isin(file_names))
         .where(F.col("well_formed") & F.forall("fields", lambda f: F.size(f) == F.lit(n)))
-        .select(F.explode("fields").alias("f"))
+        .select(*keep, F.explode("fields").alias("f"))
     )
-    position = {name: i for i, name in enumerate(dump.columns)}
+    position = {name: i for i, name in enumerate(columns)}
     out = []
     for field in schema.fields:
         if field.name in position:
@@ -253,7 +255,12 @@ def decode_parsed(parsed: DataFrame, table: str, dump: DumpFile, schema: T.Struc
             out.append(text.try_cast(field.dataType).alias(field.name))
         else:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return good.select(*out)
+    return good.select(*[c for c in good.columns if c != "f"], *out)
+
+
+def decode_parsed(parsed: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
+    """Typed rows of one table from already parsed insert lines (see :func:`decode_table`)."""
+    return decode_files(parsed, [dump.file_name], dump.columns, schema or DUMP_SCHEMAS[table])
 
 
 def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructType | None = None) -> DataFrame:
@@ -269,10 +276,16 @@ def decode_table(lines: DataFrame, table: str, dump: DumpFile, schema: T.StructT
 
 
 def decode_dump_table(lines: DataFrame, table: str) -> DataFrame:
-    """Decode every distinct dump of ``table``, each by its own header."""
+    """Decode every distinct dump of ``table``, each by its own header.
+
+    Lines are parsed once and the parsed ones are checkpointed: otherwise the
+    parsing would be repeated in every expression that reads its result.
+    """
     dumps = choose_dump_files(lines).get(table)
     check_headers(table, dumps)
-    return reduce(DataFrame.unionByName, [decode_table(lines, table, dump) for dump in dumps])
+    files = [dump.file_name for dump in dumps]
+    parsed = reliable_checkpoint(parsed_insert_lines(lines.where(F.col("file_name").isin(files))))
+    return reduce(DataFrame.unionByName, [decode_parsed(parsed, table, dump) for dump in dumps])
 
 
 def read_dump_files(spark: SparkSession, path: str, pattern: str = "*.sql*") -> DataFrame:

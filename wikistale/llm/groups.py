@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.skew import hot_keys, salted_join
-from .storage import written
-
 # Facts about so many groups are sent to all executors.
 BROADCAST = 100_000
 
 
-def with_group_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+def with_group_facts(rows: DataFrame, facts: DataFrame, key: str, few: int = BROADCAST) -> DataFrame:
     """``rows`` with the columns of ``facts``, which has one row for each value of ``key`` in ``rows``; nulls are a value.
 
-    The facts are broadcast if they are counted to be few.  Otherwise both are
-    joined by ``key``, with the rows of its frequent values spread over tasks.
+    ``facts`` is a stored table.  It is broadcast if it has at most ``few`` rows.
+    Otherwise both are joined by ``key``, with the rows of its frequent values
+    spread over tasks.
     """
-    facts = written(facts, "group_facts")
-    if facts.count() <= BROADCAST:
+    if facts.count() <= few:
         other = F.broadcast(facts.withColumnRenamed(key, "__key"))
         return rows.join(other, rows[key].eqNullSafe(other["__key"])).drop("__key")
     # Text that tells null from every value.

@@ -26,6 +26,8 @@ _EMPTY = frozenset(["hr"])
 # Tags whose start ends an open element of the same kind within the nearest container.
 _SIBLINGS = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "td": "tr", "th": "tr", "tr": "table", "option": "select"}
 _INLINE_ONLY = frozenset("p h1 h2 h3 h4 h5 h6".split())
+# Blocks nested deeper than this belong to the last one above.
+DEPTH = 150
 
 
 @dataclass
@@ -51,9 +53,14 @@ class Block:
 
 
 def parse(html: str) -> Block:
-    """The page's blocks, below one root; scripts, styles, comments and the title are left out."""
+    """The page's blocks, below one root; scripts, styles, comments and the title are left out.
+
+    Texts of blocks that are nested too deeply stay apart, within the deepest
+    block that is kept.
+    """
     root = Block("page")
-    stack, text, linked, link_from, in_link = [root], [], 0, 0, False
+    stack, text, linked, in_link = [root], [], 0, False
+    too_deep: dict[str, int] = {}
 
     def flush() -> None:
         nonlocal linked
@@ -84,6 +91,9 @@ def parse(html: str) -> Block:
             continue
         flush()
         in_link = in_link and tag != "li"
+        if end and too_deep.get(tag):
+            too_deep[tag] -= 1
+            continue
         if end:
             for at in range(len(stack) - 1, 0, -1):
                 if stack[at].tag == tag:
@@ -99,6 +109,10 @@ def parse(html: str) -> Block:
                     break
                 if stack[at].tag in _SIBLINGS[tag].split() or stack[at].tag == "table":
                     break
+        if len(stack) > DEPTH:
+            if tag not in _EMPTY and tag not in _INLINE_ONLY and tag not in _SIBLINGS:
+                too_deep[tag] = too_deep.get(tag, 0) + 1
+            continue
         marks: frozenset[str] = frozenset()
         if rest and "=" in rest:
             found = " ".join(a or b or c for a, b, c in _MARKS.findall(rest))

@@ -216,7 +216,7 @@ def encode(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
     schema = f"vec_id {kinds['vec_id']}, label {kinds['label']}, code string, error long"
     coded = written(rows.mapInArrow(run, schema), "vector_codes")
-    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    by_label = written(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label_errors")
     return with_group_facts(coded, by_label, "label").select(
         "vec_id", "code", "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256")
     )

@@ -5,7 +5,8 @@ per host are aligned by simple tree matching, which finds the largest set of
 nodes that pair up in order.  Texts that stay constant at aligned nodes are the
 template.  Nodes whose text varies are slots; slots that mostly hold links, and
 those in menus, sidebars, notices, adverts, forms or comments, are no content.
-The text in all other slots is the page's main text.
+The text in all other slots is the page's main text, with the constant headings
+between them: many articles have a section called "Background".
 """
 
 from __future__ import annotations
@@ -19,12 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .groups import with_group_facts
 from .html import Block, Text, parse
+from .storage import written
 
 # Pages per host that a wrapper is learned from, and pages that must share a text to make it template.
 PAGES, SHARED = 8, 3
-# Slots with at least this share of linked characters hold links rather than text.
-LINKS = 0.6
+# Texts of one kind with at least this share of linked characters are links, if they are so on most pages that have them.
+LINKS, MOST = 0.6, 0.75
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th summary".split())
+# Child blocks with more changes of kind than this are matched kind by kind.
+RUNS = 40
+# Wrappers for so many hosts are sent to all executors.
+HOSTS = 2000
 # Elements, and words in a class, id or role, that mark parts beside the main text.
 ASIDE_TAGS = frozenset("aside button dialog footer form menu nav select".split())
 ASIDE_MARKS = frozenset(
@@ -37,9 +45,18 @@ Path = tuple[str, ...]
 
 
 def _runs(block: Block) -> list[list[Block]]:
-    """Child blocks, with neighbours of the same kind (such as paragraphs) taken together."""
+    """Child blocks, with neighbours of the same kind (such as paragraphs) taken together.
+
+    Where kinds alternate often, as in a long list of terms, all blocks of a kind are.
+    """
     blocks = [item for item in block.items if isinstance(item, Block)]
-    return [list(run) for _, run in groupby(blocks, key=lambda b: b.label)]
+    runs = [list(run) for _, run in groupby(blocks, key=lambda b: b.label)]
+    if len(runs) <= RUNS:
+        return runs
+    kinds: dict[tuple[str, frozenset[str]], list[Block]] = {}
+    for b in blocks:
+        kinds.setdefault(b.label, []).append(b)
+    return list(kinds.values())
 
 
 def match(a: Block, b: Block, pairs: list[tuple[Block, Block]] | None = None) -> int:
@@ -85,8 +102,17 @@ def slots(block: Block, path: Path = ()) -> Iterator[tuple[Path, Text, bool, boo
     return walk(block, path, False, False)
 
 
+def link_lists(found: list[tuple[Path, Text, bool, bool]]) -> tuple[set[str], set[str]]:
+    """All paths of a page, and those whose texts are mostly links."""
+    linked, total = defaultdict(int), defaultdict(int)
+    for path, text, *_ in found:
+        linked["/".join(path)] += text.linked
+        total["/".join(path)] += len(text.text)
+    return set(total), {p for p in total if linked[p] >= LINKS * total[p]}
+
+
 def learn(pages: list[str]) -> str:
-    """The wrapper of a host, as JSON: constant texts, and the paths of slots that mostly hold links."""
+    """The wrapper of a host, as JSON: constant texts, and the paths that hold links on most pages that have them."""
     trees = [parse(page) for page in dict.fromkeys(pages)]
     votes: Counter[str] = Counter()
     distinct: list[Block] = []
@@ -106,26 +132,34 @@ def learn(pages: list[str]) -> str:
             same |= shared
         else:
             distinct.append(tree)
-    linked, total = defaultdict(int), defaultdict(int)
+    there, linked = Counter(), Counter()
     for tree in distinct:
-        for path, text, *_ in slots(tree):
-            linked[path] += text.linked
-            total[path] += len(text.text)
+        for count, some in zip((there, linked), link_lists(list(slots(tree)))):
+            count.update(some)
     return json.dumps(
         {
             "constant": sorted(t for t, n in votes.items() if n + 1 >= max(SHARED, (len(distinct) + 1) // 2)),
-            "links": sorted("/".join(p) for p in total if linked[p] >= LINKS * total[p]),
+            "links": sorted(p for p, n in there.items() if linked[p] >= MOST * n),
         }
     )
 
 
 def extract(html: str, constant: frozenset[str], links: frozenset[str]) -> str:
     """The texts in the page's content slots, one per line."""
-    found = [
-        (text.text, article)
-        for path, text, beside, article in slots(parse(html))
-        if not beside and text.text not in constant and "/".join(path) not in links
-    ]
+    every = list(slots(parse(html)))
+    _, linked = link_lists(every)
+    linked &= links
+    found, headings = [], []
+    for path, text, beside, article in every:
+        if beside or "/".join(path) in linked:
+            headings = []
+        elif text.text not in constant:
+            found += [*headings, (text.text, article)]
+            headings = []
+        elif found and path[-1].partition(".")[0] in HEADINGS:  # stays if content follows
+            headings.append((text.text, article))
+        else:
+            headings = []
     only_article = any(article for _, article in found)
     return "\n".join(text for text, article in found if article or not only_article)
 
@@ -170,7 +204,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     space.  Pages without a host, such as those with a null url, are read
     without a wrapper, by the marks of their elements alone.  A null or empty
     page has an empty text.  Repeated rows are kept, and copies of a page count
-    once when a wrapper is learned.  A column named ``main_text`` is replaced.
+    once when a wrapper is learned.  Blocks nested more than 150 deep count as
+    part of the one above.  A column named ``main_text`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
     named = pages.withColumn("__host", F.when(host != "", host))
@@ -179,6 +214,8 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     drawn = Window.partitionBy("host").orderBy(F.xxhash64("html"), "html")
     some = known.withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= PAGES).select("host", "html")
     wrappers = some.sortWithinPartitions("host").mapInArrow(_learner, "host string, wrapper string")
-    joined = named.join(wrappers.toDF("__host", "__wrapper"), "__host", "left")
+    # Every host has a row here, also without a page to learn from, so no page is lost.
+    hosts = named.select("__host").distinct().join(wrappers.toDF("__host", "__wrapper"), "__host", "left")
+    joined = with_group_facts(named, written(hosts, "wrappers"), "__host", HOSTS)
     text = F.arrow_udf(_extractor(), "string")(F.col("html").cast("string"), F.col("__wrapper"))
     return joined.withColumn("main_text", text).drop("__host", "__wrapper")

@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lines that name a copyright holder or reserve all rights.
-COPYRIGHT_LINE = r"(?im)^\W*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|copyright|[<\[]|\d{4})|\(c\)\s|©|all rights reserved\W*$).*$"
+_MARKS = r"[^\p{L}\p{N}\r\n]*+"
+COPYRIGHT_LINE = (
+    rf"(?im)^(?:[^\p{{L}}\p{{N}}\r\n(©]|\((?!c\)))*+(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|copyright|[<\[]|\d{{4}})"
+    rf"|\(c\)\s|©|all rights reserved{_MARKS}$).*$"
+)
 # Equivalent spellings, in lower case and without punctuation, and the one that stands for them.
 SPELLINGS = [
     (r"\b(authori|categori|emphasi|initiali|maximi|minimi|optimi|organi|reali|recogni|utili)s(e|ed|es|ing|ation|ations)\b", "$1z$2"),

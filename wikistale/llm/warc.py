@@ -46,8 +46,24 @@ def first_value(headers: Headers, name: str) -> str | None:
     return next((value for key, value in headers if key.lower() == name.lower()), None)
 
 
-def payload(headers: Headers, body: bytes) -> bytes:
-    """An HTTP body without its transfer and content encodings; what cannot be decoded stays as it is."""
+def inflated(body: bytes) -> bytes | None:
+    """A body of gzip, zlib or raw deflate data, up to where it breaks off; None if it is neither."""
+    for form in (47, -15):  # with a header, or without
+        parts, left = [], body
+        try:
+            while left:  # a body may consist of several gzip members
+                member = zlib.decompressobj(form)
+                parts.append(member.decompress(left))
+                left = member.unused_data
+        except zlib.error:  # bytes after the last member are padding
+            pass
+        if parts or not body:
+            return b"".join(parts)
+    return None
+
+
+def payload(headers: Headers, body: bytes) -> tuple[bytes, str | None]:
+    """An HTTP body without its transfer and content encodings, and the first encoding that could not be taken off, if any."""
     if "chunked" in (first_value(headers, "Transfer-Encoding") or "").lower():
         parts, left = [], body
         while match := re.match(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n", left):
@@ -57,17 +73,13 @@ def payload(headers: Headers, body: bytes) -> bytes:
             if not size:
                 break
         body = b"".join(parts) if parts else body
-    if re.search(r"\b(gzip|deflate)\b", first_value(headers, "Content-Encoding") or "", re.I):
-        parts, left = [], body
-        try:
-            while left:  # a body may consist of several gzip members
-                member = zlib.decompressobj(47)
-                parts.append(member.decompress(left))
-                left = member.unused_data
-        except zlib.error:  # bytes after the last member are padding
-            pass
-        body = b"".join(parts) if parts else body
-    return body
+    encodings = [e.strip() for e in (first_value(headers, "Content-Encoding") or "").lower().split(",")]
+    for encoding in reversed([e for e in encodings if e not in ("", "identity", "none")]):  # the last one was put on last
+        plain = inflated(body) if encoding in ("gzip", "x-gzip", "deflate") else None
+        if plain is None:
+            return body, encoding
+        body = plain
+    return body, None
 
 
 def decoded(headers: Headers, body: bytes) -> str:
@@ -76,7 +88,7 @@ def decoded(headers: Headers, body: bytes) -> str:
     named = named or re.search(r"charset=[\"']?([\w-]+)", body[:_HEAD_BYTES].decode("ascii", "replace"), re.I)
     try:
         return body.decode(named[1] if named else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # some names stand for no character set at all
         return body.decode("utf-8", "replace")
 
 
@@ -96,16 +108,17 @@ def derivatives(record: bytes) -> Iterator[dict]:
     source, uri = first_value(warc, "WARC-Record-ID") or f"<urn:sha1:{digest(block)[5:]}>", first_value(warc, "WARC-Target-URI")
     date = first_value(warc, "WARC-Date")
     status, http, body = split_head(block)
-    body = payload(http, body)
+    body, unknown = payload(http, body)
     about = {
         "warc": warc,
         "http": {"status": status, "headers": http},
         "block_digest": first_value(warc, "WARC-Block-Digest") or digest(block),
         "payload_digest": first_value(warc, "WARC-Payload-Digest") or digest(body),
         "payload_length": len(body),
+        "not_decoded": unknown,
     }
     content_type = first_value(http, "Content-Type") or "text/html"
-    page = decoded(http, body) if content_type.lower().startswith(("text/", "application/xhtml")) else ""
+    page = decoded(http, body) if not unknown and content_type.lower().startswith(("text/", "application/xhtml")) else ""
     plain = "\n".join(texts(parse(page))) if "html" in content_type.lower() else page
     for kind, mime, block in (
         ("metadata", "application/json", json.dumps(about, ensure_ascii=False).encode()),
@@ -130,7 +143,8 @@ def derive(records: DataFrame) -> DataFrame:
 
     ``record`` holds one whole WARC record.  Records of other types, null and
     unreadable ones give no rows; repeated ones give equal rows.  Responses
-    that are not text give an empty conversion.  Columns that have the name of
+    that are not text, or in an encoding that is not gzip or deflate, give an
+    empty conversion; the metadata then name that encoding.  Columns that have the name of
     a result column are replaced.
     """
     names = [field.split()[0] for field in RECORD.split(", ")]

@@ -5,6 +5,7 @@ import json
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 from functools import cache
@@ -172,6 +173,52 @@ def test_main_text_by_wrapper(spark):
     assert {r.page_id: r.main_text for r in out if r.page_id >= 20} == {20: "", 21: "", 22: "alone"}
 
 
+def main_texts(spark, pages):
+    rows = [(k, "https://h.example.org/", html) for k, html in enumerate(pages)]
+    found = wrappers.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.main_text for r in found.orderBy("page_id").collect()]
+
+
+def test_articles_keep_their_common_headings_and_lists(spark):
+    # Made-up pages: every article has the same subheadings and a list; in one of them the list is full of links.
+    pages, wanted = [], []
+    for k in range(12):
+        a, b, c, d = (prose(8) for _ in range(4))
+        item = f"<a href=x>{c}</a>" if k == 3 else c
+        body = f"<h1>{a}</h1><h2>Background</h2><p>{b}</p><ul><li>{item}<li>{item}</ul><h2>See also</h2><p>{d}</p>"
+        menu = "".join(f"<li><a href=y>{prose(1)} page</a>" for _ in range(5))
+        pages.append(f"<div><p>Made by hand</p><ol>{menu}</ol></div><div class=body>{body}</div><div><h2>More</h2><p>Made by hand</p></div>")
+        wanted.append("\n".join([a, "Background", b, c, c, "See also", d]))
+    assert main_texts(spark, pages) == wanted
+
+
+def test_deep_pages_and_long_lists_of_terms(spark):
+    deep = "<div>" * 10_000 + "<p>at the bottom</p>" + "</div>" * 10_000 + "<p>after it</p>"
+    assert main_texts(spark, [deep] * 2) == ["at the bottom\nafter it"] * 2
+    terms = [wrappers.parse("<dl>" + "".join(f"<dt>{prose(1)}<dd>{prose(4)}" for _ in range(1000)) + "</dl>") for _ in range(2)]
+    start = time.process_time()
+    wrappers.match(*terms, [])
+    assert time.process_time() - start < 1
+
+
+def test_warc_responses_of_any_kind():
+    html = "<p>naïve</p>" + "<div>" * 5000 + "deep"
+
+    def plain(body, *http):
+        block = "\r\n".join(["HTTP/1.1 200 OK", *http]).encode() + b"\r\n\r\n" + body
+        about, conversion = warc.derivatives(warc.build_record("response", "<urn:x>", [], block))
+        return json.loads(warc.split_head(about["record"])[2])["not_decoded"], warc.split_head(conversion["record"])[2].decode().strip()
+
+    whole, kind = (None, "naïve\ndeep"), "Content-Type: text/html"
+    for charset in ("undefined", "no-such", "utf-8", "idna"):
+        assert plain(html.encode(), f"{kind}; charset={charset}") == whole
+    raw = zlib.compressobj(wbits=-15)
+    raw = raw.compress(html.encode()) + raw.flush()
+    assert plain(raw, kind, "Content-Encoding: deflate") == plain(zlib.compress(html.encode()), kind, "Content-Encoding: deflate") == whole
+    assert plain(gzip.compress(raw), kind, "Content-Encoding: deflate, gzip") == whole
+    assert plain(b"\x0b\x02\x80", kind, "Content-Encoding: br") == ("br", "")
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\n\r\n<p>caf\xe9</p><script>x</script>"
     fields = [("WARC-Target-URI", "http://e.example/"), ("WARC-Date", "2026-01-01T00:00:00Z"), ("WARC-Block-Digest", "sha1:ABC")]
@@ -210,6 +257,21 @@ def test_licences(spark):
     assert got == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None}
 
 
+def test_a_licence_below_an_article_is_no_licence(spark):
+    mit = licences.LICENCES[0][2]
+    articles = {1: "Статья о языке.\nЕщё строка\n© 2020 Автор\n" + mit, 2: "An article.\n© 2020 Author\n" + mit, 3: "\n(c) 2020 Автор\n" + mit}
+    docs = spark.createDataFrame(list(articles.items()), "doc_id long, text string")
+    known = licences.known_licences(spark).persist()
+    assert {r.doc_id: r.licence for r in licences.identify(docs, known).collect()} == {1: None, 2: None, 3: "MIT"}
+    times = []
+    for line in ("An ordinary line of a text", "Обычная строка текста, и не", "«— … » „ “ · ( ( ( ( — —"):
+        long = spark.createDataFrame([(1, f"{line}\n" * 20_000)], "doc_id long, text string")
+        start = time.monotonic()
+        licences.identify(long, known).collect()
+        times.append(time.monotonic() - start)
+    assert max(times) < 5 * min(times) + 5
+
+
 def test_long_licences(spark):
     text = {name: text for name, _, text in licences.whole_texts()}
     gpl, end = text["GPL-2.0"], "END OF TERMS AND CONDITIONS"
@@ -241,6 +303,31 @@ def test_quality_counts_match_brute_force(docs):
         )
 
 
+def test_outliers_are_those_of_a_plain_search(spark):
+    """Distances and verdicts from estimates made here with numpy, for made-up groups of uneven size."""
+    names = list(quality.FEATURES)
+    floors = np.array(list(quality.FEATURES.values())) ** 2
+    groups = {"a": RNG.normal(size=(900, 5)), "b": RNG.normal(size=(120, 5)) * 3 + 2, "same": np.ones((150, 5))}
+    groups["a"][:40] += 9  # outliers
+    rows = [(g, *map(float, v)) for g, some in groups.items() for v in some]
+    table = spark.createDataFrame(rows, ", ".join(["group string", *(f"{n} double" for n in names)])).persist()
+    found = quality._with_distance(table, quality.robust_estimates(table)).collect()
+    for g, some in groups.items():
+        best = None
+        for _ in range(60):  # the smallest determinant over many starts
+            near = some[RNG.choice(len(some), 30, replace=False)]
+            for _ in range(15):
+                centre, spread = near.mean(0), 1.4 * np.cov(near.T, bias=True) + np.diag(floors)
+                away = np.einsum("ni,ij,nj->n", some - centre, np.linalg.inv(spread), some - centre)
+                near = some[away <= np.quantile(away, quality.SHARE)]
+            if best is None or np.linalg.det(spread) < best[0]:
+                best = np.linalg.det(spread), away
+        distance = np.array([r.distance for r in found if r.group == g])
+        assert ((distance > quality.CUTOFF) == (best[1] > quality.CUTOFF)).mean() > 0.995
+        assert np.allclose(np.median(distance), np.median(best[1]), rtol=0.1, atol=1e-6)
+    assert sum(r.distance > quality.CUTOFF for r in found if r.group == "a") >= 40
+
+
 def test_empty_tables(spark, tokenizer, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert packing.pack(none, tokenizer, 2).count() == 0

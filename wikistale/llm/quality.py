@@ -14,6 +14,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .groups import with_group_facts
 from .storage import written
 
 SPACE = r"[ \x09-\x0D]"
@@ -100,13 +101,13 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``distance``: the squared Mahalanobis distance from the centre of the row's group."""
     away = [F.col(x) - F.col(f"m_{i}") for i, x in enumerate(FEATURES)]
     terms = [(1 if i == j else 2) * away[i] * away[j] * F.col(f"v_{i}_{j}") for i in range(_N) for j in range(i, _N)]
-    return rows.join(estimates, "group", "left").select(*rows.columns, sum(terms[1:], terms[0]).alias("distance"))
+    return with_group_facts(rows, estimates, "group").select(*rows.columns, sum(terms[1:], terms[0]).alias("distance"))
 
 
 def _nearest(rows: DataFrame) -> DataFrame:
     """Rows whose distance is within the ``SHARE`` quantile of their group."""
     limits = rows.groupBy("group").agg(F.percentile_approx("distance", SHARE, 10_000).alias("limit"))
-    return rows.join(limits, "group").where("distance <= limit")
+    return with_group_facts(rows, written(limits, "distance_limits"), "group").where("distance <= limit")
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -148,11 +149,11 @@ def _grouped(rows: DataFrame) -> DataFrame:
             .alias("group"),
         )
     )
-    return rows.withColumn("own", own).join(written(groups, "groups"), "own", "left").drop("own")
+    return with_group_facts(rows.withColumn("own", own), written(groups, "groups"), "own").drop("own")
 
 
 def judge(docs: DataFrame, keep: Collection[str] = ("doc_id",)) -> DataFrame:
-    """One row per document: ``row`` with the columns to ``keep``, its counts, ``base_failed``, ``distance``, ``kept``.
+    """One row per document: ``row`` with the columns to ``keep``, its counts, ``base_failed``, ``kept``, ``distance``.
 
     A text fails the base rules with fewer than ten words, or with more than 20%
     of its words in repeated five-word windows.  Of the others, outliers of their
@@ -180,6 +181,6 @@ def judge(docs: DataFrame, keep: Collection[str] = ("doc_id",)) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        "distance",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)).alias("kept"),
+        "distance",
     )

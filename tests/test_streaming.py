@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from wikistale import jobs
 from wikistale.operators import requests as req
 from wikistale.operators import staleness
 from wikistale.sources.tables import WikiTables, read_table
@@ -86,3 +87,31 @@ def test_dump_ingest_stream_loads_every_dump_of_a_table(spark, data_dir, scratch
     batch = Counter(map(tuple, dumps.decode_dump_table(both, "category").collect()))
     assert sum(batch.values()) > dumps.decode_dump_table(lines, "category").count()
     assert Counter(map(tuple, DumpIngestStream(spark, f"{scratch}/out").table("category").collect())) == batch
+
+
+def test_header_cut_by_a_batch(spark, scratch):
+    """Rows wait until their file's header is complete, also if its lines arrive out of order."""
+    name = "madeup-latest-category.sql.gz"
+    header = ["CREATE TABLE `category` (", "  `cat_id` int,", "  `cat_title` varbinary(255),", "  `cat_pages` int", ");"]
+    lines = [(name, k, line) for k, line in enumerate([*header, "INSERT INTO `category` VALUES (1,'A',3),(2,'B',4);"])]
+    ingest = DumpIngestStream(spark, f"{scratch}/cut")
+    for batch_id, some in enumerate([lines[:2] + lines[5:], lines[4:5], lines[2:4], lines[5:]]):
+        ingest.process(spark.createDataFrame(some, "file_name string, line_no bigint, line string"), batch_id)
+    found = {r.table_name: (r.rows_loaded, r.lines_rejected) for r in ingest.summary().collect()}
+    assert found["category"] == (2, 0)
+
+
+def test_added_and_replaced_input(spark, small, scratch):
+    log = spark.read.parquet(f"{small}/api_requests.parquet").limit(200)
+    path = f"{scratch}/api_requests.parquet"
+
+    def counted():
+        return jobs.stream_request_counts(spark, scratch).agg({"requests": "sum"}).first()[0]
+
+    half = log.where("crc32(string(request_id)) % 2 = 0")
+    half.coalesce(1).write.parquet(path)
+    assert counted() == half.select("request_id").distinct().count()
+    log.where("crc32(string(request_id)) % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    assert counted() == log.select("request_id").distinct().count()
+    half.coalesce(1).write.mode("overwrite").parquet(path)
+    assert counted() == half.select("request_id").distinct().count()

@@ -52,9 +52,22 @@ def store_for(spark: SparkSession, location: str, name: str = "tables") -> Table
     return TableStore(spark, f"{work_root(spark)}/{name}/{_key(location)}")
 
 
-def _stream_dir(spark: SparkSession, name: str, location: str) -> str:
-    """A stable folder per (stream, input, package version): re-running resumes from its checkpoint."""
-    return f"{work_root(spark)}/streams/{name}/{_key(location)}"
+def _stream_dir(spark: SparkSession, name: str, location: str, table: str) -> str:
+    """The folder of a stream's state: a later run resumes from it if files of its input were only added.
+
+    Path, size and time of the input's files are stored at every run.  If one of
+    those of the last run has changed or gone, the stream starts afresh.
+    """
+    store = store_for(spark, location, f"streams/{name}")
+    files = spark.read.format("binaryFile").load(_one_table(location, table)).select("path", "length", "modificationTime")
+    stored, state = store.published(), new_run_id()
+    if "consumed_files" in stored:
+        known = spark.read.parquet(stored["consumed_files"])
+        last = known.first()
+        if last and not known.drop("state").exceptAll(files).take(1):
+            state = last["state"]
+    store.write_tables({"consumed_files": files.withColumn("state", F.lit(state))})
+    return f"{store.root}/{state}"
 
 
 def _outdated(t: WikiTables, k: int = K, metric: str = "digits") -> DataFrame:
@@ -400,7 +413,7 @@ def _one_table(location: str, name: str) -> str:
 def stream_category_lookups(spark: SparkSession, location: str) -> DataFrame:
     schema = _requests(spark, location).schema
     log = request_streams.read_log_stream(spark, _one_table(location, "api_requests"), schema)
-    folder = _stream_dir(spark, "category_lookups", location)
+    folder = _stream_dir(spark, "category_lookups", location, "api_requests")
     return request_streams.stream_category_lookups(
         log, _most_outdated(_tables(spark, location)), f"{folder}/out", f"{folder}/checkpoint"
     )
@@ -409,7 +422,7 @@ def stream_category_lookups(spark: SparkSession, location: str) -> DataFrame:
 def stream_request_counts(spark: SparkSession, location: str) -> DataFrame:
     schema = _requests(spark, location).schema
     log = request_streams.read_log_stream(spark, _one_table(location, "api_requests"), schema)
-    folder = _stream_dir(spark, "request_counts", location)
+    folder = _stream_dir(spark, "request_counts", location, "api_requests")
     return request_streams.stream_request_counts(log, f"{folder}/out", f"{folder}/checkpoint")
 
 
@@ -481,5 +494,5 @@ def stream_dump_ingest(spark: SparkSession, location: str) -> DataFrame:
 
     schema = _dump_lines(spark, location).schema
     lines = spark.readStream.schema(schema).parquet(_one_table(location, "dump_lines"))
-    folder = _stream_dir(spark, "dump_ingest", location)
+    folder = _stream_dir(spark, "dump_ingest", location, "dump_lines")
     return dump_streams.stream_dump_ingest(lines, f"{folder}/out", f"{folder}/checkpoint")

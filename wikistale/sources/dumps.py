@@ -146,6 +146,15 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def complete_headers(lines: DataFrame) -> DataFrame:
+    """``file_name`` of the files whose ``CREATE TABLE`` statement is there from its first line to its last, without a gap."""
+    first = lines.where(F.col("line").startswith("CREATE TABLE")).groupBy("file_name").agg(F.min("line_no").alias("first"))
+    after = lines.join(first, "file_name").where("line_no >= first").select("file_name", "line_no", "first", "line").distinct()
+    last = after.where(F.col("line").startswith(")")).groupBy("file_name").agg(F.min("line_no").alias("last"))
+    statement = after.join(last, "file_name").where("line_no <= last").groupBy("file_name", "first", "last").count()
+    return statement.where("count = last - first + 1").select("file_name")
+
+
 def parsed_insert_lines(lines: DataFrame) -> DataFrame:
     """Insert lines with their tuples split into raw field tokens.
 

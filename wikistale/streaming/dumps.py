@@ -30,6 +30,7 @@ from ..sources.dumps import (
     DUMP_SCHEMAS,
     INSERT_PREFIX,
     DumpFile,
+    complete_headers,
     decode_parsed,
     header_columns,
     parsed_insert_lines,
@@ -91,10 +92,11 @@ class DumpIngestStream:
             .join(handled, ["dump", "line_no"], "left_anti")
         )
 
-        # Header metadata is tiny: a few dozen column names per file.
+        # Header metadata is tiny: a few dozen column names per file.  A header that a batch cuts off waits for its rest.
         heads: dict[str, tuple[str, ...]] = {}
         for r in (
             header_columns(headers_so_far)
+            .join(complete_headers(headers_so_far), "file_name", "left_semi")
             .groupBy("file_name")
             .agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
             .collect()

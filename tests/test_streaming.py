@@ -108,10 +108,11 @@ def test_added_and_replaced_input(spark, small, scratch):
     def counted():
         return jobs.stream_request_counts(spark, scratch).agg({"requests": "sum"}).first()[0]
 
-    half = log.where("crc32(string(request_id)) % 2 = 0")
+    middle = log.orderBy("logged_at").offset(100).first()["logged_at"]
+    half = log.where(F.col("logged_at") < middle)
     half.coalesce(1).write.parquet(path)
     assert counted() == half.select("request_id").distinct().count()
-    log.where("crc32(string(request_id)) % 2 = 1").coalesce(1).write.mode("append").parquet(path)
+    log.where(F.col("logged_at") >= middle).coalesce(1).write.mode("append").parquet(path)
     assert counted() == log.select("request_id").distinct().count()
     half.coalesce(1).write.mode("overwrite").parquet(path)
     assert counted() == half.select("request_id").distinct().count()

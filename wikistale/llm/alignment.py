@@ -37,7 +37,7 @@ WORDS, LONGEST = 100_000, 64
 PAIRS = 1 << 20
 # Links that a task gathers before it counts them.
 GATHERED = 4_000_000
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 # How byte-level BPE splits a text before it merges bytes.
 BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # White space that begins with a space or a line break, and what follows up to the next such place.

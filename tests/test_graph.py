@@ -25,6 +25,26 @@ def test_descendants_with_cycles_match_bfs(spark):
     assert got[("A", "A")] == 3
 
 
+def test_category_cycles_match_reachability(spark):
+    # Made-up graphs: random edges of several densities, a long loop with a tail at both ends, a lone loop to itself.
+    rng = np.random.default_rng(3)
+    edges = {(f"{part}{a}", f"{part}{b}") for part, n, m in (("é", 30, 32), ("s", 12, 30), ("t", 40, 38)) for a, b in rng.integers(0, n, size=(m, 2))}
+    edges |= {(f"L{i}", f"L{(i + 1) % 15}") for i in range(15)} | {("in", "L3"), ("L7", "out"), ("self", "self"), ("out", "self")}
+    reach = {a: {c for p, c in edges if p == a} for a, _ in edges}
+    for via in list(reach):
+        for a in reach:
+            if via in reach[a]:
+                reach[a] |= reach[via]
+    groups = {a: {b for b in reach[a] if a in reach.get(b, ())} for a in reach if a in reach[a]}
+    expected = {(a, min(g), len(g), sum(p in g and c in g for p, c in edges)) for a, g in groups.items()}
+    schema = "parent_title string, child_title string"
+    got = [tuple(r) for r in graph.category_cycles(spark.createDataFrame(sorted(edges), schema)).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    turned = spark.createDataFrame([(b, a) for a, b in sorted(edges)], schema)
+    assert {tuple(r) for r in graph.category_cycles(turned).collect()} == expected
+    assert graph.category_cycles(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_page_rank_matches_power_iteration(spark):
     rng = np.random.default_rng(7)
     n = 40

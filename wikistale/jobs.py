@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import __version__
-from .operators import categories, checks, graph, links, pages, redirects, requests, staleness
+from .operators import categories, checks, graph, links, pages, redirects, requests, similar, staleness
 from .plans import examples, history, refresh, service
 from .plans.derive import rebuild_outdated_tables as _rebuild
 from .plans.store import TableStore
 from .schema import OUTDATED_SCHEMA, OUTDATED_TABLE
-from .session import new_run_id, work_root
+from .session import new_run_id, reliable_checkpoint, work_root
 from .sources import dumps
 from .sources.tables import WikiTables, read_table
 from .streaming import requests as request_streams
@@ -193,6 +193,11 @@ def category_descendants(spark: SparkSession, location: str) -> DataFrame:
     return staleness.top_category_descendants(t.page, t.categorylinks, t.category, K)
 
 
+def category_cycles(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return graph.category_cycles(reliable_checkpoint(categories.category_tree_edges(t.page, t.categorylinks)))
+
+
 # Links -------------------------------------------------------------------
 
 def resolve_links(spark: SparkSession, location: str) -> DataFrame:
@@ -258,6 +263,16 @@ def page_link_rank(spark: SparkSession, location: str) -> DataFrame:
     return graph.page_rank(t.page.select("page_id"), edges)
 
 
+def red_link_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return similar.red_link_suggestions(t.page, t.pagelinks)
+
+
+def colinked_pages(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return similar.colinked_pages(t.page, t.pagelinks)
+
+
 # Pages -------------------------------------------------------------------
 
 def namespace_summary(spark: SparkSession, location: str) -> DataFrame:

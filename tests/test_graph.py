@@ -1,8 +1,13 @@
+import os
 from collections import deque
 
 import numpy as np
+import pytest
 
+from wikistale import jobs
 from wikistale.operators import graph
+from wikistale.operators.categories import category_tree_edges
+from wikistale.sources.tables import WikiTables
 
 
 def test_descendants_with_cycles_match_bfs(spark):
@@ -63,3 +68,51 @@ def test_page_rank_matches_power_iteration(spark):
         rank = new
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[i] - rank[i]) for i in range(n)) < 1e-10
+
+
+def _tree_sizes(pages, filed):
+    """Exact numbers of pages in each category and in its tree, by a plain search."""
+    titles = {i: t for i, ns, t in pages if ns == 14}
+    articles = {i for i, ns, _ in pages if ns != 14}
+    below, direct = {}, {}
+    for member, title in filed:
+        below.setdefault(title, set()).add(titles.get(member))
+        direct.setdefault(title, set()).update({member} & articles)
+    found = {}
+    for root in direct:
+        seen, queue = {root}, [root]
+        while queue:
+            more = below.get(queue.pop(), set()) - seen - {None}
+            seen |= more
+            queue.extend(more)
+        found[root] = len(direct[root]), len(set().union(*(direct.get(t, set()) for t in seen)))
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_tree_sizes_are_near_the_exact_ones(spark, data_dir, scale):
+    t = WikiTables.load(spark, os.path.join(data_dir, scale))
+    expected = _tree_sizes(
+        [tuple(r) for r in t.page.select("page_id", "page_namespace", "page_title").collect()],
+        [tuple(r) for r in t.categorylinks.select("cl_from", "cl_to").collect()],
+    )
+    found = jobs.category_tree_sizes(spark, os.path.join(data_dir, scale)).collect()
+    assert len(found) == len(expected) and {r.cat_title: r.direct_pages for r in found} == {c: n for c, (n, _) in expected.items()}
+    assert all(abs(r.tree_pages - expected[r.cat_title][1]) <= 0.1 * expected[r.cat_title][1] for r in found)
+
+
+def test_tree_sizes_on_loops_and_chains(spark):
+    # Made up: a chain of 12 categories that ends in a loop of three, one category in two others, and an empty one.
+    chain = [(f"C{i}", f"C{i + 1}") for i in range(14)] + [("C14", "C12"), ("X", "C3"), ("Y", "C3"), ("Y", "empty"), ("Y", "Y")]
+    names = sorted({t for edge in chain for t in edge})
+    pages = [(i, 14, t) for i, t in enumerate(names)] + [(100 + i, i % 2, f"P{i}") for i in range(9000)]
+    filed = [(names.index(child), parent) for parent, child in chain] + [(99, "empty")]
+    filed += [(100 + i, names[i % 11]) for i in range(9000) if names[i % 11] != "empty"] * 2
+    page = spark.createDataFrame(pages, "page_id bigint, page_namespace int, page_title string")
+    links = spark.createDataFrame(filed, "cl_from bigint, cl_to string")
+    found = graph.category_tree_sizes(page, links, category_tree_edges(page, links)).collect()
+    expected = _tree_sizes(pages, filed)
+    assert {r.cat_title: r.direct_pages for r in found} == {c: n for c, (n, _) in expected.items()}
+    for r in found:
+        exact = expected[r.cat_title][1]
+        assert r.tree_pages == exact if exact < 4096 else abs(r.tree_pages - exact) <= 0.1 * exact

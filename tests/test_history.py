@@ -84,3 +84,23 @@ def test_turnover_adds_up(lines, months):
     for r in found:
         now, before = ({p for c, p in pages[m] if c == r.cat_id} for m in (r.snapshot, months[months.index(r.snapshot) - 1]))
         assert (r.still_outdated, r.newly_outdated, r.settled) == (len(now & before), len(now - before), len(before - now))
+
+
+def test_broken_links_match_a_plain_search(spark, data_dir, months):
+    lines = read_table(spark, f"{data_dir}/sf0.1", "dump_snapshots")  # the smaller ones have hardly any
+    pages = {m: decode_dump_table(of(lines, m), "page").select("page_id", "page_namespace", "page_title").collect() for m in months}
+    now = {r[0]: (r[1], r[2]) for r in pages[months[-1]]}
+    seen = {}
+    for month in months[:-1]:
+        for i, *name in sorted(pages[month], reverse=True):
+            seen[tuple(name)] = month, i
+    expected, linkers = {}, {}
+    for r in decode_dump_table(of(lines, months[-1]), "pagelinks").collect():
+        linkers.setdefault((r.pl_namespace, r.pl_title), []).append(r.pl_from)
+    for name, ids in linkers.items():
+        if name in seen and name not in now.values():
+            month, i = seen[name]
+            expected[name] = ("renamed" if i in now else "deleted", month, i, *now.get(i, (None, None)), len(ids), len(set(ids)))
+    found = history.broken_link_repairs(lines).collect()
+    assert len(found) == len(expected) and {(r[0], r[1]): tuple(r[2:]) for r in found} == expected
+    assert {r.outcome for r in found} == {"renamed", "deleted"}

@@ -5,6 +5,7 @@ import os
 from collections import Counter, deque
 
 from wikistale import jobs
+from wikistale.operators import requests
 from wikistale.operators import staleness
 from wikistale.sources.tables import WikiTables
 
@@ -52,3 +53,14 @@ def test_export_json_records_parse_back_to_the_flagship_rows(spark, small):
     columns = list(staleness.OUTDATED_SCHEMA.names)
     assert all(set(d) == set(columns) for d in records)
     assert Counter(tuple(d[c] for c in columns) for d in records) == expected
+
+
+def test_lookup_suggestions_differ_in_form_only(spark):
+    # Made-up lookups and titles.
+    titles = spark.createDataFrame([("Living_people",), ("Living_people",), ("LIVING people",), ("Caf\u00e9",)], "cat_title string")
+    asked = [("living people", 0)] * 3 + [("Living_people", 2), (" CAFE\u0301_", 0), ("Cafe", 0), ("", 0), (None, 0)]
+    answered = spark.createDataFrame(asked, "category string, n_results bigint")
+    found = requests.lookup_suggestions(answered, titles).collect()
+    assert sorted(map(tuple, found)) == [
+        (" CAFE\u0301_", "Caf\u00e9", 1), ("living people", "LIVING people", 3), ("living people", "Living_people", 3)
+    ]

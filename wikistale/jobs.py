@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from . import __version__
 from .operators import categories, checks, graph, links, pages, redirects, requests, similar, staleness
-from .plans import examples, history, refresh, service
-from .plans.derive import rebuild_outdated_tables as _rebuild
+from .plans import examples, history, mysql, refresh, service
+from .plans.derive import rebuild_outdated_tables as _rebuild, stage_outdated_tables
 from .plans.store import TableStore
 from .schema import OUTDATED_SCHEMA, OUTDATED_TABLE
 from .session import new_run_id, reliable_checkpoint, work_root
@@ -193,6 +193,11 @@ def category_descendants(spark: SparkSession, location: str) -> DataFrame:
     return staleness.top_category_descendants(t.page, t.categorylinks, t.category, K)
 
 
+def category_tree_sizes(spark: SparkSession, location: str) -> DataFrame:
+    t = _tables(spark, location)
+    return graph.category_tree_sizes(t.page, t.categorylinks, categories.category_tree_edges(t.page, t.categorylinks))
+
+
 def category_cycles(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     return graph.category_cycles(reliable_checkpoint(categories.category_tree_edges(t.page, t.categorylinks)))
@@ -393,6 +398,15 @@ def export_json_records(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("json"))
 
 
+def export_mysql_dump(spark: SparkSession, location: str) -> DataFrame:
+    """Rebuild both staleness tables, write them as MySQL scripts and return the scripts' lines."""
+    store, run_id = store_for(spark, location), new_run_id()
+    paths = stage_outdated_tables(_tables(spark, location), store, run_id)
+    store.publish(run_id, paths)
+    tables = {name: spark.read.schema(OUTDATED_SCHEMA).parquet(path) for name, path in paths.items()}
+    return mysql.export_scripts(tables, f"{work_root(spark)}/exports/mysql/{run_id}")
+
+
 # Request log -------------------------------------------------------------
 
 def dedupe_request_log(spark: SparkSession, location: str) -> DataFrame:
@@ -413,6 +427,12 @@ def lookup_hit_rate(spark: SparkSession, location: str) -> DataFrame:
     return requests.lookup_hit_rate(batch_category_lookups(spark, location))
 
 
+def lookup_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    stored = most_outdated_pages(spark, location)
+    answered = requests.batch_category_lookups(_requests(spark, location), stored)
+    return requests.lookup_suggestions(answered, stored)
+
+
 def request_latency_quantiles(spark: SparkSession, location: str) -> DataFrame:
     return requests.request_latency_quantiles(_requests(spark, location))
 
@@ -451,6 +471,10 @@ def page_versions(spark: SparkSession, location: str) -> DataFrame:
     return history.page_versions(read_table(spark, location, "dump_snapshots"))
 
 
+def broken_link_repairs(spark: SparkSession, location: str) -> DataFrame:
+    return history.broken_link_repairs(read_table(spark, location, "dump_snapshots"))
+
+
 def outdated_pages_history(spark: SparkSession, location: str) -> DataFrame:
     return history.outdated_pages_history(read_table(spark, location, "dump_snapshots"), store_for(spark, location, "history"))
 

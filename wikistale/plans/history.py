@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators import links
 from ..operators.categories import DEFAULT_K, category_members, top_categories
 from ..operators.staleness import most_outdated_pages, outdated_pages, score_member_links
 from ..schema import OUTDATED_SCHEMA
@@ -47,6 +48,35 @@ def page_versions(lines: DataFrame) -> DataFrame:
     return found.select("page.*", names[F.col("first") - 1].alias("valid_from"), F.get(names, F.col("last")).alias("valid_to"))
 
 
+def broken_link_repairs(lines: DataFrame) -> DataFrame:
+    """Red links of the last snapshot whose target was a page in an earlier one, and where that page is now.
+
+    ``last_seen`` is the latest snapshot with a page of that name.  Page ids
+    outlive renames: if the page still exists, the link needs its new name
+    ('renamed'), otherwise it is 'deleted'.
+    """
+    snapshots = Snapshots(lines, ("page", "pagelinks"))
+    now = F.lit(snapshots.names[-1])
+    pages, pagelinks = snapshots.all("page"), snapshots.all("pagelinks")
+    current = pages.where(F.col("snapshot") == now)
+    red = links.wanted_pages(current, pagelinks.where(F.col("snapshot") == now))
+    # Of several pages with one name, the greatest negative id is the smallest id.
+    seen = pages.where(F.col("snapshot") < now).groupBy(F.col("page_namespace").alias("pl_namespace"), F.col("page_title").alias("pl_title")).agg(
+        F.max(F.struct("snapshot", -F.col("page_id"))).alias("seen")
+    )
+    names = current.groupBy("page_id").agg(F.min(F.struct("page_namespace", "page_title")).alias("name"))
+    broken = red.join(seen, ["pl_namespace", "pl_title"]).withColumn("page_id", -F.col("seen")["col2"])
+    return broken.join(names, "page_id", "left").select(
+        "pl_namespace", "pl_title",
+        F.when(F.col("name").isNull(), "deleted").otherwise("renamed").alias("outcome"),
+        F.col("seen.snapshot").alias("last_seen"),
+        "page_id",
+        F.col("name.page_namespace").alias("new_namespace"),
+        F.col("name.page_title").alias("new_title"),
+        "links", "linking_pages",
+    )
+
+
 def _input_digest(lines: DataFrame) -> dict[str, str]:
     """For each snapshot, a number that changes with any of its lines."""
     hashed = F.xxhash64("file_name", "line_no", "line").cast("decimal(38,0)")

@@ -75,3 +75,12 @@ def test_null_ids_and_empty_table(spark):
     found = setsketch.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id) for r in found[:2]) == [("7", 2, 7), ("None", 2, 7)]
     assert setsketch.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_similar_texts_with_shared_or_missing_ids(spark):
+    """Sets are found again by doc_id: some here have none, and some share theirs with another text."""
+    base = " ".join(RNG.choice(WORDS, 100))
+    near = [changed(base, 1) for _ in range(3)]
+    rows = [(None, near[0]), (None, "no copy of anything else here"), (5, near[1]), (5, "another text with this id"), (5, near[1]), (8, near[2]), (None, near[0])]
+    found = setsketch.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in found if r.n_shingles == 97] == [5] * 5

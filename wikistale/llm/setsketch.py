@@ -16,7 +16,7 @@ groups are left to look at, in as many rounds as it takes to settle all of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -204,16 +204,19 @@ def _buckets(distinct: DataFrame) -> DataFrame:
     return written(keyed.join(shared, "key").select("key", "id", F.inline(dealt)), "buckets")
 
 
-def similar_groups(distinct: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(node, component)`` for every set of ``distinct(id, n, sketch)`` with a link; ``sets(id, set)`` holds the full sets, of these ids at least."""
+def similar_groups(distinct: DataFrame, sets_of: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """``(node, component)`` for every set of ``distinct(id, n, sketch)`` with a link.
+
+    ``sets_of(ids, count)`` gives the full sets ``(id, set)`` of a table of ids.
+    """
     buckets = _buckets(distinct)
     ids = buckets.select("id").distinct()
     sketched = written(distinct.join(ids, "id", "left_semi"), "bucket_sketches")
     pairs = _pairs(buckets.join(sketched.withColumn("group", F.col("id")), "id"), 0)
     ends = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "likely_ids")
-    # If they are few, the full sets are not shuffled.
-    ends = bounded_broadcast(ends, ends.count())
-    sets = written(sets.join(ends, "id", "left_semi"), "likely_sets")
+    count = ends.count()
+    ends = bounded_broadcast(ends, count)
+    sets = sets_of(ends, count)
     # Only sets with a likely partner can still be linked.
     buckets, sketched = written(buckets.join(ends, "id", "left_semi"), "buckets"), sketched.join(ends, "id", "left_semi")
     links, width = _confirmed(pairs, sets), 16
@@ -228,8 +231,8 @@ def similar_groups(distinct: DataFrame, sets: DataFrame) -> DataFrame:
         links, width = written(links.union(more), "links"), width * 16
 
 
-def with_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id``, ``row`` (a number), ``n``, ``digest``, ``sketch`` and ``set`` of every text, written."""
+def described(docs: DataFrame, what: str, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id``, ``row`` (a number), ``n``, a digest (``x``, ``y``) and ``what`` (``sketch`` or ``set``) of every text's shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -244,16 +247,33 @@ def with_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
                         pa.array(np.arange(row, row + len(sets))),
                         pa.array([len(s) for s in sets], pa.int64()),
                         *(pa.array(s.view(np.int64)) for s in sums),
-                        pa.array([r.tobytes() for r in sketches(sets)], pa.binary()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        pa.array([r.tobytes() for r in (sketches(sets) if what == "sketch" else sets)], pa.binary()),
                     ],
-                    ["doc_id", "row", "n", "x", "y", "sketch", "set"],
+                    ["doc_id", "row", "n", "x", "y", what],
                 )
                 row += len(sets)
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return written(rows.mapInArrow(run, f"doc_id {kind}, row long, n long, x long, y long, sketch binary, set binary"), "shingle_sets")
+    return rows.mapInArrow(run, f"doc_id {kind}, row long, n long, x long, y long, {what} binary")
+
+
+def full_sets(docs: DataFrame, wanted: DataFrame, count: int, shingle: int = SHINGLE) -> DataFrame:
+    """``(id, set)`` for the ``count`` rows of ``wanted(id, lowest, x, y)``, made from the texts once more.
+
+    Sets take several times the room of their texts, and most texts are like no
+    other, so only the sets that are needed are ever written.  ``lowest`` is the
+    doc_id of a text that has the set.
+    """
+    texts = docs.select("doc_id", "text")
+    names = bounded_broadcast(wanted.select(F.col("lowest").alias("doc_id")).distinct(), count)
+    some = texts.join(names, "doc_id", "left_semi")
+    if wanted.where("lowest IS NULL").take(1):
+        some = some.union(texts.where("doc_id IS NULL"))
+    digests = bounded_broadcast(wanted.select("id", "x", "y"), count)
+    found = written(described(some, "set", shingle).select("x", "y", "set").join(digests, ["x", "y"]).select("id", "set"), "likely_sets")
+    # Texts that share a doc_id, or have none, may give a set twice.
+    return found if found.count() == count else written(found.dropDuplicates(["id"]), "likely_sets")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
@@ -267,14 +287,18 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     table gives an empty result.  A link is missed with a probability of about
     one in 70,000 at a similarity of 0.8, and less above it.
     """
-    rows = with_sets(docs, shingle)
+    rows = written(described(docs, "sketch", shingle), "sketches")
     full = rows.where("n > 0")
     # One row stands for all with equal sets.
     distinct = written(
         full.groupBy("x", "y").agg(F.min("row").alias("id"), F.min("doc_id").alias("lowest"), F.min("n").alias("n"), F.min("sketch").alias("sketch")),
         "distinct_sets",
     )
-    groups = similar_groups(distinct.select("id", "n", "sketch"), rows.select(F.col("row").alias("id"), "set"))
+
+    def sets_of(ids: DataFrame, count: int) -> DataFrame:
+        return full_sets(docs, distinct.join(ids, "id", "left_semi").select("id", "lowest", "x", "y"), count, shingle)
+
+    groups = similar_groups(distinct.select("id", "n", "sketch"), sets_of)
     groups = groups.withColumnRenamed("node", "id")
     named = distinct.select("x", "y", "id", "lowest").join(groups, "id", "left")
     named = written(named.select("x", "y", "lowest", F.coalesce("component", "id").alias("root")), "set_groups")

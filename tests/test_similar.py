@@ -73,3 +73,11 @@ def test_colinked_pages_beside_a_list_of_everything(spark):
     found = similar.colinked_pages(page, spark.createDataFrame(links + links[:50], LINK)).collect()
     assert {tuple(r) for r in found} <= {(i, i + 1, 4, 0.8) for i in range(100, 160, 2)}
     assert len(found) >= 27
+
+
+def test_colinked_pages_at_the_limit_are_all_found(spark):
+    # Made up: pages 2i and 2i + 1 have four and five linkers, three of them in common.
+    page = spark.createDataFrame([(i, 0, f"P{i}") for i in range(25000)], PAGE)
+    links = [(10000 + i + 2500 * k, 0, f"P{2 * i + side}") for i in range(2500) for side in (0, 1) for k in ((0, 1, 2, 3), (0, 1, 2, 4, 5))[side]]
+    found = similar.colinked_pages(page, spark.createDataFrame(links, LINK)).collect()
+    assert sorted(map(tuple, found)) == [(2 * i, 2 * i + 1, 3, 0.5) for i in range(2500)]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import reliable_checkpoint
+from ..llm.storage import written
 from .links import RESOLVE_LINKS_SQL, resolve_links, wanted_pages
+from .skew import hot_keys, salted_join
 
 
 def _segment_places(edits: int) -> set[tuple[int, int, int, int, int]]:
@@ -66,50 +67,61 @@ def red_link_suggestions(page: DataFrame, pagelinks: DataFrame, edits: int = 2)
     )
 
 
-def colinked_pages(
-    page: DataFrame, pagelinks: DataFrame, least_shared: int = 3, least_similarity: float = 0.5, bands: int = 48
-) -> DataFrame:
-    """Pairs of pages that mostly the same other pages link to, with the exact similarity of their linkers.
+def _rarest_linkers(linkers: DataFrame, least_shared: int, least_similarity: float) -> DataFrame:
+    """``(linker, page_id, n, left)``: of each page's ``n`` linkers, those of which a similar page shares one.
 
-    Pages meet if they agree in one of ``bands`` bands of three minimum hashes of
-    their linkers; every pair that meets is then counted in full.  At the default
-    limits a qualifying pair is missed with a chance below 1%, less the more
-    similar it is.  The three hashes of a band are chained, which shows when all
-    three minima come from one linker.  Such a band is left out: it would bring
-    together everything that one long list links to.
+    Linkers are ordered by how many pages they link to, rarest first.  A similar
+    page shares so many of a page's linkers that some are left to share only up to
+    a certain place in this order; ``left`` counts the linkers from the row's place on.
     """
-    linkers = reliable_checkpoint(
+    degree = linkers.groupBy(F.col("linker").alias("_linker")).agg(F.count("*").alias("degree"))
+    ranked = salted_join(linkers, degree, ["linker"], ["_linker"], hot_keys(linkers, ["linker"]))
+    # Places are 64 for each degree, so a page's places stay few and none of them gets very many of its linkers.
+    ranked = written(ranked.select("page_id", "linker", (F.col("degree") * 64 + F.pmod(F.xxhash64("linker"), F.lit(64))).alias("place")), "ranked_linkers")
+    places = ranked.groupBy("page_id", "place").agg(F.count("*").alias("here"))
+    from_last = Window.partitionBy("page_id").orderBy(F.desc("place"))
+    places = places.withColumn("n", F.sum("here").over(Window.partitionBy("page_id"))).withColumn("left", F.sum("here").over(from_last))
+    enough = F.greatest(F.lit(least_shared), F.ceil(least_similarity * F.col("n") - 1e-6))
+    places = places.where((F.col("n") >= least_shared) & (F.col("left") >= enough)).drop("here")
+    return ranked.join(places, ["page_id", "place"]).select("linker", "page_id", "n", "left")
+
+
+def colinked_pages(page: DataFrame, pagelinks: DataFrame, least_shared: int = 3, least_similarity: float = 0.5) -> DataFrame:
+    """All pairs of pages that mostly the same other pages link to, with the exact similarity of their linkers.
+
+    Similar pages share at least one of their rarest linkers, so only pages that
+    meet there are compared, and only if their numbers of linkers allow it; each
+    such pair is then counted in full.  A list that links to everything is among
+    the rarest linkers of few pages, so it brings few together.
+    """
+    linkers = written(
         resolve_links(page, pagelinks).where("pl_from != dst_page_id")
-        .select(F.col("dst_page_id").alias("page_id"), F.col("pl_from").alias("linker")).distinct()
-    )
-    minima = (
-        linkers.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumn("h0", F.xxhash64("linker", "band")).withColumn("h1", F.xxhash64("h0")).withColumn("h2", F.xxhash64("h1"))
-        .groupBy("page_id", "band").agg(F.count("*").alias("n"), *[F.min(h).alias(h) for h in ("h0", "h1", "h2")])
-    )
-    several = (F.col("h1") != F.xxhash64("h0")) | (F.col("h2") != F.xxhash64("h1"))
-    met = reliable_checkpoint(
-        minima.where((F.col("n") >= least_shared) & several).select("page_id", "n", F.xxhash64("band", "h0", "h1", "h2").alias("key"))
+        .select(F.col("dst_page_id").alias("page_id"), F.col("pl_from").alias("linker")).distinct(),
+        "linkers",
     )
-    small, large = (met.select("key", F.struct("n", "page_id").alias(side)) for side in ("small", "large"))
-    pairs = small.join(large, "key").where(
-        (F.col("small") < F.col("large")) & (F.col("small.n") >= least_similarity * F.col("large.n"))
-    ).select("small", "large").distinct()
+    rarest = written(_rarest_linkers(linkers, least_shared, least_similarity), "rarest_linkers")
+    one, other = (rarest.select("linker", *[F.col(c).alias(f"{c}_{side}") for c in ("page_id", "n", "left")]) for side in "ab")
+    # Two pages with n_a and n_b linkers are similar enough if they share this many.
+    needed = F.greatest(F.lit(least_shared), (F.col("n_a") + F.col("n_b")) * (least_similarity / (1 + least_similarity)) - 1e-6)
+    pairs = one.join(other, "linker").where(
+        ((F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("page_id_a") < F.col("page_id_b"))))
+        & (F.least("n_a", "left_a", "left_b") >= needed)
+    ).select("page_id_a", "page_id_b", "n_a", "n_b").distinct()
     # The linkers of the page with fewer of them are looked up among those of the other.
+    of_one = salted_join(linkers, pairs, ["page_id"], ["page_id_a"], hot_keys(linkers, ["page_id"])).drop("page_id")
     shared = (
-        pairs.withColumn("page_id", F.col("small.page_id")).join(linkers, "page_id")
-        .withColumn("page_id", F.col("large.page_id")).join(linkers, ["page_id", "linker"])
-        .groupBy("small", "large").agg(F.count("*").alias("shared"))
+        of_one.join(linkers.withColumnRenamed("page_id", "page_id_b"), ["page_id_b", "linker"])
+        .groupBy("page_id_a", "page_id_b", "n_a", "n_b").agg(F.count("*").alias("shared"))
     )
     return shared.select(
-        F.least("small.page_id", "large.page_id").alias("page_id_a"),
-        F.greatest("small.page_id", "large.page_id").alias("page_id_b"),
+        F.least("page_id_a", "page_id_b").alias("page_id_a"),
+        F.greatest("page_id_a", "page_id_b").alias("page_id_b"),
         "shared",
-        (F.col("shared") / (F.col("small.n") + F.col("large.n") - F.col("shared"))).alias("similarity"),
+        (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("similarity"),
     ).where((F.col("shared") >= least_shared) & (F.col("similarity") >= least_similarity))
 
 
-# All qualifying pairs (DuckDB dialect, over views named page and pagelinks), to measure how many are found.
+# Reference SQL (DuckDB dialect) over views named page and pagelinks.
 COLINKED_PAGES_SQL = f"""
 WITH linker AS (SELECT DISTINCT dst_page_id AS page_id, pl_from FROM ({RESOLVE_LINKS_SQL}) WHERE pl_from <> dst_page_id),
 size AS (SELECT page_id, count(*) AS n FROM linker GROUP BY page_id),

@@ -56,3 +56,11 @@ def test_files_are_the_script_and_empty_tables_have_no_inserts(spark, small, scr
         parts = spark.read.text(f"{scratch}/{name}").select("value", F.col("_metadata.file_name").alias("f"), F.monotonically_increasing_id().alias("i"))
         assert [r.value for r in parts.orderBy("f", "i").collect()] == lines
     assert not any(line.startswith("INSERT") for line in found["none.sql"])
+
+
+def test_statements_are_made_without_gathering_rows(spark, capsys):
+    rows = spark.createDataFrame([], OUTDATED_SCHEMA)
+    capsys.readouterr()
+    mysql._insert_lines(rows, "t", 500).explain()
+    plan = capsys.readouterr().out
+    assert "collect_list" not in plan and "Window" not in plan and "Exchange" not in plan

@@ -47,3 +47,8 @@ def test_flagship_scans_are_pruned(spark, small, capsys):
         assert forbidden_column not in plan
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters" in plan
+
+
+def test_wanted_pages_send_the_rows_of_a_target_once(spark, small, capsys):
+    plan = _plan(jobs.wanted_pages(spark, small), capsys)
+    assert "REPARTITION_BY_COL" in plan

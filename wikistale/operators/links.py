@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.stamps import digit_score
 from ..session import bounded_broadcast
-from .skew import hot_key_sets, salted_join
+from .skew import DEFAULT_BUCKETS, hot_key_sets, hot_keys, key_hash, salted_join
 
 
 def resolve_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
@@ -43,15 +43,18 @@ def _join_sources(links: DataFrame, sources: DataFrame, hot_sources: DataFrame)
 def _link_targets(pagelinks: DataFrame) -> DataFrame:
     """One row per link target (namespace, title) with its row count and distinct sources.
 
-    Two-level aggregation: (target, source) first, then target.  A hub title
-    holding a large share of all links is reduced map-side at both levels,
-    so no single task receives its rows.
+    All rows of a target are sent to one task, once, where its sources are
+    counted.  The rows of hub titles, which hold a large share of all links, are
+    spread over tasks by their sources, and their counts added up.
     """
+    target = ["pl_namespace", "pl_title"]
+    hot = hot_keys(pagelinks, target)
+    salt = F.when(key_hash(target).isin(hot), F.pmod(F.xxhash64("pl_from"), F.lit(DEFAULT_BUCKETS))) if hot else F.lit(None)
+    dealt = pagelinks.select(*target, "pl_from", salt.cast("int").alias("_salt")).repartition(*target, "_salt")
     return (
-        pagelinks.groupBy("pl_namespace", "pl_title", "pl_from")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .groupBy("pl_namespace", "pl_title")
-        .agg(F.sum("_rows").cast("bigint").alias("links"), F.count("pl_from").alias("linking_pages"))
+        dealt.groupBy(*target, "_salt", "pl_from").agg(F.count(F.lit(1)).alias("_rows"))
+        .groupBy(*target, "_salt").agg(F.sum("_rows").alias("links"), F.count("pl_from").alias("linking_pages"))
+        .groupBy(*target).agg(F.sum("links").cast("bigint").alias("links"), F.sum("linking_pages").alias("linking_pages"))
     )
 
 

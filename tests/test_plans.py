@@ -52,3 +52,8 @@ def test_flagship_scans_are_pruned(spark, small, capsys):
 def test_wanted_pages_send_the_rows_of_a_target_once(spark, small, capsys):
     plan = _plan(jobs.wanted_pages(spark, small), capsys)
     assert "REPARTITION_BY_COL" in plan
+
+
+def test_misdirected_links_gather_namespaces_after_the_join(spark, small, capsys):
+    plan = _plan(jobs.misdirected_links(spark, small), capsys).split("\n\n")[0]
+    assert 0 <= plan.index("ObjectHashAggregate") < plan.index("Join")

@@ -201,11 +201,11 @@ def orphan_pages(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
 def misdirected_links(page: DataFrame, pagelinks: DataFrame) -> DataFrame:
     """Red links whose title exists as a page in other namespaces."""
     red = wanted_pages(page, pagelinks).select("pl_namespace", "pl_title", "links")
-    # A title's namespaces are bounded by the number of namespaces.
-    spaces = page.groupBy(F.col("page_title").alias("pl_title")).agg(
+    # Few titles are red links, so only their namespaces are gathered; a title's are bounded by the number of namespaces.
+    spaces = page.select(F.col("page_title").alias("pl_title"), "page_namespace")
+    return red.join(spaces, "pl_title").groupBy("pl_namespace", "pl_title", "links").agg(
         F.array_sort(F.collect_set("page_namespace")).alias("other_namespaces")
-    )
-    return red.join(spaces, "pl_title", "inner").select("pl_namespace", "pl_title", "other_namespaces", "links")
+    ).select("pl_namespace", "pl_title", "other_namespaces", "links")
 
 
 def approx_heavy_link_targets(pagelinks: DataFrame, share: float = 0.01) -> DataFrame:

@@ -57,3 +57,9 @@ def test_wanted_pages_send_the_rows_of_a_target_once(spark, small, capsys):
 def test_misdirected_links_gather_namespaces_after_the_join(spark, small, capsys):
     plan = _plan(jobs.misdirected_links(spark, small), capsys).split("\n\n")[0]
     assert 0 <= plan.index("ObjectHashAggregate") < plan.index("Join")
+
+
+def test_hubs_are_counted_without_titles(spark, small, capsys):
+    plan = _plan(jobs.stale_target_hubs(spark, small), capsys)
+    keys = [line for line in plan.splitlines() if line.startswith("Keys [") and "pl_page_id" in line]
+    assert keys and not any("title" in line for line in keys)

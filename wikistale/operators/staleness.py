@@ -244,25 +244,26 @@ def outdated_page_listing(outdated: DataFrame, n: int = 50, offset: int = 100) -
     return numbered.where(F.col("position") > offset)
 
 
-def stale_target_hubs(outdated: DataFrame, n: int = 20) -> DataFrame:
+def stale_target_hubs(outdated: DataFrame, page: DataFrame, n: int = 20) -> DataFrame:
     """The newer pages that make the most distinct top-category pages outdated."""
-    target = ["pl_page_id", "pl_page_title", "pl_page_touched"]
     # Distinct (target, source) pairs first, then a partial-aggregated count,
     # so a hub target linked from a third of all pages is split across tasks.
+    # Only ids are counted; the first n pages get their title and stamp at the end.
     per_target = (
-        outdated.select(*target, "pl_from_page_id").distinct()
-        .groupBy(*target)
+        outdated.select("pl_page_id", "pl_from_page_id").distinct()
+        .groupBy("pl_page_id")
         .agg(F.count("pl_from_page_id").alias("outdated_sources"))
     )
     order = [F.desc("outdated_sources"), F.asc("pl_page_id")]
     head = per_target.orderBy(*order).limit(n)
-    return head.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+    ranked = head.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "pl_page_id", "outdated_sources")
+    return link_targets(page).join(bounded_broadcast(ranked, n), "pl_page_id").select(
+        "rank",
         "pl_page_id",
         "pl_page_title",
         "pl_page_touched",
         "outdated_sources",
-    )
+    ).orderBy("rank")
 
 
 def approx_staleness_quantiles(outdated: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -84,3 +84,16 @@ def test_similar_texts_with_shared_or_missing_ids(spark):
     rows = [(None, near[0]), (None, "no copy of anything else here"), (5, near[1]), (5, "another text with this id"), (5, near[1]), (8, near[2]), (None, near[0])]
     found = setsketch.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [r.component_id for r in found if r.n_shingles == 97] == [5] * 5
+
+
+def test_a_likely_pair_is_listed_in_one_band_only():
+    # Made up: twelve sketches of equal sizes that differ in one register each.
+    rows = np.full((12, setsketch.REGISTERS), 30, np.uint8)
+    rows[np.arange(12), np.arange(12) * setsketch.BAND] = 31
+    ids, sizes = np.arange(12), np.full(12, 100)
+    found = []
+    for band in range(setsketch.BANDS):
+        part = rows[:, band * setsketch.BAND : (band + 1) * setsketch.BAND]
+        same = (part == part[-1]).all(axis=1)
+        found += setsketch.crossing(ids[same], sizes[same], rows[same], ids[same], 100, band)
+    assert len(found) == len(set(found)) == 66

@@ -117,10 +117,13 @@ def forest(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> Iterator[tup
             left = left[~near]
 
 
-def crossing(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray, groups: np.ndarray, width: int) -> Iterator[tuple[int, int]]:
+def crossing(
+    ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray, groups: np.ndarray, width: int, band: int
+) -> Iterator[tuple[int, int]]:
     """Likely pairs between different groups of a bucket, at most the ``width`` best for each row.
 
-    If a row has more, the pair (-1, -1) follows.
+    If a row has more, the pair (-1, -1) follows.  Sets that also agree in a band
+    before ``band``, the bucket's own, are a pair of that band's bucket only.
     """
     _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
     order = np.lexsort((group, members[group]))  # small groups first
@@ -131,6 +134,8 @@ def crossing(ids: np.ndarray, sizes: np.ndarray, rows: np.ndarray, groups: np.nd
             return
         near, equal = likely(rows[now], sizes[now], rows[later:], sizes[later:])
         found = np.flatnonzero(near)
+        before = (rows[later + found, : band * BAND] == rows[now, : band * BAND]).reshape(len(found), band, BAND)
+        found = found[~before.all(axis=2).any(axis=1)]
         if len(found) > width:
             found = found[np.argsort(-equal[found], kind="stable")[:width]]
             yield -1, -1
@@ -155,7 +160,7 @@ def _pairs(buckets: DataFrame, width: int) -> DataFrame:
                 if b - a > 1 and (not width or (groups[a:b] != groups[a]).any()):
                     sketch = np.frombuffer(b"".join(rows.column("sketch").slice(a, b - a).to_pylist()), np.uint8).reshape(b - a, -1)
                     some = (ids[a:b], sizes[a:b], sketch)
-                    pairs.extend(crossing(*some, groups[a:b], width) if width else forest(*some))
+                    pairs.extend(crossing(*some, groups[a:b], width, int(keys[0][a]) % BANDS) if width else forest(*some))
             held[:] = [] if last else rows.slice(cuts[-1]).to_batches()
             if pairs:
                 ends = np.array(list(set(pairs)), np.int64)
@@ -194,8 +199,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _buckets(distinct: DataFrame) -> DataFrame:
-    """``(key, i, j, id)``: sets that agree in a band of registers; those of a large bucket are dealt to all pairs (i, j) of its parts."""
-    bands = [F.xxhash64(F.substring("sketch", BAND * k + 1, BAND), F.lit(k)) for k in range(BANDS)]
+    """``(key, i, j, id)``: sets that agree in a band of registers; those of a large bucket are dealt to all pairs (i, j) of its parts.
+
+    The remainder of ``key`` by ``BANDS`` is the band's number.
+    """
+    hashes = [F.xxhash64(F.substring("sketch", BAND * k + 1, BAND), F.lit(k)) for k in range(BANDS)]
+    bands = [h - F.pmod(h, F.lit(BANDS)) + k for k, h in enumerate(hashes)]
     keyed = written(distinct.select("id", F.explode(F.array(*bands)).alias("key")), "bands")
     shared = keyed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1")
     parts = F.ceil(F.col("rows") / PART).cast("int")

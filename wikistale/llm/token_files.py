@@ -157,8 +157,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     rows.append((doc, start, len(ids), zlib.crc32(ids), ids))
                     start, held = start + len(ids), held + len(ids)
                     if held > 1 << 20 or k == len(shard.index) - 1:
-                        kinds = [pa.int64()] * 4 + [pa.list_(pa.int32())]
-                        columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
+                        *columns, ids = zip(*rows)
+                        ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+                        columns = [pa.array(c, pa.int64()) for c in columns]
+                        columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids).view(np.int32))))
                         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
                         rows, held = [], 0
 

@@ -1,11 +1,13 @@
 """Two tokenizations aligned by word against a plain scan of whole texts."""
 
 import os
+import tracemalloc
 from collections import Counter
 from functools import cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -83,6 +85,20 @@ def test_counts_of_links(spark, monkeypatch, pairs):
         assert (row.n_a, row.n_b, row.groups, row.n_links, row.n_best, row.count_sum) == wanted
 
 
+def test_links_of_a_large_batch_take_little_memory():
+    # Made up: 2,000 texts of 1,000 links each, of which every other one is frequent, and one without any.
+    links = np.tile(np.arange(1000, dtype=np.uint64), 2000)
+    batch = pa.array([*(part.tobytes() for part in np.split(links, 2000)), b""], pa.binary())
+    frequent = alignment.Lookup(np.arange(0, 1000, 2) + 1, np.full(500, 3), np.ones(500, bool))
+    tracemalloc.start()
+    found = alignment.link_sums(batch, frequent)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * links.nbytes
+    assert found[0].as_py() == {"n_links": 1000, "n_best": 500, "count_sum": 1500, "rare": list(range(1, 1000, 2))}
+    assert found[:2000].to_pylist() == [found[0].as_py()] * 2000 and found[2000].as_py()["n_links"] == 0
+
+
 def test_empty_table(spark):
     aligned = alignment.align(spark.createDataFrame([], "doc_id long, text string"), *paths())
     assert alignment.with_link_counts(aligned, alignment.count_links(aligned)).count() == 0

@@ -37,6 +37,8 @@ WORDS, LONGEST = 100_000, 64
 PAIRS = 1 << 20
 # Links that a task gathers before it counts them.
 GATHERED = 4_000_000
+# Links that are looked up at once.
+LOOKED_UP = 1 << 18
 BLOCK = 1 << 17
 # How byte-level BPE splits a text before it merges bytes.
 BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -266,6 +268,31 @@ def _frequent(counts: DataFrame) -> Lookup:
     return Lookup(link.view(np.uint64) + np.uint64(1), n, best)
 
 
+def link_sums(links: pa.Array, frequent: Lookup) -> pa.Array:
+    """For each text's links, their number, the sums over ``frequent`` ones, and the ``rare`` others.
+
+    A batch holds the links of thousands of texts, so they are looked up in
+    parts of about :data:`LOOKED_UP`.
+    """
+    sizes = pc.fill_null(pc.binary_length(links), 0).to_numpy(zero_copy_only=False).astype(np.int64) // 8
+    total, parts, at = np.cumsum(sizes), [], 0
+    while at < len(sizes) or not parts:
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + LOOKED_UP, "right")))
+        n_links = sizes[at:to]
+        some = np.frombuffer(b"".join(x.as_buffer() or b"" for x in links[at:to]), np.uint64)
+        text = np.repeat(np.arange(len(n_links)), n_links)
+        slots = frequent.find(some + np.uint64(1))
+        known = slots >= 0
+        n, best = (np.zeros(len(n_links), np.int64) for _ in range(2))
+        np.add.at(n, text[known], frequent.values[0][slots[known]])
+        np.add.at(best, text[known], frequent.values[1][slots[known]])
+        rare = np.bincount(text[~known], minlength=len(n_links))
+        rest = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32), pa.array(some[~known].view(np.int64)))
+        parts.append(pa.StructArray.from_arrays([pa.array(n_links), pa.array(best), pa.array(n), rest], ["n_links", "n_best", "count_sum", "rare"]))
+        at = to
+    return pa.concat_arrays(parts)
+
+
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned`` with ``n_links``, ``n_best`` (links that are the most frequent of their B id) and ``count_sum`` for each row.
 
@@ -276,19 +303,8 @@ def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast(_frequent(counts))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent = shared.value
         for batch in batches:
-            sizes = np.array([len(x.as_buffer() or b"") // 8 for x in batch], np.int64)
-            links = np.frombuffer(b"".join(x.as_buffer() or b"" for x in batch), np.uint64)
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            at = frequent.find(links + np.uint64(1))
-            known = at >= 0
-            n, best = (np.zeros(len(sizes), np.int64) for _ in range(2))
-            np.add.at(n, text[known], frequent.values[0][at[known]])
-            np.add.at(best, text[known], frequent.values[1][at[known]])
-            rare = np.bincount(text[~known], minlength=len(sizes))
-            rest = pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32), pa.array(links[~known].view(np.int64)))
-            yield pa.StructArray.from_arrays([pa.array(sizes), pa.array(best), pa.array(n), rest], ["n_links", "n_best", "count_sum", "rare"])
+            yield link_sums(batch, shared.value)
 
     look = F.arrow_udf(run, "struct<n_links: long, n_best: long, count_sum: long, rare: array<long>>")
     found = aligned.withColumn("__found", look("links")).withColumn("__row", F.expr("uuid()"))

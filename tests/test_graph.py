@@ -70,6 +70,20 @@ def test_page_rank_matches_power_iteration(spark):
     assert max(abs(got[i] - rank[i]) for i in range(n)) < 1e-10
 
 
+def test_page_rank_reads_the_links_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    nodes = spark.range(50).withColumnRenamed("id", "page_id")
+    edges = spark.range(50).selectExpr("id AS src", "(id * 7 + 1) % 50 AS dst").mapInArrow(counted, "src long, dst long")
+    assert graph.page_rank(nodes, edges, tol=1.0).count() == 50
+    assert read.value == 50
+
+
 def _tree_sizes(pages, filed):
     """Exact numbers of pages in each category and in its tree, by a plain search."""
     titles = {i: t for i, ns, t in pages if ns == 14}
